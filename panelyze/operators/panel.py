@@ -28,15 +28,23 @@ COUNT_COLUMNS = ("population", "incidents")
 
 
 def _variables_frame(spark, variables: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame([(v,) for v in variables], "variable string")
+    """A one-column frame of variable names, built inside the JVM."""
+    return spark.range(1).select(F.explode(F.array(*[F.lit(v) for v in variables])).alias("variable"))
 
 
 def resolved_for(observations: DataFrame, selected: DataFrame,
-                 variables: Sequence[str]) -> DataFrame:
-    """Resolved points of ``variables`` for the places in ``selected`` (place_id)."""
+                 variables: Sequence[str], materialize: bool = True) -> DataFrame:
+    """Resolved points of ``variables`` for the places in ``selected`` (place_id).
+
+    The builds read the resolved points several times (expected periods,
+    completeness, the pivot).  With ``materialize`` they are checkpointed to
+    the cluster's checkpoint folder once, so the observations (the largest
+    table) are scanned and shuffled a single time and the lineage is cut.
+    """
     obs = observations.where(F.col("variable").isin(*variables))
     obs = obs.join(selected.select("place_id"), "place_id", "left_semi")
-    return resolve_points(obs)
+    resolved = resolve_points(obs)
+    return resolved.checkpoint() if materialize else resolved
 
 
 def expected_periods(resolved: DataFrame, variables: Sequence[str]) -> DataFrame:
