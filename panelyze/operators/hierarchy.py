@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelyze.functions import first_name
+from panelyze.session import checkpoint_root
 
 # Which parent type each place type must sit under.
 EXPECTED_PARENT_TYPE = {
@@ -61,6 +62,7 @@ def descendants(places: DataFrame, max_depth: int = 64) -> DataFrame:
              .select(F.col("_parent").alias("ancestor_id"),
                      F.col("_child").alias("descendant_id"),
                      F.lit(1).alias("depth")))
+    checkpoint_root(places.sparkSession)
     level = level.checkpoint()
     found = [level]
     for _ in range(max_depth):
@@ -124,7 +126,7 @@ def check_places(places: DataFrame) -> DataFrame:
                             F.col("place_type").alias("_parent_type"))
     joined = places.join(parents, places["parent_id"] == parents["_pid"], "left")
     expected = F.create_map(*[x for kv in EXPECTED_PARENT_TYPE.items() for x in map(F.lit, kv)])
-    expected_parent = F.element_at(expected, F.col("place_type"))
+    expected_parent = F.try_element_at(expected, F.col("place_type"))
     name = first_name("names")
     reason = (F.when(F.col("parent_id").isNull() & ~F.coalesce(F.col("place_type") == "Country", F.lit(False)),
                      "missing_parent")

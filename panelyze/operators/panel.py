@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from panelyze.functions import first_name
 from panelyze.operators.observations import PANEL_VARIABLES, annual_rows, resolve_points
+from panelyze.session import checkpoint_root
 
 DEFAULT_PERIODS = tuple(range(2011, 2020))
 
@@ -44,7 +45,10 @@ def resolved_for(observations: DataFrame, selected: DataFrame,
     obs = observations.where(F.col("variable").isin(*variables))
     obs = obs.join(selected.select("place_id"), "place_id", "left_semi")
     resolved = resolve_points(obs)
-    return resolved.checkpoint() if materialize else resolved
+    if not materialize:
+        return resolved
+    checkpoint_root(observations.sparkSession)
+    return resolved.checkpoint()
 
 
 def expected_periods(resolved: DataFrame, variables: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,15 +34,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     Jobs that must write (round trips, quarantine tables, stream state) place
-    their output below this folder so that every executor can reach it.
+    their output below this folder so that every executor can reach it, and
+    ``DataFrame.checkpoint()`` writes there too.  The folder comes from the
+    session (``spark.checkpoint.dir``).  Only a session with a local master
+    (one machine, as in tests) gets a fresh temporary folder when none is set;
+    on a cluster a missing setting is an error, since a machine-local folder
+    is not visible to the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for "
-            "checkpoints and intermediate tables")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a shared folder for "
+                "checkpoints and intermediate tables")
+        root = tempfile.mkdtemp(prefix="panelyze-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
