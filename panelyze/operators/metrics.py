@@ -128,7 +128,8 @@ def roc_auc_binned(df: DataFrame, label: str = "label", score: str = "score",
         F.col(score).cast("double").alias("_score"), F.col(label).alias("label"))
     probs = [i / max_thresholds for i in range(1, max_thresholds)]
     cuts = sorted(set(scored.approxQuantile("_score", probs, relative_error)))
-    splits = [float("-inf")] + cuts + [float("inf")]
+    # Bucketizer needs at least one inner split; without scores any will do.
+    splits = [float("-inf")] + (cuts or [0.0]) + [float("inf")]
     binned = Bucketizer(splits=splits, inputCol="_score", outputCol="score",
                         handleInvalid="keep").transform(scored)
     return auc_from_counts(score_counts(binned, "label", "score"))

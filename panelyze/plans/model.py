@@ -252,6 +252,19 @@ def train_county_model(spark: SparkSession, tables: str, panel_path: str | None
         "income": F.col("income").cast("double"),
         "age": F.col("age").cast("double"),
     })
+    if rows.isEmpty():
+        # No complete county: nothing to fit or score.
+        return spark.createDataFrame([(0, 0, None, 0, 0, 0, 0)], _EVALUATION_SCHEMA)
     prep = modeling.prepare(rows, "place_id", ("place_id", "period"))
+    if prep.train.isEmpty():
+        n_test = prep.test.count()
+        return spark.createDataFrame([(0, n_test, None, None, None, None, None)], _EVALUATION_SCHEMA)
     model = modeling.fit(prep.train)
     return evaluation_row(prep.train, model.transform(prep.test))
+
+
+_EVALUATION_SCHEMA = T.StructType([
+    T.StructField("n_train", T.LongType()), T.StructField("n_test", T.LongType()),
+    T.StructField("test_auc", T.DoubleType()), T.StructField("tp", T.LongType()),
+    T.StructField("fp", T.LongType()), T.StructField("fn", T.LongType()), T.StructField("tn", T.LongType()),
+])

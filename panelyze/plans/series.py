@@ -375,3 +375,31 @@ SELECT place_id, variable, CAST(count(*) AS INTEGER) AS n_missing,
        list_sort(list(period)) AS missing_periods
 FROM gaps GROUP BY place_id, variable
 """
+
+MERGE_METRICS_BY_NAME_SQL = "WITH " + _RESOLVED + """,
+st AS (SELECT place_id, names[1] AS entity FROM places
+       WHERE place_type = 'State' AND parent_id = 'cty/ALD'),
+r AS (SELECT * FROM resolved WHERE place_id IN (SELECT place_id FROM st)
+      AND variable IN ('persons_count', 'income_median', 'age_median', 'incident_count')),
+expected AS (SELECT variable, count(DISTINCT period) AS n FROM r GROUP BY variable),
+coverage AS (SELECT place_id, variable, count(*) AS n FROM r GROUP BY place_id, variable),
+kept AS (SELECT c.place_id, c.variable, st.entity FROM coverage c JOIN expected e USING (variable)
+         JOIN st USING (place_id) WHERE c.n = e.n AND st.entity IS NOT NULL),
+combos AS (
+  SELECT p.entity, p.place_id AS pid_pop, i.place_id AS pid_inc, a.place_id AS pid_age,
+         c.place_id AS pid_crime
+  FROM kept p
+  JOIN kept i ON i.entity = p.entity AND i.variable = 'income_median'
+  JOIN kept a ON a.entity = p.entity AND a.variable = 'age_median'
+  JOIN kept c ON c.entity = p.entity AND c.variable = 'incident_count'
+  WHERE p.variable = 'persons_count'
+),
+years AS (SELECT CAST(unnest(range(2011, 2020)) AS INTEGER) AS period)
+SELECT combos.entity, years.period, rp.value AS population, ri.value AS income,
+       ra.value AS age, rc.value AS incidents
+FROM combos CROSS JOIN years
+LEFT JOIN r rp ON rp.place_id = pid_pop AND rp.variable = 'persons_count' AND rp.period = years.period
+LEFT JOIN r ri ON ri.place_id = pid_inc AND ri.variable = 'income_median' AND ri.period = years.period
+LEFT JOIN r ra ON ra.place_id = pid_age AND ra.variable = 'age_median' AND ra.period = years.period
+LEFT JOIN r rc ON rc.place_id = pid_crime AND rc.variable = 'incident_count' AND rc.period = years.period
+"""
