@@ -85,6 +85,26 @@ def with_split(rows: DataFrame, key: Sequence[str], seed: int = SPLIT_SEED,
             .withColumn("split", F.when(F.col("bucket") < train_percent, "train").otherwise("test")))
 
 
+def train_test_split(rows: DataFrame, weights: Sequence[float] = (0.7, 0.3), seed: int = SPLIT_SEED,
+                     method: str = "hash", keys: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (train, test).
+
+    ``method='hash'`` puts a row in training when the seeded hash bucket of its
+    ``keys`` is below the training share; the result does not depend on
+    partitioning, and rows with equal keys stay together.  ``method='random'``
+    uses Spark's ``randomSplit``, which depends on how the input is partitioned.
+    """
+    if method == "random":
+        train, test = rows.randomSplit(list(weights), seed=seed)
+        return train, test
+    if not keys:
+        raise ValueError("a hash split needs the key columns")
+    share = round(100 * weights[0] / sum(weights))
+    marked = with_split(rows, keys, seed, share)
+    return (marked.where(F.col("split") == "train").drop("bucket", "split"),
+            marked.where(F.col("split") == "test").drop("bucket", "split"))
+
+
 def with_folds(rows: DataFrame, key: Sequence[str], folds: int = 3, seed: int = FOLD_SEED) -> DataFrame:
     """Add ``fold`` (0..folds-1) from a seeded hash of the key."""
     return rows.withColumn("fold", hash_bucket(seed, *key, modulus=folds))

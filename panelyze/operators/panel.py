@@ -217,3 +217,23 @@ def rollup_children(observations: DataFrame, places: DataFrame, variable: str,
     return both.select("place_id", "period", "state_value", "children_sum",
                        F.coalesce("n_children", F.lit(0)).alias("n_children"),
                        ratio.alias("ratio"))
+
+
+def wide_to_panel(df: DataFrame, keys: Sequence[str], metrics: Mapping[str, str],
+                  periods: Sequence[int], period: str = "period") -> DataFrame:
+    """Unpivot several metrics at once: from one row per key with columns
+    ``<prefix>_<period>`` to one row per key and period with one column per metric.
+
+    ``metrics`` maps column prefixes to output names, e.g. {"pop": "population"}.
+    A requested period without a column for some metric is an error.  Columns
+    of other periods are ignored.  The unpivot is a generator over a literal
+    array, so it stays inside one stage.
+    """
+    missing = [f"{p}_{y}" for p in metrics for y in periods if f"{p}_{y}" not in df.columns]
+    if missing:
+        raise ValueError(f"no column for requested periods: {', '.join(missing)}")
+    rows = F.array(*[
+        F.struct(F.lit(int(y)).alias(period),
+                 *[F.col(f"{prefix}_{y}").alias(name) for prefix, name in metrics.items()])
+        for y in periods])
+    return df.select(*keys, F.inline(rows))

@@ -38,13 +38,17 @@ def with_baseline(df: DataFrame, period: str = "period", rate: str = "rate") ->
             .drop("_bperiod"))
 
 
+def baseline_gap(df: DataFrame, rate: str = "rate", baseline: str = "baseline",
+                 out: str = "gap") -> DataFrame:
+    """Add the signed distance of the rate from its baseline (NULL for a NULL rate)."""
+    return df.withColumn(out, F.col(rate) - F.col(baseline))
+
+
 def label_rows(df: DataFrame, count: str = "incidents", population: str = "population",
                period: str = "period", per: int = 100_000) -> DataFrame:
     """Add rate, baseline, label (1.0 strictly above the baseline) and gap."""
     labelled = with_baseline(with_rate(df, count, population, per), period)
-    return (labelled
-            .withColumn("label", label_above("rate", "baseline"))
-            .withColumn("gap", F.col("rate") - F.col("baseline")))
+    return baseline_gap(labelled.withColumn("label", label_above("rate", "baseline")))
 
 
 def pct_change(df: DataFrame, value: str, order_by: str,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelyze.operators import bucket
 from panelyze.session import fresh_path
+from panelyze.sources.files import discover_csv_files, file_lines
 from panelyze.sources.tables import read_table
 
 PROFILE_COLUMNS = ("object_key", "column_pos", "column_name", "is_numeric", "count", "missing",
@@ -45,8 +46,22 @@ def profile_bucket(spark: SparkSession, tables: str, output: str | None = None)
     (``object_key=<key>`` below ``output``, outside the scanned bucket) together
     with the per-object row and column counts, and return the statistics read
     back from the saved files."""
-    output = output or fresh_path(spark, "bucket_profile")
     objects, lines = _bucket(spark, tables)
+    return _profile_and_save(spark, objects, lines, output or fresh_path(spark, "bucket_profile"))
+
+
+def profile_files(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The same profile for CSV files in a folder tree below ``root``.  The
+    output folder must lie outside ``root`` so a later run does not profile it."""
+    output = output or fresh_path(spark, "file_profile")
+    if output.rstrip("/").startswith(root.rstrip("/") + "/"):
+        raise ValueError("the profile output must not lie inside the scanned folder")
+    files = discover_csv_files(spark, root)
+    objects = files.select("object_key", "file_name", "folder", "size_bytes")
+    return _profile_and_save(spark, objects, file_lines(spark, files), output)
+
+
+def _profile_and_save(spark: SparkSession, objects: DataFrame, lines: DataFrame, output: str) -> DataFrame:
     parsed = bucket.parsed_lines(lines, objects)
     bucket.object_overview(objects, parsed).write.parquet(f"{output}/overview")
     bucket.profile_objects(parsed).write.partitionBy("object_key").parquet(f"{output}/statistics")
