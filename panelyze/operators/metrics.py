@@ -7,6 +7,8 @@ so nothing here collects rows to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,10 +59,11 @@ def classification_metrics(df: DataFrame, label: str = "label",
     return out.withColumn("f1", F.when(p + r != 0, 2 * p * r / (p + r)))
 
 
-def score_counts(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """One row per distinct non-NULL score: positives and negatives holding it."""
+def score_counts(df: DataFrame, label: str = "label", score: str = "score",
+                 group_by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and distinct non-NULL score: positives and negatives holding it."""
     return (df.where(F.col(score).isNotNull())
-            .groupBy(F.col(score).alias("score"))
+            .groupBy(*group_by, F.col(score).alias("score"))
             .agg(F.count_if(F.col(label) == 1.0).alias("n_pos"),
                  F.count_if(F.col(label) == 0.0).alias("n_neg")))
 
@@ -89,28 +92,51 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score") -> Data
     return start.unionByName(curve)
 
 
-def auc_from_counts(counts: DataFrame) -> DataFrame:
+def auc_from_counts(counts: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     """AUC (ties counting one half) from per-score counts ``score, n_pos, n_neg``.
 
     auc = sum over scores s of neg(s) * (pos above s + pos(s) / 2) / (P * N),
     which needs only a running count of positives in descending score order.
-    One row: auc, n_pos, n_neg; auc is NULL without positives or negatives.
+    One row (per group): auc, n_pos, n_neg; auc is NULL without positives or
+    negatives.
     """
-    cum = running_totals(counts, ["score"], ["n_pos"], descending=True)
+    groups = list(group_by)
+    cum = running_totals(counts, ["score"], ["n_pos"], group_by=groups, descending=True)
     part = cum.select(
+        *groups,
         (F.col("n_neg").cast("double")
          * ((F.col("cum_n_pos") - F.col("n_pos")).cast("double") + F.col("n_pos") / 2.0)).alias("_w"),
         "n_pos", "n_neg")
-    agg = part.agg(F.sum("_w").alias("_w"),
-                   F.coalesce(F.sum("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
-                   F.coalesce(F.sum("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"))
+    agg = (part.groupBy(*groups) if groups else part).agg(
+        F.sum("_w").alias("_w"),
+        F.coalesce(F.sum("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
+        F.coalesce(F.sum("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"))
     den = F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
-    return agg.select(F.when(den > 0, F.col("_w") / den).alias("auc"), "n_pos", "n_neg")
-
-
-def roc_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """Exact area under the ROC curve of the rows with a score, ties counting one half."""
-    return auc_from_counts(score_counts(df, label, score))
+    return agg.select(*groups, F.when(den > 0, F.col("_w") / den).alias("auc"), "n_pos", "n_neg")
+
+
+def roc_auc(df: DataFrame, label: str = "label", score: str = "score",
+            group_by: Sequence[str] = ()) -> DataFrame:
+    """Exact area under the ROC curve of the rows with a score, ties counting
+    one half; one row, or one row per group."""
+    return auc_from_counts(score_counts(df, label, score, group_by), group_by)
+
+
+def label_transitions(df: DataFrame, period: str = "period", label: str = "label",
+                      previous: str = "prediction") -> DataFrame:
+    """Per period, the 2x2 counts of previous label against current label."""
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(a).alias("from_label"), F.lit(b).alias("to_label"))
+        for a in (0.0, 1.0) for b in (0.0, 1.0)]))
+    counts = df.groupBy(period).agg(*[
+        F.count_if((F.col(previous) == a) & (F.col(label) == b)).alias(f"_{int(a)}{int(b)}")
+        for a in (0.0, 1.0) for b in (0.0, 1.0)])
+    cell = (F.when((F.col("p.from_label") == 0.0) & (F.col("p.to_label") == 0.0), F.col("_00"))
+            .when((F.col("p.from_label") == 0.0) & (F.col("p.to_label") == 1.0), F.col("_01"))
+            .when((F.col("p.from_label") == 1.0) & (F.col("p.to_label") == 0.0), F.col("_10"))
+            .otherwise(F.col("_11")))
+    return (counts.select(period, "_00", "_01", "_10", "_11", pairs.alias("p"))
+            .select(period, "p.from_label", "p.to_label", cell.alias("n_rows")))
 
 
 def roc_auc_binned(df: DataFrame, label: str = "label", score: str = "score",

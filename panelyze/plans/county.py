@@ -78,6 +78,12 @@ def roc_auc_binned(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.roc_auc_binned(scored_county_rows(spark, tables))
 
 
+def label_transitions(spark: SparkSession, tables: str) -> DataFrame:
+    """Per year, how many counties kept or changed their above-average label
+    from their previous year: how persistent high crime rates are."""
+    return metrics.label_transitions(scored_county_rows(spark, tables))
+
+
 # --- reference SQL (DuckDB, tables registered as views) --------------------------
 
 _LABELLED_COUNTY = "WITH cp AS (" + BUILD_COUNTY_PANEL_SQL + """),
@@ -169,3 +175,13 @@ SELECT th.score, CASE WHEN N > 0 THEN (SELECT count(*) FROM x WHERE label = 0.0
        CASE WHEN P > 0 THEN (SELECT count(*) FROM x WHERE label = 1.0 AND score >= th.score) / P END
 FROM th, tot
 """
+
+LABEL_TRANSITIONS_SQL = _LABELLED_COUNTY + """,
+periods AS (SELECT DISTINCT period FROM s),
+combos AS (SELECT CAST(a AS DOUBLE) AS from_label, CAST(b AS DOUBLE) AS to_label
+           FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) c(a, b))
+SELECT p.period, c.from_label, c.to_label, count(s.place_id) AS n_rows
+FROM periods p CROSS JOIN combos c
+LEFT JOIN s ON s.period = p.period AND s.prediction = c.from_label AND s.label = c.to_label
+GROUP BY p.period, c.from_label, c.to_label
+"""

@@ -197,6 +197,15 @@ def model_roc_curve(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.roc_curve(_best_scores(spark, tables, "train"))
 
 
+def test_auc_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """AUC of the tuned model on the test rows of each year, to show whether the
+    model holds up across years; one row per year with its class counts."""
+    prep, cv_model, _ = tuned(spark, tables)
+    scored = modeling.with_probability(cv_model.bestModel.transform(prep.test))
+    return metrics.roc_auc(scored.select("year", "label", F.col("probability_1").alias("score")),
+                           group_by=["year"])
+
+
 def named_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     prep, cv_model, _ = tuned(spark, tables)
     return modeling.coefficient_table(spark, cv_model.bestModel, prep.categories)

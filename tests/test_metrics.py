@@ -75,3 +75,23 @@ def test_roc_curve_matches_brute_force(spark):
         assert fpr == pytest.approx(sum(1 for lab, s in rows if lab == 0.0 and s >= t) / N)
         assert tpr == pytest.approx(sum(1 for lab, s in rows if lab == 1.0 and s >= t) / P)
     assert points[min(points)] == (1.0, 1.0)
+
+
+def test_grouped_auc_matches_pairwise_count_per_group(spark):
+    rng = random.Random(11)
+    rows = [(g, float(rng.random() < 0.5), float(rng.randint(0, 9))) for g in (2011, 2012, 2013)
+            for _ in range(rng.randint(20, 80))]
+    df = spark.createDataFrame(rows, "year int, label double, score double")
+    got = {r["year"]: r["auc"] for r in metrics.roc_auc(df, group_by=["year"]).collect()}
+    for g in (2011, 2012, 2013):
+        assert got[g] == pytest.approx(_brute_auc([(lab, s) for y, lab, s in rows if y == g]))
+
+
+def test_label_transitions_always_four_cells_per_period(spark):
+    rows = [(2012, 1.0, 1.0), (2012, 1.0, 0.0), (2012, 1.0, 1.0), (2013, 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "period int, label double, prediction double")
+    got = {(r["period"], r["from_label"], r["to_label"]): r["n_rows"]
+           for r in metrics.label_transitions(df).collect()}
+    assert len(got) == 8
+    assert got[(2012, 1.0, 1.0)] == 2 and got[(2012, 0.0, 1.0)] == 1 and got[(2013, 0.0, 0.0)] == 1
+    assert got[(2013, 1.0, 1.0)] == 0

@@ -53,6 +53,7 @@ CASES = {
     "classification_metrics": (county.classification_metrics, county.CLASSIFICATION_METRICS_SQL),
     "roc_auc": (county.roc_auc, county.ROC_AUC_SQL),
     "roc_curve": (county.roc_curve, county.ROC_CURVE_SQL),
+    "label_transitions": (county.label_transitions, county.LABEL_TRANSITIONS_SQL),
     "csv_discover": (bucket.csv_discover, bucket.CSV_DISCOVER_SQL),
     "object_overview": (bucket.object_overview, bucket.OBJECT_OVERVIEW_SQL),
     "malformed_csv_lines": (bucket.malformed_csv_lines, bucket.MALFORMED_CSV_LINES_SQL),
