@@ -162,42 +162,59 @@ def upload_reason() -> F.Column:
 
 
 def check_uploads(df: DataFrame) -> DataFrame:
-    """Every distinct uploaded row with its number of copies ``_n`` and ``reason``.
+    """Every uploaded row with ``reason``: the first of the row rules it breaks,
+    or NULL.  Judged row by row; the repeated-row rule is applied separately."""
+    return df.withColumn("reason", upload_reason())
 
-    Copies are collapsed first, so the repeated-row rule is a count, not a
-    window over every row.
-    """
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-            .withColumn("reason", upload_reason()))
+
+def _good_groups(checked: DataFrame) -> DataFrame:
+    """Distinct rows that pass every row rule, with their number of copies ``_n``."""
+    cols = [c for c in checked.columns if c != "reason"]
+    return (checked.where(F.col("reason").isNull()).drop("reason")
+            .groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")))
 
 
 def quarantined_uploads(checked: DataFrame) -> DataFrame:
-    """One row per failing input row: all copies of a broken row, and all but
-    one copy of a repeated good row."""
-    copies = (F.when(F.col("reason").isNotNull(), F.col("_n"))
-              .otherwise(F.col("_n") - 1).cast("int"))
-    reason = F.coalesce(F.col("reason"), F.lit("repeated_row"))
-    return (checked.where(copies > 0)
-            .select("source_file", "row_index", "entity", "year", reason.alias("reason"),
-                    F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy"))
-            .drop("_copy"))
+    """One row per failing input row: every row that breaks a row rule, and all
+    but one copy of each repeated passing row."""
+    broken = checked.where(F.col("reason").isNotNull()) \
+        .select("source_file", "row_index", "entity", "year", "reason")
+    repeated = expand_copies(_good_groups(checked).withColumn("_n", F.col("_n") - 1), "_n") \
+        .select("source_file", "row_index", "entity", "year", F.lit("repeated_row").alias("reason"))
+    return broken.unionByName(repeated)
 
 
 def clean_uploads(checked: DataFrame) -> DataFrame:
     """Rows passing every rule, each once."""
-    return checked.where(F.col("reason").isNull()).drop("_n", "reason")
+    return _good_groups(checked).drop("_n")
+
+
+def expand_copies(df: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
+    """Repeat each row ``count`` times.
+
+    A row standing for a huge group of copies is first cut into chunks of at
+    most ``chunk`` copies; the chunks are spread over tasks by a shuffle of one
+    row per chunk, and each task then writes out its chunks.  No task builds an
+    array longer than ``chunk`` or emits a whole hot group alone.
+    """
+    n = F.col(count).cast("long")
+    with_chunks = (df.where(n > 0)
+                   .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                             F.floor((n - 1) / chunk).cast("long")))))
+    sized = with_chunks.withColumn(
+        "_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
+    spread = sized.repartition(*[F.col(c) for c in df.columns if c != count], "_chunk")
+    return (spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
+            .drop("_chunk", "_size", "_copy", count))
 
 
 def validate_panel_uploads(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write failing rows to a quarantine table and passing rows, once each, to
     a clean table; return the quarantine table."""
     output = output or fresh_path(spark, "upload_checks")
-    checked = check_uploads(uploads(spark, tables)).persist()
-    try:
-        quarantined_uploads(checked).write.parquet(f"{output}/quarantine")
-        clean_uploads(checked).write.parquet(f"{output}/clean")
-    finally:
-        checked.unpersist()
+    checked = check_uploads(uploads(spark, tables))
+    quarantined_uploads(checked).write.parquet(f"{output}/quarantine")
+    clean_uploads(checked).write.parquet(f"{output}/clean")
     return spark.read.parquet(f"{output}/quarantine")
 
 

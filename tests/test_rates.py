@@ -39,3 +39,10 @@ def test_top_per_period_breaks_ties_by_id(spark):
     got = [(r["period"], r["rank"], r["place_id"]) for r in
            top_per_period(df, 2).orderBy("period", "rank").collect()]
     assert got == [(2011, 1, "c"), (2011, 2, "a"), (2012, 1, "a")]
+
+
+def test_expand_copies_in_chunks(spark):
+    from panelyze.plans.uploads import expand_copies
+    df = spark.createDataFrame([("a", 7), ("b", 0), ("c", 1)], "k string, n long")
+    got = sorted(r["k"] for r in expand_copies(df, "n", chunk=3).collect())
+    assert got == ["a"] * 7 + ["c"]
