@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelyze.functions import first_name
-from panelyze.session import checkpoint_root
+from panelyze.session import materialize
 
 # Which parent type each place type must sit under.
 EXPECTED_PARENT_TYPE = {
@@ -51,9 +51,9 @@ def descendants(places: DataFrame, max_depth: int = 64) -> DataFrame:
     Walks down one level per step: the pairs found at depth d are joined to
     the parent-child edges to give depth d + 1.  The number of steps is the
     height of the tree (a handful of levels), not the number of places; each
-    level is checkpointed so that the plan stays short and a lost executor only
-    recomputes the current level.  A parent id that is not itself a place
-    starts no pair.
+    level is written once as a table in the checkpoint folder, so the plan
+    stays short and a lost executor only recomputes the current level.  A
+    parent id that is not itself a place starts no pair.
     """
     edges = (places.where(F.col("parent_id").isNotNull())
              .select(F.col("parent_id").alias("_parent"), F.col("place_id").alias("_child")))
@@ -62,14 +62,13 @@ def descendants(places: DataFrame, max_depth: int = 64) -> DataFrame:
              .select(F.col("_parent").alias("ancestor_id"),
                      F.col("_child").alias("descendant_id"),
                      F.lit(1).alias("depth")))
-    checkpoint_root(places.sparkSession)
-    level = level.checkpoint()
+    level = materialize(level, "hierarchy_level")
     found = [level]
     for _ in range(max_depth):
         nxt = (level.join(edges, level["descendant_id"] == edges["_parent"])
                .select("ancestor_id", F.col("_child").alias("descendant_id"),
                        (F.col("depth") + 1).alias("depth")))
-        nxt = nxt.checkpoint()
+        nxt = materialize(nxt, "hierarchy_level")
         if nxt.isEmpty():
             break
         found.append(nxt)

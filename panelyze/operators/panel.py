@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelyze.functions import first_name
 from panelyze.operators.observations import PANEL_VARIABLES, annual_rows, resolve_points
-from panelyze.session import checkpoint_root
+from panelyze.session import materialize as store
 
 DEFAULT_PERIODS = tuple(range(2011, 2020))
 
@@ -38,17 +38,14 @@ def resolved_for(observations: DataFrame, selected: DataFrame,
     """Resolved points of ``variables`` for the places in ``selected`` (place_id).
 
     The builds read the resolved points several times (expected periods,
-    completeness, the pivot).  With ``materialize`` they are checkpointed to
-    the cluster's checkpoint folder once, so the observations (the largest
+    completeness, the pivot).  With ``materialize`` they are written once as a
+    table in the cluster's checkpoint folder, so the observations (the largest
     table) are scanned and shuffled a single time and the lineage is cut.
     """
     obs = observations.where(F.col("variable").isin(*variables))
     obs = obs.join(selected.select("place_id"), "place_id", "left_semi")
     resolved = resolve_points(obs)
-    if not materialize:
-        return resolved
-    checkpoint_root(observations.sparkSession)
-    return resolved.checkpoint()
+    return store(resolved, "resolved_points") if materialize else resolved
 
 
 def expected_periods(resolved: DataFrame, variables: Sequence[str]) -> DataFrame:

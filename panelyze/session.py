@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on; each can be overridden by the caller's session.
 DEFAULT_CONF = {
@@ -61,3 +61,17 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table below the checkpoint folder and
+    return the table read back.
+
+    This cuts the lineage (a lost executor recomputes from the stored table,
+    not from the raw inputs) and, unlike an eager ``checkpoint()`` of an
+    uncached plan, computes the plan a single time.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

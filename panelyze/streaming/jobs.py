@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from panelyze.operators import observations as obs_ops, panel as panel_ops, validation
 from panelyze.operators.rates import with_rate
+from panelyze.session import materialize
 from panelyze.sources.tables import OBSERVATIONS, PANEL_UPLOADS
 
 
@@ -200,13 +201,15 @@ def upsert_panel(spark: SparkSession, landing: str, places: DataFrame, codes: Da
          .write.mode("overwrite").parquet(_epoch_path(state, "points", epoch)))
         versions = spark.read.parquet(f"{state}/points").where(F.col("epoch") <= epoch)
         resolved = (versions.groupBy(*obs_ops.POINT_KEY)
-                    .agg(F.max_by("value", "epoch").alias("value"))).checkpoint()
+                    .agg(F.max_by("value", "epoch").alias("value")))
+        resolved = materialize(resolved, "stream_resolved_points")
         kept = panel_ops.complete_places(resolved, list(variables))
         new = panel_ops.pivot_variables(
             resolved.where(F.col("period").isin(*panel_ops.DEFAULT_PERIODS)).join(kept, "place_id", "left_semi"),
             variables)
         new = panel_ops.attach_codes(panel_ops.attach_names(new, places), codes).select(
-            "place_id", "entity", "period", *variables.values(), "code").checkpoint()
+            "place_id", "entity", "period", *variables.values(), "code")
+        new = materialize(new, "stream_panel")
         current = _read_panel(spark, state, before_epoch=epoch)
         upserts = new.exceptAll(current).withColumn("op", F.lit("upsert"))
         deletes = (current.join(new.select(*_PANEL_KEY), _PANEL_KEY, "left_anti")
