@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelyze.functions import decimal_text_to_double, is_decimal_text, is_missing_number
 from panelyze.operators import profiling
-from panelyze.operators.rates import label_rows, pct_change
+from panelyze.operators.rates import label_rows, pct_change, period_baselines, with_rate
 from panelyze.session import fresh_path
 from panelyze.sources.tables import read_table
 
@@ -35,17 +35,19 @@ def label_panel(spark: SparkSession, tables: str) -> DataFrame:
         F.col("rate").cast("bigint").alias("rate"), "baseline", "label")
 
 
+def yearly_baselines(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per year with its baseline: a single aggregation, no join back."""
+    return period_baselines(with_rate(uploads(spark, tables), "incidents", "population"), "year")
+
+
 def report_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Baseline by year, ordered by year: the data of the trend chart."""
-    return (labelled_uploads(spark, tables)
-            .groupBy("year").agg(F.first("baseline").alias("baseline"))
-            .orderBy("year"))
+    return yearly_baselines(spark, tables).orderBy("year")
 
 
 def report_trend_change(spark: SparkSession, tables: str) -> DataFrame:
     """Year-on-year change of the baseline as a fraction; years without one are dropped."""
-    trend = (labelled_uploads(spark, tables)
-             .groupBy("year").agg(F.first("baseline").alias("baseline")))
+    trend = yearly_baselines(spark, tables)
     # One row per year, so the un-partitioned window is over a handful of rows.
     return (pct_change(trend, "baseline", "year")
             .where(F.col("pct_change").isNotNull())
