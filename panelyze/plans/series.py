@@ -53,6 +53,8 @@ def build_state_panel(spark: SparkSession, tables: str, output: str | None = Non
     """Build the state panel, save it as CSV (header, no index column) and
     return the saved rows read back with the panel's declared schema."""
     output = output or fresh_path(spark, "state_panel_csv")
+    # One row per state and year (the states do not grow with the data), so a
+    # single CSV file is written.
     write_csv(state_panel(spark, tables).coalesce(1), output)
     return read_csv(spark, output, PANEL)
 
@@ -61,8 +63,10 @@ def build_county_panel(spark: SparkSession, tables: str, output: str | None = No
     """Build the county panel, save it as Parquet partitioned by period and
     return the saved table (later jobs read this instead of rebuilding)."""
     output = output or fresh_path(spark, "county_panel")
+    # Range-partitioning on (period, place_id) gives every period several
+    # writer tasks of similar size, and each task writes few files.
     (county_panel(spark, tables)
-     .repartition("period")
+     .repartitionByRange("period", "place_id")
      .write.mode("errorifexists").partitionBy("period").parquet(output))
     return read_panel_table(spark, output)
 
