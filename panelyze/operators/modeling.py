@@ -155,17 +155,34 @@ def fit(train: DataFrame, **params) -> LogisticRegressionModel:
         cached.unpersist()
 
 
-def coefficient_table(spark: SparkSession, model: LogisticRegressionModel,
-                      categories: Sequence[str], prefix: str = "entity_",
-                      numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+def feature_names(features: DataFrame, column: str = "features") -> list[str]:
+    """Names of the vector entries, in index order, from the ``ml_attr``
+    metadata that the feature stages attach to the column.  Every attribute
+    group present (numeric, binary, nominal) is read."""
+    attrs = features.schema[column].metadata["ml_attr"]["attrs"]
+    by_index = {a["idx"]: a["name"] for group in attrs.values() for a in group}
+    return [by_index[i] for i in range(len(by_index))]
+
+
+def coefficient_table(spark: SparkSession, model: LogisticRegressionModel, names: Sequence[str],
+                      renames: dict[str, str] | None = None) -> DataFrame:
     """One row per feature (index, name, coefficient) plus index -1 for the intercept.
 
-    The table has as many rows as the model has coefficients, i.e. it is the
-    size of the model, not of the data.
+    ``renames`` maps name prefixes to display prefixes (the one-hot entries are
+    named ``category_vector_<category>`` by the feature stages).  The table has
+    as many rows as the model has coefficients: the size of the model, not of
+    the data.
     """
-    names = [prefix + c for c in categories] + list(numeric)
+    def display(name: str) -> str:
+        for old, new in (renames or {}).items():
+            if name.startswith(old):
+                return new + name[len(old):]
+        return name
+
     coefs = model.coefficients.toArray().tolist()
-    rows = [(i, names[i], float(coefs[i])) for i in range(len(coefs))]
+    if len(coefs) != len(names):
+        raise ValueError(f"{len(coefs)} coefficients but {len(names)} feature names")
+    rows = [(i, display(names[i]), float(coefs[i])) for i in range(len(coefs))]
     rows.append((-1, "intercept", float(model.intercept)))
     schema = T.StructType([T.StructField("feature_index", T.IntegerType()),
                            T.StructField("feature_name", T.StringType()),
@@ -173,6 +190,9 @@ def coefficient_table(spark: SparkSession, model: LogisticRegressionModel,
     return spark.createDataFrame(rows, schema)
 
 
+ONE_HOT_NAMES = {"category_vector_": "entity_"}
+
+
 def fold_aucs(prep: Prepared, folds: int = 3, **params) -> list[float]:
     """Validation AUC of each fold for a model fitted on the other folds."""
     evaluator = auc_evaluator()

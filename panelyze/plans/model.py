@@ -72,7 +72,8 @@ def _default_fit(spark: SparkSession, tables: str):
 def fit_logistic(spark: SparkSession, tables: str) -> DataFrame:
     """Coefficients and intercept of the default model fitted on the training rows."""
     prep, model = _default_fit(spark, tables)
-    return modeling.coefficient_table(spark, model, prep.categories)
+    return modeling.coefficient_table(spark, model, modeling.feature_names(prep.features),
+                                      modeling.ONE_HOT_NAMES)
 
 
 def predict_test_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -208,7 +209,8 @@ def test_auc_by_year(spark: SparkSession, tables: str) -> DataFrame:
 
 def named_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     prep, cv_model, _ = tuned(spark, tables)
-    return modeling.coefficient_table(spark, cv_model.bestModel, prep.categories)
+    return modeling.coefficient_table(spark, cv_model.bestModel, modeling.feature_names(prep.features),
+                                      modeling.ONE_HOT_NAMES)
 
 
 def chart_reports(spark: SparkSession, tables: str) -> DataFrame:
