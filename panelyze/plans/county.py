@@ -94,7 +94,7 @@ rated AS (
 ),
 base AS (SELECT period, round(avg(rate)) AS baseline FROM rated GROUP BY period),
 lab AS (
-  SELECT r.*, b.baseline, CASE WHEN r.rate > b.baseline THEN 1.0 ELSE 0.0 END AS label,
+  SELECT r.*, b.baseline, CAST(CASE WHEN r.rate > b.baseline THEN 1 ELSE 0 END AS DOUBLE) AS label,
          CAST(r.rate - b.baseline AS DOUBLE) AS gap
   FROM rated r JOIN base b USING (period)
 ),
@@ -129,7 +129,7 @@ rated AS (
   FROM sp
 ),
 base AS (SELECT period, round(avg(rate)) AS baseline FROM rated GROUP BY period)
-SELECT period, place_id, code, CASE WHEN rate > baseline THEN 1.0 ELSE 0.0 END AS label,
+SELECT period, place_id, code, CAST(CASE WHEN rate > baseline THEN 1 ELSE 0 END AS DOUBLE) AS label,
        CAST(rate - baseline AS DOUBLE) AS gap
 FROM rated JOIN base USING (period) WHERE period IN (2011, 2019)
 """
@@ -137,7 +137,8 @@ FROM rated JOIN base USING (period) WHERE period IN (2011, 2019)
 CONFUSION_MATRIX_SQL = _LABELLED_COUNTY + """
 SELECT l.label, count(*) FILTER (WHERE s.prediction = 0.0) AS pred_0,
        count(*) FILTER (WHERE s.prediction = 1.0) AS pred_1
-FROM (VALUES (0.0), (1.0)) l(label) LEFT JOIN s ON s.label = l.label GROUP BY l.label
+FROM (SELECT CAST(v AS DOUBLE) AS label FROM (VALUES (0), (1)) t(v)) l
+LEFT JOIN s ON s.label = l.label GROUP BY l.label
 """
 
 CLASSIFICATION_METRICS_SQL = _LABELLED_COUNTY + """,

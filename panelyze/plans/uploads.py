@@ -230,7 +230,7 @@ WITH rated AS (
 ),
 base AS (SELECT year, round(avg(rate)) AS baseline FROM rated GROUP BY year),
 lab AS (
-  SELECT r.*, b.baseline, CASE WHEN r.rate > b.baseline THEN 1.0 ELSE 0.0 END AS label,
+  SELECT r.*, b.baseline, CAST(CASE WHEN r.rate > b.baseline THEN 1 ELSE 0 END AS DOUBLE) AS label,
          r.rate - b.baseline AS gap
   FROM rated r JOIN base b USING (year)
 )"""
@@ -339,7 +339,7 @@ WITH long AS (
 freq AS (SELECT column_name, v, count(*) AS n FROM long WHERE v IS NOT NULL GROUP BY 1, 2),
 top AS (SELECT column_name, v AS top, n AS freq FROM freq
         QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY n DESC, v COLLATE "C") = 1)
-SELECT f.column_name, sum(f.n) AS count, count(*) AS unique, t.top, t.freq
+SELECT f.column_name, CAST(sum(f.n) AS BIGINT) AS count, count(*) AS unique, t.top, t.freq
 FROM freq f JOIN top t USING (column_name) GROUP BY f.column_name, t.top, t.freq
 """
 
