@@ -4,6 +4,7 @@ passing rows to a clean table."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,27 +14,34 @@ from panelyze.sources.tables import read_table
 
 
 def validate_observations(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Split observations into quarantine and clean tables below ``output``,
-    print the number of rows per reason, and return the quarantine table."""
-    output = output or fresh_path(spark, "observation_checks")
+    """Route observations to a quarantine and a clean table, print the number of
+    rows per reason, and return the quarantine table.
+
+    Both tables come from one scan and one write: the checked rows are written
+    partitioned by ``status`` (``status=quarantine`` and ``status=clean`` below
+    ``output``; clean rows have a NULL reason), so the largest table is read
+    once and nothing is cached.
+    """
+    output = output or fresh_path(spark, "observation_validation")
     checked = validation.check_observations(read_table(spark, tables, "observations"),
-                                            read_table(spark, tables, "places")).persist()
+                                            read_table(spark, tables, "places"))
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    checked.withColumn("status", status).write.partitionBy("status").parquet(output)
     try:
-        validation.quarantined(checked).write.parquet(f"{output}/quarantine")
-        validation.passing(checked).write.parquet(f"{output}/clean")
-    finally:
-        checked.unpersist()
-    quarantine = spark.read.parquet(f"{output}/quarantine")
+        quarantine = spark.read.parquet(f"{output}/status=quarantine")
+    except AnalysisException:
+        # Every row passed: the write made no quarantine partition.
+        quarantine = spark.createDataFrame([], checked.schema)
     counts = quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
-    counts.write.parquet(f"{output}/reason_counts")
-    for row in spark.read.parquet(f"{output}/reason_counts").orderBy("reason").collect():
+    counts.write.parquet(f"{output}/_reason_counts")
+    for row in spark.read.parquet(f"{output}/_reason_counts").orderBy("reason").collect():
         print(f"{row['reason']}: {row['n_rows']}")
     return quarantine
 
 
 def validate_places(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write places that break a hierarchy rule to a quarantine table and return it."""
-    output = output or fresh_path(spark, "place_checks")
+    output = output or fresh_path(spark, "place_validation")
     hierarchy.validate_places(read_table(spark, tables, "places")).write.parquet(f"{output}/quarantine")
     return spark.read.parquet(f"{output}/quarantine")
 

@@ -213,7 +213,7 @@ def expand_copies(df: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
 def validate_panel_uploads(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write failing rows to a quarantine table and passing rows, once each, to
     a clean table; return the quarantine table."""
-    output = output or fresh_path(spark, "upload_checks")
+    output = output or fresh_path(spark, "upload_validation")
     checked = check_uploads(uploads(spark, tables))
     quarantined_uploads(checked).write.parquet(f"{output}/quarantine")
     clean_uploads(checked).write.parquet(f"{output}/clean")

@@ -111,3 +111,4 @@ def test_labels_follow_the_yearly_average(spark, scratch_dir):
     expected = labelled.select(*got.columns).withColumn("rate", F.col("rate").cast("bigint"))
     assert _same(got, expected)
     assert {r["entity"]: r["label"] for r in got.where("year = 2011").collect()} == {"A": 0.0, "B": 0.0, "C": 1.0}
+
