@@ -102,3 +102,31 @@ def test_cross_validation_is_repeatable(spark, tables):
     b = model.cross_validate(spark, tables).first()
     assert list(a["fold_aucs"]) == list(b["fold_aucs"]) and len(a["fold_aucs"]) == 3
     assert a["avg_auc"] == pytest.approx(sum(a["fold_aucs"]) / 3)
+
+
+def test_random_split_is_disjoint_and_whole(spark, tables):
+    rows = model.random_split(spark, tables).collect()
+    # Every model row lands on exactly one side.
+    assert len(rows) == model.model_rows(spark, tables).count()
+    assert {r["split"] for r in rows} == {"train", "test"}
+    share = sum(r["split"] == "train" for r in rows) / len(rows)
+    assert 0.6 < share < 0.8
+
+
+def test_chart_reports_hold_every_chart(spark, tables):
+    charts = model.chart_reports(spark, tables)
+    kinds = {r["chart"] for r in charts.select("chart").distinct().collect()}
+    assert kinds == {"trend", "trend_change", "label_map", "gap_map", "roc", "coefficients", "confusion"}
+    trend = {(r["x"], r["y"]) for r in charts.where("chart = 'trend'").collect()}
+    from panelyze.plans import uploads
+    assert trend == {(float(r["year"]), r["baseline"]) for r in uploads.report_trend(spark, tables).collect()}
+    confusion = sum(r["y"] for r in charts.where("chart = 'confusion'").collect())
+    assert confusion == model.prepared(spark, tables).test.count()
+
+
+def test_auc_by_year_covers_test_years(spark, tables):
+    by_year = {r["year"]: r for r in model.test_auc_by_year(spark, tables).collect()}
+    test_years = {r["year"] for r in model.prepared(spark, tables).test.select("year").distinct().collect()}
+    assert set(by_year) == test_years
+    assert all(r["auc"] is None or 0.0 <= r["auc"] <= 1.0 for r in by_year.values())
+    assert sum(r["n_pos"] + r["n_neg"] for r in by_year.values()) == model.prepared(spark, tables).test.count()

@@ -67,3 +67,20 @@ def test_approx_quantiles_within_rank_error(spark):
     for q, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
         assert abs(vals.index(r[name]) - q * len(vals)) <= 0.01 * len(vals)
     assert not math.isnan(r["q50"])
+
+
+def test_variable_quantiles_within_rank_error(spark, data_dir):
+    import os
+    from panelyze.plans import series
+    folder = os.path.join(data_dir, "sf0.001")
+    values = {}
+    for r in series._annual_values(spark, folder).collect():
+        values.setdefault(r["variable"], []).append(r["value"])
+    for r in series.variable_value_quantiles_approx(spark, folder).collect():
+        vals = sorted(values[r["variable"]])
+        n = len(vals)
+        assert r["count"] == n
+        for q, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            positions = [i for i, v in enumerate(vals) if v == r[name]]
+            assert positions, "the estimate must be an observed value"
+            assert min(abs(p - q * n) for p in positions) <= 0.01 * n + 1
