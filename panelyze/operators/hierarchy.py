@@ -95,10 +95,12 @@ def shared_place_names(places: DataFrame) -> DataFrame:
     """Display names held by two or more places, with the sorted place ids."""
     named = places.select("place_id", first_name("names").alias("entity")) \
                   .where(F.col("entity").isNotNull())
-    return (named.groupBy("entity")
-            .agg(F.count(F.lit(1)).alias("n_places"),
-                 F.array_sort(F.collect_list("place_id")).alias("place_ids"))
-            .where(F.col("n_places") >= 2))
+    # Count first (partial aggregation); collect ids only for the shared names.
+    shared = (named.groupBy("entity").agg(F.count(F.lit(1)).alias("n_places"))
+              .where(F.col("n_places") >= 2))
+    ids = (named.join(shared.select("entity"), "entity", "left_semi")
+           .groupBy("entity").agg(F.array_sort(F.collect_list("place_id")).alias("place_ids")))
+    return shared.join(ids, "entity").select("entity", "n_places", "place_ids")
 
 
 def unmatched_codes(places: DataFrame, codes: DataFrame) -> DataFrame:

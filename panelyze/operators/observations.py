@@ -91,25 +91,23 @@ def resolve_observations(observations: DataFrame) -> DataFrame:
 
 
 def revised_observations(observations: DataFrame) -> DataFrame:
-    """Points delivered with two or more distinct usable values."""
-    per_value = (usable_annual_rows(observations)
-                 .groupBy(*POINT_KEY, "value")
-                 .agg(F.min("ingested_at").alias("_first"),
-                      F.max("ingested_at").alias("_last")))
-    per_batch = (usable_annual_rows(observations)
-                 .groupBy(*POINT_KEY, "batch_id").agg(F.count(F.lit(1)).alias("_n"))
-                 .groupBy(*POINT_KEY).agg(F.count(F.lit(1)).alias("n_batches")))
-    summary = (per_value
-               .groupBy(*POINT_KEY)
-               .agg(F.count(F.lit(1)).alias("n_values"),
-                    F.min("value").alias("min_value"),
-                    F.max("value").alias("max_value"),
-                    F.min("_first").alias("first_ingested_at"),
-                    F.max("_last").alias("last_ingested_at"))
-               .where(F.col("n_values") >= 2))
-    return (summary.join(per_batch, POINT_KEY)
-            .select(*POINT_KEY, "n_values", "min_value", "max_value", "n_batches",
-                    "first_ingested_at", "last_ingested_at"))
+    """Points delivered with two or more distinct usable values.
+
+    Rows are first collapsed per (point, value, batch) with a map-side
+    combine; both distinct counts are then taken over those collapsed rows in
+    one aggregation, so the observations are scanned and shuffled once.
+    """
+    base = (usable_annual_rows(observations)
+            .groupBy(*POINT_KEY, "value", "batch_id")
+            .agg(F.min("ingested_at").alias("_first"), F.max("ingested_at").alias("_last")))
+    return (base.groupBy(*POINT_KEY)
+            .agg(F.count_distinct("value").alias("n_values"),
+                 F.min("value").alias("min_value"),
+                 F.max("value").alias("max_value"),
+                 F.count_distinct("batch_id").alias("n_batches"),
+                 F.min("_first").alias("first_ingested_at"),
+                 F.max("_last").alias("last_ingested_at"))
+            .where(F.col("n_values") >= 2))
 
 
 def series_coverage(observations: DataFrame) -> DataFrame:
