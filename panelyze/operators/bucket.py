@@ -48,13 +48,20 @@ def data_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("line_no") > 1)
 
 
-def object_overview(objects: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Per object: data rows, header fields, header names and size."""
-    rows = data_lines(parsed).groupBy("object_key").agg(F.count(F.lit(1)).alias("n_rows"))
-    return (objects.join(headers(parsed), "object_key")
-            .join(rows, "object_key", "left")
-            .select("object_key", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-                    F.size("columns").alias("n_columns"), "columns", "size_bytes"))
+def object_overview(objects: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per object: data rows, header fields, header names and size.
+
+    One aggregation per object over its raw lines: the header is parsed only
+    for line 1, and a very large object is combined inside each task.
+    """
+    header = F.when(F.col("line_no") == 1, csv_fields("line"))
+    per_object = (lines.join(objects.select("object_key"), "object_key", "left_semi")
+                  .groupBy("object_key")
+                  .agg(F.count_if(F.col("line_no") > 1).alias("n_rows"), F.max(header).alias("_fields")))
+    names = F.transform("_fields", lambda f: F.when(f == "", F.lit(UNNAMED_COLUMN)).otherwise(f))
+    return (objects.join(per_object.where(F.col("_fields").isNotNull()), "object_key")
+            .select("object_key", "n_rows", F.size("_fields").alias("n_columns"),
+                    names.alias("columns"), "size_bytes"))
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:

@@ -72,8 +72,16 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     distributed running counts.  NULL and NaN values must be removed beforehand.
     Returns one row per group with ``count`` and one column per probability.
     """
+    counted = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    return quantiles_from_counts(counted, group_cols, value_col, "_n", probabilities, names)
+
+
+def quantiles_from_counts(counted: DataFrame, group_cols: Sequence[str], value_col: str, count_col: str,
+                          probabilities: Sequence[float] = (0.25, 0.5, 0.75),
+                          names: Sequence[str] = ("q25", "q50", "q75")) -> DataFrame:
+    """:func:`exact_quantiles` from already collapsed (group, value, count) rows."""
     groups = list(group_cols)
-    counted = df.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    counted = counted.select(*groups, value_col, F.col(count_col).alias("_n"))
     cum = running_totals(counted, [value_col], ["_n"], group_by=groups)
     sizes = counted.groupBy(*groups).agg(F.sum("_n").alias("_size"))
     ranked = cum.join(sizes, groups).withColumn("_first", F.col("cum__n") - F.col("_n"))

@@ -130,16 +130,20 @@ def build_panel(observations: DataFrame, places: DataFrame, codes: DataFrame,
 def series_wide(observations: DataFrame, places: DataFrame, selected: DataFrame,
                 variable: str, periods: Sequence[int], prefix: str) -> DataFrame:
     """One row per selected place with any annual row of ``variable``; one column
-    ``<prefix>_<period>`` per requested period holding its resolved value."""
+    ``<prefix>_<period>`` per requested period holding its resolved value.
+
+    One aggregation per place over its annual rows: for each requested period
+    the best usable row (latest arrival, then batch, then value), so the
+    observations are scanned once.
+    """
     obs = (observations.where(F.col("variable") == variable)
            .join(selected.select("place_id"), "place_id", "left_semi"))
-    present = annual_rows(obs).select("place_id").distinct()
-    values = (resolve_points(obs).where(F.col("period").isin(*periods))
-              .groupBy("place_id")
-              .pivot("period", list(periods))
-              .agg(F.first("value")))
-    values = values.select("place_id", *[F.col(str(p)).alias(f"{prefix}_{p}") for p in periods])
-    wide = attach_names(present, places).join(values, "place_id", "left")
+    rows = annual_rows(obs)
+    usable = F.col("value").isNotNull() & ~F.isnan("value")
+    best = [F.max(F.when((F.col("period") == p) & usable,
+                         F.struct("ingested_at", "batch_id", "value")))["value"].alias(f"{prefix}_{p}")
+            for p in periods]
+    wide = attach_names(rows.groupBy("place_id").agg(*best), places)
     return wide.select("place_id", "entity", *[f"{prefix}_{p}" for p in periods])
 
 
@@ -198,22 +202,29 @@ def rollup_children(observations: DataFrame, places: DataFrame, variable: str,
 
     One row per parent and period in which the parent or a child has a
     resolved value: state_value, children_sum, n_children and their ratio.
+    Each resolved value is tagged once as a parent's own value or as a
+    child's contribution to its parent, and one aggregation per (parent,
+    period) takes both, so the observations are scanned once.
     """
-    parents = places.where(F.col("place_type") == parent_type).select("place_id")
-    children = (places.where(F.col("place_type") == child_type)
-                .select("place_id", F.col("parent_id").alias("_parent"))
-                .join(parents.select(F.col("place_id").alias("_parent")), "_parent", "left_semi"))
+    parents = places.where(F.col("place_type") == parent_type).select(F.col("place_id").alias("_pid"))
+    roles = (places.where(F.col("place_type").isin(parent_type, child_type))
+             .select("place_id", "place_type", "parent_id"))
+    roles = (roles.join(parents, roles["parent_id"] == parents["_pid"], "left")
+             .select("place_id",
+                     F.when(F.col("place_type") == parent_type, F.col("place_id"))
+                      .when(F.col("_pid").isNotNull(), F.col("_pid")).alias("_target"),
+                     (F.col("place_type") == parent_type).alias("_own"))
+             .where(F.col("_target").isNotNull()))
     resolved = resolve_points(observations.where(F.col("variable") == variable))
-    own = (resolved.join(parents, "place_id", "left_semi")
-           .select("place_id", "period", F.col("value").alias("state_value")))
-    sums = (resolved.join(children, "place_id")
-            .groupBy(F.col("_parent").alias("place_id"), "period")
-            .agg(F.sum("value").alias("children_sum"), F.count(F.lit(1)).alias("n_children")))
-    both = own.join(sums, ["place_id", "period"], "full")
+    tagged = resolved.join(roles, "place_id")
+    own, child = F.col("_own"), ~F.col("_own")
+    per_parent = (tagged.groupBy(F.col("_target").alias("place_id"), "period")
+                  .agg(F.max(F.when(own, F.col("value"))).alias("state_value"),
+                       F.sum(F.when(child, F.col("value"))).alias("children_sum"),
+                       F.count_if(child).alias("n_children")))
     ratio = F.when(F.col("state_value") != 0, F.col("children_sum") / F.col("state_value"))
-    return both.select("place_id", "period", "state_value", "children_sum",
-                       F.coalesce("n_children", F.lit(0)).alias("n_children"),
-                       ratio.alias("ratio"))
+    return per_parent.select("place_id", "period", "state_value", "children_sum", "n_children",
+                             ratio.alias("ratio"))
 
 
 def wide_to_panel(df: DataFrame, keys: Sequence[str], metrics: Mapping[str, str],

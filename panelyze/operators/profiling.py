@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelyze.functions import is_missing_number
-from panelyze.operators.ordering import exact_quantiles
+from panelyze.operators.ordering import quantiles_from_counts
+from panelyze.session import materialize
 
 _FLOATING = (T.DoubleType, T.FloatType)
 
@@ -70,22 +71,36 @@ def describe_values(long: DataFrame, group_cols: Sequence[str], value: str = "va
                     exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """count, mean, std, min, q25, q50, q75, max of ``value`` per group.
 
-    With ``exact=False`` quartiles come from ``percentile_approx`` in the same
-    single aggregation, for very large inputs.
+    The input is read once: it is collapsed to (group, value, count) with a
+    map-side combine and written as a table in the checkpoint folder, and every
+    statistic comes from that table.  The standard deviation uses two passes
+    over it (mean first, then squared deviations), the numerically stable form.
+    With ``exact=False`` the quartiles come from ``percentile_approx`` in one
+    aggregation over the input instead, for very large inputs.
     """
     groups = list(group_cols)
-    moments = long.groupBy(*groups).agg(
-        F.count(value).alias("count"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-        *([] if exact else [F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy).alias("_q")]))
-    if exact:
-        quarts = exact_quantiles(long, groups, value).drop("count")
-        out = moments.join(quarts, groups, "left")
-    else:
-        out = moments.select("*", *[F.col("_q")[i].alias(n) for i, n in enumerate(("q25", "q50", "q75"))])
+    if not exact:
+        return (long.groupBy(*groups).agg(
+                    F.count(value).alias("count"), F.avg(value).alias("mean"),
+                    F.stddev_samp(value).alias("std"), F.min(value).alias("min"),
+                    F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy).alias("_q"),
+                    F.max(value).alias("max"))
+                .select(*groups, "count", "mean", "std", "min",
+                        *[F.col("_q")[i].alias(n) for i, n in enumerate(("q25", "q50", "q75"))], "max"))
+    counted = materialize(long.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n")), "value_counts")
+    v, n = F.col(value), F.col("_n")
+    moments = counted.groupBy(*groups).agg(
+        F.sum(n).alias("count"),
+        (F.sum(v * n) / F.sum(n)).alias("mean"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    spread = (counted.join(moments.select(*groups, "mean", "count"), groups)
+              .groupBy(*groups)
+              .agg(F.sum(n * (v - F.col("mean")) * (v - F.col("mean"))).alias("_ss"),
+                   F.first("count").alias("_count"))
+              .select(*groups, F.when(F.col("_count") > 1, F.sqrt(F.col("_ss") / (F.col("_count") - 1)))
+                      .alias("std")))
+    quarts = quantiles_from_counts(counted, groups, value, "_n").drop("count")
+    out = moments.join(spread, groups).join(quarts, groups)
     return out.select(*groups, "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 

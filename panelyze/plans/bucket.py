@@ -27,7 +27,7 @@ def csv_discover(spark: SparkSession, tables: str) -> DataFrame:
 
 def object_overview(spark: SparkSession, tables: str) -> DataFrame:
     objects, lines = _bucket(spark, tables)
-    return bucket.object_overview(objects, bucket.parsed_lines(lines, objects))
+    return bucket.object_overview(objects, lines)
 
 
 def malformed_csv_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,7 +63,7 @@ def profile_files(spark: SparkSession, root: str, output: str | None = None) ->
 
 def _profile_and_save(spark: SparkSession, objects: DataFrame, lines: DataFrame, output: str) -> DataFrame:
     parsed = bucket.parsed_lines(lines, objects)
-    bucket.object_overview(objects, parsed).write.parquet(f"{output}/overview")
+    bucket.object_overview(objects, lines).write.parquet(f"{output}/overview")
     bucket.profile_objects(parsed).write.partitionBy("object_key").parquet(f"{output}/statistics")
     saved = spark.read.parquet(f"{output}/statistics")
     return saved.select(*PROFILE_COLUMNS)

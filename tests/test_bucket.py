@@ -40,7 +40,7 @@ def test_unnamed_index_column_missing_tokens_and_quotes(spark):
     listing, lines = _store(spark, {"p.csv": [",name,v", '0,"x""y",NA', "1,z", "2,w,5,extra"]})
     objects = bucket.csv_objects(listing)
     parsed = bucket.parsed_lines(lines, objects)
-    over = bucket.object_overview(objects, parsed).first()
+    over = bucket.object_overview(objects, lines).first()
     assert list(over["columns"]) == ["_c0", "name", "v"] and over["n_rows"] == 3
     bad = {r["line_no"]: (r["expected"], r["actual"]) for r in bucket.malformed_lines(parsed).collect()}
     assert bad == {3: (3, 2), 4: (3, 4)}
