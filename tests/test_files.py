@@ -78,3 +78,15 @@ def test_frame_helpers(spark):
     filled = frames.fill_missing(df).orderBy("id").collect()
     assert filled[0]["v"] == 0.0 and filled[1]["t"] is None
     assert [r["id"] for r in frames.preview(df, ["id"], 1).collect()] == [1]
+
+
+def test_more_frame_helpers(spark):
+    a = spark.createDataFrame([("x", 1), ("y", 2), (None, 3)], "k string, p int")
+    b = spark.createDataFrame([("x", 10.0), ("x", 11.0), (None, 12.0)], "k string, v double")
+    merged = frames.merge_metrics([a, b], "k").collect()
+    assert sorted(r["v"] for r in merged) == [10.0, 11.0]          # NULL keys never match
+    assert frames.select_columns(a, ["p", "k"]).columns == ["p", "k"]
+    assert frames.rename_columns(a, {"k": "key"}).columns == ["key", "p"]
+    assert [r["p"] for r in frames.period_slice(a, [1, 3], "p").collect()] == [1, 3]
+    df = spark.createDataFrame([(2012,), (None,), (2011,)], "period int")
+    assert [r[0] for r in frames.sort_by_period(df).collect()] == [2011, 2012, None]

@@ -130,3 +130,17 @@ def test_auc_by_year_covers_test_years(spark, tables):
     assert set(by_year) == test_years
     assert all(r["auc"] is None or 0.0 <= r["auc"] <= 1.0 for r in by_year.values())
     assert sum(r["n_pos"] + r["n_neg"] for r in by_year.values()) == model.prepared(spark, tables).test.count()
+
+
+def test_train_test_split_methods(spark):
+    rows = spark.createDataFrame([(f"e{i % 40}", 2011 + i % 9, float(i % 2)) for i in range(720)],
+                                 "entity string, year int, label double")
+    train, test = modeling.train_test_split(rows, keys=("entity", "year"))
+    assert train.count() + test.count() == 720
+    assert train.join(test, ["entity", "year"], "left_semi").count() == 0   # a key never straddles
+    again, _ = modeling.train_test_split(rows.repartition(7), keys=("entity", "year"))
+    assert sorted(map(tuple, train.collect())) == sorted(map(tuple, again.collect()))
+    r_train, r_test = modeling.train_test_split(rows, method="random")
+    assert r_train.count() + r_test.count() == 720
+    with pytest.raises(ValueError):
+        modeling.train_test_split(rows)
