@@ -5,9 +5,10 @@ Model rows are the labelled uploads whose district, population, income (read
 from its text) and age are present.  Training and test rows come from a
 seeded hash of (entity, year); folds from another seeded hash.
 
-Tuning fits 12 settings x 3 folds plus a refit.  The tuned result is kept per
-session and input folder, so the reports drawn from it (best model, training
-AUC, ROC curve, coefficients, charts) share one tuning run.
+Tuning fits 12 settings x 3 folds plus a refit.  The tuned result, like the
+default model, is kept per session and input folder, so the reports drawn
+from it (best model, training AUC, ROC curve, coefficients, charts) share one
+fit.
 """
 
 from __future__ import annotations
@@ -63,10 +64,19 @@ def random_split(spark: SparkSession, tables: str, seed: int = modeling.SPLIT_SE
             .unionByName(test.withColumn("split", F.lit("test"))))
 
 
+_DEFAULT: dict[tuple, tuple] = {}
+_DEFAULT_LOCK = threading.Lock()
+
+
 def _default_fit(spark: SparkSession, tables: str):
-    prep = prepared(spark, tables)
-    model = modeling.fit(prep.train)
-    return prep, model
+    """(prepared rows, default model fitted on the training rows), computed once
+    per session and input folder and shared by the jobs that report on it."""
+    key = (spark.sparkContext.applicationId, tables)
+    with _DEFAULT_LOCK:
+        if key not in _DEFAULT:
+            prep = prepared(spark, tables)
+            _DEFAULT[key] = (prep, modeling.fit(prep.train))
+        return _DEFAULT[key]
 
 
 def fit_logistic(spark: SparkSession, tables: str) -> DataFrame:
