@@ -61,14 +61,19 @@ def expected_periods(resolved: DataFrame, variables: Sequence[str]) -> DataFrame
 
 
 def complete_places(resolved: DataFrame, variables: Sequence[str],
-                    required_periods: Sequence[int] | None = None) -> DataFrame:
+                    required_periods: Sequence[int] | None = None,
+                    expected: DataFrame | None = None) -> DataFrame:
     """place_id of every place with a value in each expected period of each variable.
 
-    With ``required_periods``, the plan fails with an error when a required
-    period is not among a variable's expected periods, i.e. when no place
-    could supply it.  The check runs inside the same job as the build.
+    The expected periods come from ``resolved`` itself unless given (a frame
+    of variable and periods, judged over a larger set of places).  With
+    ``required_periods``, the plan fails with an error when a required period
+    is not among a variable's expected periods, i.e. when no place could
+    supply it.  The check runs inside the same job as the build.
     """
-    expected = expected_periods(resolved, variables).withColumn("n_expected", F.size("periods"))
+    if expected is None:
+        expected = expected_periods(resolved, variables)
+    expected = expected.withColumn("n_expected", F.size("periods"))
     if required_periods is not None:
         required = F.array(*[F.lit(int(p)) for p in required_periods])
         gaps = F.array_except(required, F.col("periods"))

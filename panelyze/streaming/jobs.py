@@ -178,18 +178,21 @@ def upsert_panel(spark: SparkSession, landing: str, places: DataFrame, codes: Da
                  selected: DataFrame, state: str, files_per_trigger: int = 1) -> DataFrame:
     """Keep a stored panel of the ``selected`` places current as deliveries arrive.
 
-    The resolved value of every point is keyed state in the state store.
-    After each micro-batch the panel is re-judged from the resolved points
-    (completeness depends on the periods seen for all places, so a new period
-    can remove places anywhere) and only the differences are merged into the
-    stored panel: changed or new rows as upserts, rows of places that became
-    incomplete as deletes.  Changes are stored under the micro-batch id, which
-    also records which deliveries were applied; replaying a micro-batch
-    rewrites the same changes, and applying a delivery twice changes nothing.
+    The resolved value of every point is keyed state in the state store, and
+    each micro-batch stores the points it changed.  Completeness depends on
+    the periods seen for all places, which can only grow: while a micro-batch
+    adds no new period, only the places it touched can change, so only they
+    are re-judged; when a new period appears, every place is.  Only the
+    differences are merged into the stored panel: changed or new rows as
+    upserts, rows of places that became incomplete as deletes.  Changes are
+    stored under the micro-batch id, which also records which deliveries were
+    applied; replaying a micro-batch rewrites the same changes, and applying a
+    delivery twice changes nothing.
     """
     variables = dict(obs_ops.PANEL_VARIABLES)
+    names = list(variables)
     obs = delivery_stream(spark, landing, OBSERVATIONS, files_per_trigger)
-    obs = obs.where(F.col("variable").isin(*variables)).join(selected.select("place_id"), "place_id", "left_semi")
+    obs = obs.where(F.col("variable").isin(*names)).join(selected.select("place_id"), "place_id", "left_semi")
     points = (obs_ops.usable_annual_rows(obs)
               .groupBy(*obs_ops.POINT_KEY)
               .agg(F.max(F.struct("ingested_at", "batch_id", "value")).alias("best")))
@@ -203,14 +206,23 @@ def upsert_panel(spark: SparkSession, landing: str, places: DataFrame, codes: Da
         resolved = (versions.groupBy(*obs_ops.POINT_KEY)
                     .agg(F.max_by("value", "epoch").alias("value")))
         resolved = materialize(resolved, "stream_resolved_points")
-        kept = panel_ops.complete_places(resolved, list(variables))
+        (panel_ops.expected_periods(resolved, names)
+         .write.mode("overwrite").parquet(_epoch_path(state, "expected", epoch)))
+        expected = spark.read.parquet(_epoch_path(state, "expected", epoch))
+        if _new_periods(spark, state, epoch, expected):
+            scope = None
+            current = _read_panel(spark, state, before_epoch=epoch)
+        else:
+            scope = spark.read.parquet(_epoch_path(state, "points", epoch)).select("place_id").distinct()
+            resolved = resolved.join(scope, "place_id", "left_semi")
+            current = _read_panel(spark, state, before_epoch=epoch).join(scope, "place_id", "left_semi")
+        kept = panel_ops.complete_places(resolved, names, expected=expected)
         new = panel_ops.pivot_variables(
             resolved.where(F.col("period").isin(*panel_ops.DEFAULT_PERIODS)).join(kept, "place_id", "left_semi"),
             variables)
         new = panel_ops.attach_codes(panel_ops.attach_names(new, places), codes).select(
             "place_id", "entity", "period", *variables.values(), "code")
         new = materialize(new, "stream_panel")
-        current = _read_panel(spark, state, before_epoch=epoch)
         upserts = new.exceptAll(current).withColumn("op", F.lit("upsert"))
         deletes = (current.join(new.select(*_PANEL_KEY), _PANEL_KEY, "left_anti")
                    .withColumn("op", F.lit("delete")))
@@ -221,6 +233,19 @@ def upsert_panel(spark: SparkSession, landing: str, places: DataFrame, codes: Da
     return _read_panel(spark, state)
 
 
+def _new_periods(spark: SparkSession, state: str, epoch: int, expected: DataFrame) -> bool:
+    """True when ``expected`` holds a period that the previous micro-batch's
+    expected periods lacked, or when there is no previous micro-batch.  Both
+    tables have one row per variable."""
+    try:
+        earlier = spark.read.parquet(_epoch_path(state, "expected", epoch - 1)).collect()
+    except AnalysisException:
+        return True
+    before = {r["variable"]: set(r["periods"]) for r in earlier}
+    now = {r["variable"]: set(r["periods"]) for r in expected.collect()}
+    return any(not now[v] <= before.get(v, set()) for v in now)
+
+
 _PANEL_CHANGE = T.StructType([
     T.StructField("place_id", T.StringType()), T.StructField("entity", T.StringType()),
     T.StructField("period", T.IntegerType()), T.StructField("population", T.LongType()),
