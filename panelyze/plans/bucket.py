@@ -64,6 +64,9 @@ def profile_files(spark: SparkSession, root: str, output: str | None = None) ->
 def _profile_and_save(spark: SparkSession, objects: DataFrame, lines: DataFrame, output: str) -> DataFrame:
     parsed = bucket.parsed_lines(lines, objects)
     bucket.object_overview(objects, lines).write.parquet(f"{output}/overview")
+    # Report each object's shape (one line per listed object).
+    for row in spark.read.parquet(f"{output}/overview").orderBy("object_key").collect():
+        print(f"{row['object_key']}: {row['n_rows']} rows, {row['n_columns']} columns")
     bucket.profile_objects(parsed).write.partitionBy("object_key").parquet(f"{output}/statistics")
     saved = spark.read.parquet(f"{output}/statistics")
     return saved.select(*PROFILE_COLUMNS)
