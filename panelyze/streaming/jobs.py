@@ -78,6 +78,9 @@ def stream_latest_values(spark: SparkSession, landing: str, state: str,
     far (latest arrival, then batch, then value), its row count and its
     distinct values.  Each micro-batch emits the points it changed; they are
     stored under the micro-batch id and the newest version of a point wins.
+    After each run the current table is written once as a snapshot tagged
+    with the last micro-batch id, so later reads merge that snapshot with the
+    newer micro-batches only, not with every version ever stored.
     """
     points = (obs_ops.usable_annual_rows(delivery_stream(spark, landing, OBSERVATIONS, files_per_trigger))
               .groupBy(*obs_ops.POINT_KEY)
@@ -92,15 +95,41 @@ def stream_latest_values(spark: SparkSession, landing: str, state: str,
          .write.mode("overwrite").parquet(_epoch_path(state, "points", epoch)))
 
     run(points, state, handle, output_mode="update")
+    last = spark.read.parquet(f"{state}/points").agg(F.max("epoch")).first()[0]
+    if last is not None and last != _last_snapshot(spark, state):
+        read_latest_values(spark, state).write.mode("overwrite").parquet(f"{state}/snapshots/upto={last}")
     return read_latest_values(spark, state)
 
 
+_POINT_VALUE = ("value", "ingested_at", "n_rows", "n_values")
+
+
+def _last_snapshot(spark: SparkSession, state: str) -> int | None:
+    try:
+        return spark.read.parquet(f"{state}/snapshots").agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        return None
+
+
 def read_latest_values(spark: SparkSession, state: str) -> DataFrame:
-    """The stored point table: the newest version of every point."""
-    versions = spark.read.parquet(f"{state}/points")
-    latest = F.max_by(F.struct("value", "ingested_at", "n_rows", "n_values"), "epoch").alias("v")
+    """The stored point table: the newest snapshot merged with the micro-batches
+    after it; the newest version of every point wins."""
+    try:
+        versions = spark.read.parquet(f"{state}/points")
+    except AnalysisException:
+        # No delivery has been processed yet.
+        return spark.createDataFrame([], OBSERVATIONS).select(
+            "place_id", "variable", F.lit(None).cast("int").alias("period"), "value", "ingested_at",
+            F.lit(None).cast("bigint").alias("n_rows"), F.lit(None).cast("bigint").alias("n_values"))
+    snapshot = _last_snapshot(spark, state)
+    if snapshot is not None:
+        base = (spark.read.parquet(f"{state}/snapshots/upto={snapshot}")
+                .select(*obs_ops.POINT_KEY, *_POINT_VALUE, F.lit(snapshot).cast("int").alias("epoch")))
+        versions = base.unionByName(versions.where(F.col("epoch") > snapshot)
+                                    .select(*obs_ops.POINT_KEY, *_POINT_VALUE, "epoch"))
+    latest = F.max_by(F.struct(*_POINT_VALUE), "epoch").alias("v")
     return (versions.groupBy(*obs_ops.POINT_KEY).agg(latest)
-            .select(*obs_ops.POINT_KEY, "v.value", "v.ingested_at", "v.n_rows", "v.n_values"))
+            .select(*obs_ops.POINT_KEY, *[f"v.{c}" for c in _POINT_VALUE]))
 
 
 # --- continuous validation -------------------------------------------------------------

@@ -57,6 +57,10 @@ def test_latest_values_survive_restart(spark, scratch_dir):
     everything = ds[0].unionByName(ds[1]).unionByName(ds[2])
     assert _same(got, obs_ops.resolve_observations(everything))
     assert got.where("place_id = 'k1' AND variable = 'persons_count' AND period = 2011").first()["value"] == 999.0
+    # A run with nothing new reads the same table from its snapshot.
+    again = jobs.stream_latest_values(spark, landing, state)
+    assert _same(again, got)
+    assert os.path.isdir(os.path.join(state, "snapshots"))
 
 
 def test_batch_summary_and_validation_streams(spark, scratch_dir):
