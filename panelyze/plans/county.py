@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelyze.operators import metrics
-from panelyze.operators.rates import label_rows, pct_change, score_from_previous, top_per_period
+from panelyze.operators.rates import (
+    label_rows, pct_change, period_baselines, score_from_previous, top_per_period, with_rate,
+)
 from panelyze.plans import series
 from panelyze.plans.series import BUILD_COUNTY_PANEL_SQL, BUILD_STATE_PANEL_SQL
 
@@ -53,6 +55,13 @@ def state_label_map(spark: SparkSession, tables: str) -> DataFrame:
             .select("period", "place_id", "code", "label", F.col("gap").cast("double").alias("gap")))
 
 
+def state_baseline_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """The yearly baseline (rounded mean rate) of the built state panel, ordered
+    by year: the trend chart drawn from the state-by-year table itself."""
+    rated = with_rate(series.state_panel(spark, tables), "incidents", "population")
+    return period_baselines(rated, "period").orderBy("period")
+
+
 def scored_county_rows(spark: SparkSession, tables: str) -> DataFrame:
     """County-years scored by the previous year: label, score, prediction."""
     return score_from_previous(labelled_county_panel(spark, tables))
@@ -186,3 +195,12 @@ FROM periods p CROSS JOIN combos c
 LEFT JOIN s ON s.period = p.period AND s.prediction = c.from_label AND s.label = c.to_label
 GROUP BY p.period, c.from_label, c.to_label
 """
+
+STATE_BASELINE_TREND_SQL = "WITH sp AS (" + BUILD_STATE_PANEL_SQL + """),
+rated AS (
+  SELECT *, CAST(floor(CASE WHEN population <> 0 THEN CAST(incidents AS DOUBLE) / population END
+                       * 100000.0) AS BIGINT) AS rate
+  FROM sp
+)
+SELECT period, round(avg(rate)) AS baseline FROM rated GROUP BY period ORDER BY period
+"""

@@ -49,6 +49,7 @@ CASES = {
     "entity_rate_change": (county.entity_rate_change, county.ENTITY_RATE_CHANGE_SQL),
     "top_rate_entities": (county.top_rate_entities, county.TOP_RATE_ENTITIES_SQL),
     "state_label_map": (county.state_label_map, county.STATE_LABEL_MAP_SQL),
+    "state_baseline_trend": (county.state_baseline_trend, county.STATE_BASELINE_TREND_SQL),
     "confusion_matrix": (county.confusion_matrix, county.CONFUSION_MATRIX_SQL),
     "classification_metrics": (county.classification_metrics, county.CLASSIFICATION_METRICS_SQL),
     "roc_auc": (county.roc_auc, county.ROC_AUC_SQL),
