@@ -5,7 +5,8 @@ statistics) are usually written as a window without PARTITION BY, which pulls
 every row into one task.  Here the rows are range-partitioned on the order
 key instead: each task sums its own slice, the per-slice totals (one row per
 partition, so bounded by the partition count) become offsets, and the
-offsets are added back with a broadcast join.
+offsets are added back with a broadcast join.  The sliced rows are written
+once, so every consumer sees the same assignment of rows to slices.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelyze.session import shuffle_partitions
+from panelyze.session import materialize, shuffle_partitions
 
 _PID = "_slice"
 
@@ -37,6 +38,11 @@ def running_totals(df: DataFrame, order_by: Sequence[str], sums: Sequence[str],
         for c in order_by
     ]
     ranged = df.repartitionByRange(n, *keys).withColumn(_PID, F.spark_partition_id())
+    # The slice of each row must be the same for the running sums and for the
+    # slice totals.  Range bounds come from sampling, which can differ between
+    # two executions of the plan, so the sliced rows are written once and both
+    # read that table.
+    ranged = materialize(ranged, "running_total_slices")
     local = Window.partitionBy(_PID).orderBy(*keys).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     with_local = ranged.select(
