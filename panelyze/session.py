@@ -67,15 +67,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table when the session's JVM ends."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet table below the checkpoint folder and
     return the table read back.
 
     This cuts the lineage (a lost executor recomputes from the stored table,
     not from the raw inputs) and, unlike an eager ``checkpoint()`` of an
-    uncached plan, computes the plan a single time.
+    uncached plan, computes the plan a single time.  The table lives as long
+    as the session.
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
     df.write.parquet(path)
+    _delete_on_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
