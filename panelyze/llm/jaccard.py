@@ -4,7 +4,9 @@
     either (their prefixes), so documents meet in one tile per prefix shingle.
 2.  In a tile they are ordered by set size and compared only within the size
     band that the threshold allows.  Each carries a hashed bitmap with the
-    parity of its shingles; differing bits bound the overlap from above.
+    parity of its shingles; differing bits bound the overlap from above.  Tiles
+    are split by size levels, since larger sets need larger bitmaps; documents
+    near a limit enter both levels.
 3.  What passes is joined into candidate groups, and only these documents' sets
     are brought together and intersected exactly.
 
@@ -17,6 +19,7 @@ own component (NULL).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,12 +92,20 @@ def _sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     return out
 
 
-def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """Per bit, whether an odd number of shingles hash to it."""
-    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % _BITS, minlength=_BITS) & 1
+def bitmap(shingles: np.ndarray, level: int) -> np.ndarray:
+    """Per bit, whether an odd number of shingles hash to it; 192 * 2^level bits."""
+    bits = _BITS << level
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
+def level_of(size: int, percent: int) -> int:
+    """The level whose bitmaps tell unlike sets of this size apart: half their bits
+    differ, which must be clearly more than the threshold allows."""
+    wanted = 6 * (100 - percent) / (100 + percent) * size
+    return max(0, math.ceil(math.log2(wanted / _BITS))) if wanted > _BITS else 0
+
+
 def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sorted sets' overlap is at least ``percent`` of their union."""
     common = len(a) + len(b) - len(np.unique(np.concatenate([a, b])))
@@ -137,25 +148,32 @@ def _meet(percent: int):
     """Candidate and certain edges among the documents of one bucket of tiles."""
 
     def meet(sent: pa.Table) -> pa.Table:
-        parts = []
+        words, parts, first = (_BITS << sent["level"][0].as_py()) // 64, [], 0
         for n, raw in zip(sent["n"].to_pylist(), sent["data"].to_pylist(), strict=True):
             raw = zstandard.decompress(raw)
-            parts.append((np.frombuffer(raw, np.uint32, n), np.frombuffer(raw, np.int64, n, 4 * n),
-                          np.frombuffer(raw, np.int64, n, 12 * n),
-                          np.frombuffer(raw, np.uint64, 3 * n, 20 * n).reshape(n, 3)))
-        tile, doc, size, maps = (np.concatenate(x) for x in zip(*parts, strict=True))
+            docs = (len(raw) - 8 * n) // (16 + 8 * words)
+            parts.append((np.frombuffer(raw, np.uint32, n), np.frombuffer(raw, np.uint32, n, 4 * n).astype(np.int64) + first,
+                          np.frombuffer(raw, np.int64, docs, 8 * n), np.frombuffer(raw, np.int64, docs, 8 * n + 8 * docs),
+                          np.frombuffer(raw, np.uint64, docs * words, 8 * n + 16 * docs).reshape(docs, words)))
+            first += docs
+        tile, row, ids, sizes, maps = (np.concatenate(x) for x in zip(*parts, strict=True))
+        doc, size = ids[row], sizes[row]
         order = np.lexsort((doc, size, tile))
-        tile, doc, size, maps = tile[order], doc[order], size[order], maps[order]
+        tile, doc, size, row = tile[order], doc[order], size[order], row[order]
         cuts = np.flatnonzero(np.append(True, tile[1:] != tile[:-1]))
         count = np.diff(np.append(cuts, len(tile)))
         small = np.repeat(count <= 32, count)
         found = []
         for step in range(1, min(int(count.max()), 32)):
             i = np.flatnonzero((tile[:-step] == tile[step:]) & small[:-step])
-            i = i[_may_link(size[i], size[i + step], maps[i], maps[i + step], percent)]
-            found.append(np.stack([doc[i], doc[i + step]]))
+            i = i[100 * size[i] >= percent * size[i + step]]
+            for part in np.array_split(i, 1 + len(i) * words // 4_000_000):
+                j = part + step
+                part = part[_may_link(size[part], size[j], maps[row[part]], maps[row[j]], percent)]
+                found.append(np.stack([doc[part], doc[part + step]]))
         for start, n in zip(cuts[count > 32].tolist(), count[count > 32].tolist(), strict=True):
-            found.append(_search(doc[start:start + n], size[start:start + n], maps[start:start + n], percent))
+            own = slice(start, start + n)
+            found.append(_search(doc[own], size[own], maps[row[own]], percent))
         pairs = np.unique(np.concatenate([*found, np.zeros((2, 0), np.int64)], axis=1), axis=1)
         kept = spanning_forest(*pairs)
         return pa.table({"a": pairs[0][kept], "b": pairs[1][kept]})
@@ -192,7 +210,8 @@ def _intersect(width: int, percent: int):
         frame = frame.drop_duplicates("doc")
         frame = frame.assign(size=frame["set"].map(len)).sort_values(["size", "doc"], ignore_index=True)
         sets, size, doc = frame["set"].tolist(), frame["size"].to_numpy(), frame["doc"].to_numpy()
-        maps = np.stack([bitmap(s) for s in sets])
+        level = level_of(int(size[-1]), percent)
+        maps = np.stack([bitmap(s, level) for s in sets])
         left, queue, edges = np.arange(len(doc)), [], []
         while len(left):
             if not queue:
@@ -223,36 +242,40 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
                 ids = part.column(0).to_pylist()
                 sets = shingle_sets([t or b"" for t in part.column(1).to_pylist()], width)
                 first: dict[bytes, int] = {}
-                tiles, owners, sizes, maps = [], [], [], []
-                rows = [(-1, i, len(s), None) for i, s in zip(ids, sets, strict=True)]
-                for i, s in zip(ids, sets, strict=True):
+                rows = [(-1, 0, i, len(s), None) for i, s in zip(ids, sets, strict=True)]
+                levels: dict[int, list[int]] = {}
+                for row, (i, s) in enumerate(zip(ids, sets, strict=True)):
                     if i is None or not len(s):
                         continue
                     same = first.setdefault(s.tobytes(), i)
                     if same != i:
-                        rows.append((-2, i, same, None))
+                        rows.append((-2, 0, i, same, None))
                         continue
-                    own = prefix(s, common.value, percent)
-                    tiles.append(own)
-                    owners.append(np.full(len(own), i))
-                    sizes.append(np.full(len(own), len(s)))
-                    maps.append(np.broadcast_to(bitmap(s), (len(own), 3)))
-                if tiles:
-                    tile, owner, size, bits = map(np.concatenate, (tiles, owners, sizes, maps))
+                    # A linked set may be larger by the threshold, and so belong to the next level.
+                    for level in {level_of(len(s), percent), level_of(100 * len(s) // percent, percent)}:
+                        levels.setdefault(level, []).append(row)
+                for level, own in levels.items():
+                    tiles = [prefix(sets[r], common.value, percent) for r in own]
+                    tile, row = np.concatenate(tiles), np.repeat(np.arange(len(own)), list(map(len, tiles)))
+                    held = np.array([(ids[r], len(sets[r])) for r in own], np.int64)
+                    maps = np.stack([bitmap(sets[r], level) for r in own])
                     bucket = ((tile >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
                     order = np.argsort(bucket, kind="stable")
                     cuts = np.append(np.flatnonzero(np.append(True, np.diff(bucket[order]) > 0)), len(order))
                     for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
                         o = order[a:b]
-                        data = b"".join(x.tobytes() for x in (tile[o].astype(np.uint32), owner[o], size[o], bits[o]))
-                        rows.append((int(bucket[o[0]]), None, b - a, zstandard.compress(data, 1)))
+                        docs_here, place = np.unique(row[o], return_inverse=True)
+                        data = b"".join(np.ascontiguousarray(x).tobytes() for x in (
+                            tile[o].astype(np.uint32), place.astype(np.uint32), held[docs_here, 0],
+                            held[docs_here, 1], maps[docs_here]))
+                        rows.append((int(bucket[o[0]]), level, None, b - a, zstandard.compress(data, 1)))
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(
-                    zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                    names=["bucket", "doc_id", "n", "data"])
+                    zip(*rows, strict=True), (pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
+                    names=["bucket", "level", "doc_id", "n", "data"])
 
-    described = materialize(docs.mapInArrow(describe, "bucket int, doc_id long, n long, data binary"), "shingles")
+    described = materialize(docs.mapInArrow(describe, "bucket int, level int, doc_id long, n long, data binary"), "shingles")
     copies = described.where("bucket = -2").selectExpr("doc_id AS a", "n AS b")
-    maybe = (described.where("bucket >= 0").select("bucket", "n", "data").groupBy("bucket")
+    maybe = (described.where("bucket >= 0").select("bucket", "level", "n", "data").groupBy("bucket", "level")
              .applyInArrow(_meet(percent), "a long, b long"))
     groups = materialize(connect(maybe), "candidate_groups")
     # Number a group's documents, and deal them into blocks of bounded size.
