@@ -85,16 +85,29 @@ def word_scores(words: list[str], weights: np.ndarray) -> np.ndarray:
     return np.add.reduceat(total, starts) / _scale(sizes)
 
 
-def subsequences(word: str) -> np.ndarray:
-    """The word's normalised feature vector, one entry per four-character subsequence."""
+def subsequences(word: str) -> tuple[np.ndarray, np.ndarray]:
+    """The word's normalised feature vector: its four-character subsequences and their weights."""
     codes, _, sizes = _flat([word])
-    out = np.zeros(_CODES ** 4, np.float32)
     n = len(codes) - _REACH + 1
+    found, weights = [], []
     for a, b, c in _OFFSETS:
         places = np.stack([codes[:n], codes[a:a + n], codes[b:b + n], codes[c:c + n]])
         places = places[:, (places > 0).all(axis=0)]
-        np.add.at(out, _CODES ** np.arange(3, -1, -1) @ places, np.float32(_DECAY ** c))
-    return out / np.float32(_scale(sizes)[0])
+        found.append(_CODES ** np.arange(3, -1, -1) @ places)
+        weights.append(np.full(places.shape[1], _DECAY ** c))
+    slots, code = np.unique(np.concatenate(found), return_inverse=True)
+    total = np.bincount(code, np.concatenate(weights), minlength=len(slots)) / _scale(sizes)[0]
+    return slots, total.astype(np.float32)
+
+
+def kernel(words: list[str], marks: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Kernel values of words (rows) and landmarks (columns); one table serves all landmarks in turn."""
+    table, out = np.zeros(_CODES ** 4, np.float32), np.empty((len(words), len(marks)))
+    for j, (slots, weights) in enumerate(marks):
+        table[slots] = weights
+        out[:, j] = word_scores(words, table)
+        table[slots] = 0
+    return out
 
 
 def words_of(text: str | None) -> list[str]:
@@ -163,15 +176,14 @@ class ToxicityModel:
 def _fit_words(positive: list[str], negative: list[str], marks: list[str]) -> tuple[np.ndarray, float]:
     """Train in the space of the landmarks ``marks``; one weight per subsequence, and the bias."""
     points, maps = positive + negative, [subsequences(m) for m in marks]
-    kernel = np.stack([word_scores(points, m) for m in maps], axis=1)
-    among = np.stack([word_scores(marks, m) for m in maps], axis=1)
+    among = kernel(marks, maps)
     values, vectors = np.linalg.eigh((among + among.T) / 2)
     kept = values > 1e-4 * values.max()
     root = vectors[:, kept] / np.sqrt(values[kept])
-    w = fit_machine(kernel @ root, np.where(np.arange(len(points)) < len(positive), 1.0, -1.0))
+    w = fit_machine(kernel(points, maps) @ root, np.where(np.arange(len(points)) < len(positive), 1.0, -1.0))
     weights = np.zeros(_CODES ** 4, np.float32)
-    for m, alpha in zip(maps, root @ w[:-1], strict=True):
-        weights += np.float32(alpha) * m
+    for (slots, values), alpha in zip(maps, root @ w[:-1], strict=True):
+        weights[slots] += np.float32(alpha) * values
     return weights, float(w[-1])
 
 
@@ -216,17 +228,18 @@ def fit(documents: DataFrame, labels: DataFrame, per_label: int = 2500) -> Toxic
     ``labels`` has doc_id and toxic (0 or 1).  The bound keeps training on one
     machine; scoring reads every document.
     """
-    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic")
-    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    labelled = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic")
+    counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     chosen = None
     for label in (0, 1):
-        part = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
+        part = labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
         chosen = part if chosen is None else chosen.union(part)
     # At most 2 * per_label ids, so the broadcast is bounded.
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toLocalIterator()
     found: dict[int, list[tuple[int, list[str]]]] = {0: [], 1: []}
+    known: dict[str, str] = {}  # documents share their words' memory
     for r in rows:
-        found[r["toxic"]].append((r["doc_id"], sorted(words_of(r["text"]))))
+        found[r["toxic"]].append((r["doc_id"], [known.setdefault(w, w) for w in sorted(words_of(r["text"]))]))
     toxic, clean = ([words for _, words in sorted(found[k])] for k in (1, 0))
     return train(toxic, clean, counts.get(1, 0) / max(counts.get(0, 0), 1))
 
