@@ -13,6 +13,7 @@ from panelyze.functions.columns import (
     is_usable,
     label_above,
     rate_per,
+    trimmed,
     utc_year,
 )
 
@@ -28,5 +29,6 @@ __all__ = [
     "is_usable",
     "label_above",
     "rate_per",
+    "trimmed",
     "utc_year",
 ]

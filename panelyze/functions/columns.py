@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.  No spaces, separators or words like NaN.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+_WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 # Cell texts that CSV profiling treats as missing, besides an absent field.
 MISSING_CELL_TOKENS = ("", "NA", "N/A", "NaN", "null")
@@ -21,22 +23,27 @@ MISSING_CELL_TOKENS = ("", "NA", "N/A", "NaN", "null")
 # inside, closing quote optional at the end of a line) or a run of non-commas.
 # Written as an unrolled loop so that long fields do not recurse in the regex
 # engine.
-_CSV_FIELD = r',("[^"]*(?:""[^"]*)*"?|[^,]*)'
-_CSV_QUOTED_BODY = r'^"([^"]*(?:""[^"]*)*)"?$'
+_CSV_FIELD = r',("[^"]*(?:""[^"]*)*"?[^,]*|[^,]*)'
+_CSV_QUOTED_BODY = r'^"([^"]*(?:""[^"]*)*)"?([^,]*)\z'
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(text: str | Column) -> Column:
+    """The text without surrounding white space (spaces, tabs, line ends)."""
+    return F.btrim(_col(text), F.lit(_WHITE_SPACE))
+
+
 def annual_period(obs_date: str | Column = "obs_date") -> Column:
     """The year of an annual observation date, else NULL.
 
-    A date is annual when, with surrounding spaces removed, it is exactly four
+    A date is annual when, with surrounding white space removed, it is exactly four
     digits; monthly dates, fiscal labels and malformed text give NULL.
     """
-    d = F.trim(_col(obs_date))
-    return F.when(d.rlike(r"^[0-9]{4}$"), d.cast("int"))
+    d = trimmed(obs_date)
+    return F.when(d.rlike(r"^[0-9]{4}\z"), d.cast("int"))
 
 
 def is_usable(value: str | Column = "value") -> Column:
@@ -62,7 +69,7 @@ def is_decimal_text(text: str | Column) -> Column:
 
 def decimal_text_to_double(text: str | Column) -> Column:
     """Read text as a number when, trimmed, it is a plain decimal; else NULL."""
-    t = F.trim(_col(text))
+    t = trimmed(text)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
@@ -107,14 +114,15 @@ def csv_fields(line: str | Column) -> Column:
     """Split one CSV line into its fields, quotes honoured.
 
     Commas inside double quotes do not separate fields; a doubled quote inside
-    a quoted field stands for one quote.  Returns ARRAY<STRING>.
+    a quoted field stands for one quote, and text after a closing quote is kept.  Returns ARRAY<STRING>.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
             f.startswith('"'),
-            F.replace(F.regexp_extract(f, _CSV_QUOTED_BODY, 1), F.lit('""'), F.lit('"')),
+            F.concat(F.replace(F.regexp_extract(f, _CSV_QUOTED_BODY, 1), F.lit('""'), F.lit('"')),
+                     F.regexp_extract(f, _CSV_QUOTED_BODY, 2)),
         ).otherwise(f),
     )
 

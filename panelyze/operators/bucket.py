@@ -92,11 +92,16 @@ def profile_objects(parsed: DataFrame) -> DataFrame:
     """
     keys = ["object_key", "column_pos"]
     c = cells(parsed).withColumn("_missing", is_missing_cell("cell"))
-    base = c.groupBy(*keys).agg(
-        F.first("column_name").alias("column_name"),
+    # Start from the headers: an object without data lines keeps its columns.
+    named = headers(parsed).select("object_key", F.posexplode("columns").alias("column_pos", "column_name"))
+    counts = c.groupBy(*keys).agg(
         F.count_if(~F.col("_missing")).alias("count"),
         F.count_if(F.col("_missing")).alias("missing"),
         F.bool_and(F.col("_missing") | is_decimal_text("cell")).alias("is_numeric"))
+    base = named.join(counts, keys, "left").select(
+        "object_key", F.col("column_pos").cast("int").alias("column_pos"), "column_name",
+        F.coalesce("count", F.lit(0)).alias("count"), F.coalesce("missing", F.lit(0)).alias("missing"),
+        F.coalesce("is_numeric", F.lit(True)).alias("is_numeric"))
     present = c.where(~F.col("_missing"))
     numbers = describe_values(
         present.where(is_decimal_text("cell")).select(*keys, F.col("cell").cast("double").alias("value")),
@@ -134,5 +139,6 @@ def scan_panel_exports(lines: DataFrame, objects: DataFrame) -> DataFrame:
     for i, (name, dtype) in enumerate(PANEL_EXPORT_COLUMNS):
         cell = F.get("fields", i)
         cell = F.when(~is_missing_cell(cell), cell)
-        cols.append((cell if dtype == "string" else cell.try_cast(dtype)).alias(name))
+        number = F.when(is_decimal_text(cell), cell.try_cast(dtype))
+        cols.append((cell if dtype == "string" else number).alias(name))
     return rows.select("object_key", "line_no", *cols)

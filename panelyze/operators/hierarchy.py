@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelyze.functions import first_name
+from panelyze.functions import first_name, trimmed
 from panelyze.session import materialize
 
 # Which parent type each place type must sit under.
@@ -45,7 +45,7 @@ def display_names(places: DataFrame) -> DataFrame:
                          F.size("names").alias("n_names"), "place_type")
 
 
-def descendants(places: DataFrame, max_depth: int = 64) -> DataFrame:
+def descendants(places: DataFrame) -> DataFrame:
     """Every (ancestor, descendant, depth) pair of the hierarchy.
 
     Walks down one level per step: the pairs found at depth d are joined to
@@ -53,7 +53,8 @@ def descendants(places: DataFrame, max_depth: int = 64) -> DataFrame:
     height of the tree (a handful of levels), not the number of places; each
     level is written once as a table in the checkpoint folder, so the plan
     stays short and a lost executor only recomputes the current level.  A
-    parent id that is not itself a place starts no pair.
+    parent id that is not itself a place starts no pair.  A place below itself
+    is a cycle, which would never end, and raises an error.
     """
     edges = (places.where(F.col("parent_id").isNotNull())
              .select(F.col("parent_id").alias("_parent"), F.col("place_id").alias("_child")))
@@ -64,17 +65,16 @@ def descendants(places: DataFrame, max_depth: int = 64) -> DataFrame:
                      F.lit(1).alias("depth")))
     level = materialize(level, "hierarchy_level")
     found = [level]
-    for _ in range(max_depth):
-        nxt = (level.join(edges, level["descendant_id"] == edges["_parent"])
-               .select("ancestor_id", F.col("_child").alias("descendant_id"),
-                       (F.col("depth") + 1).alias("depth")))
-        nxt = materialize(nxt, "hierarchy_level")
-        if nxt.isEmpty():
+    while True:
+        if not level.where("ancestor_id = descendant_id").isEmpty():
+            raise ValueError("the hierarchy has a cycle: a place lies below itself")
+        level = materialize(
+            level.join(edges, level["descendant_id"] == edges["_parent"])
+            .select("ancestor_id", F.col("_child").alias("descendant_id"), (F.col("depth") + 1).alias("depth")),
+            "hierarchy_level")
+        if level.isEmpty():
             break
-        found.append(nxt)
-        level = nxt
-    else:
-        raise ValueError(f"hierarchy deeper than {max_depth} levels; is there a cycle?")
+        found.append(level)
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
@@ -136,7 +136,7 @@ def check_places(places: DataFrame) -> DataFrame:
                     & ~F.coalesce(F.col("_parent_type") == expected_parent, F.lit(False)),
                     "wrong_nesting")
               .when(F.coalesce(F.size("names"), F.lit(-1)) <= 0, "no_name")
-              .when(name != F.trim(name), "padded_name"))
+              .when(name != trimmed(name), "padded_name"))
     return joined.select("place_id", "place_type", "parent_id", reason.alias("reason"))
 
 

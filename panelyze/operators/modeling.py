@@ -139,9 +139,11 @@ class Prepared:
 
 def prepare(rows: DataFrame, category: str, split_key: Sequence[str]) -> Prepared:
     """Fit the feature pipeline on all model rows and split them."""
-    pipeline = feature_pipeline(category).fit(rows)
-    feats = with_folds(with_split(pipeline.transform(rows), split_key), split_key)
-    categories = list(pipeline.stages[0].labels)
+    # Feature names must not be empty, category names may be: index a marked copy.
+    marked = rows.withColumn("_category", F.concat(F.lit("="), F.col(category)))
+    pipeline = feature_pipeline("_category").fit(marked)
+    feats = with_folds(with_split(pipeline.transform(marked).drop("_category"), split_key), split_key)
+    categories = [label[1:] for label in pipeline.stages[0].labels]
     return Prepared(feats, pipeline, categories,
                     feats.where(F.col("split") == "train"), feats.where(F.col("split") == "test"))
 
@@ -169,7 +171,7 @@ def coefficient_table(spark: SparkSession, model: LogisticRegressionModel, names
     """One row per feature (index, name, coefficient) plus index -1 for the intercept.
 
     ``renames`` maps name prefixes to display prefixes (the one-hot entries are
-    named ``category_vector_<category>`` by the feature stages).  The table has
+    named ``category_vector_=<category>`` by the feature stages).  The table has
     as many rows as the model has coefficients: the size of the model, not of
     the data.
     """
@@ -190,7 +192,7 @@ def coefficient_table(spark: SparkSession, model: LogisticRegressionModel, names
     return spark.createDataFrame(rows, schema)
 
 
-ONE_HOT_NAMES = {"category_vector_": "entity_"}
+ONE_HOT_NAMES = {"category_vector_=": "entity_"}
 
 
 def fold_aucs(prep: Prepared, folds: int = 3, **params) -> list[float]:

@@ -42,9 +42,10 @@ def resolved_for(observations: DataFrame, selected: DataFrame,
     table in the cluster's checkpoint folder, so the observations (the largest
     table) are scanned and shuffled a single time and the lineage is cut.
     """
-    obs = observations.where(F.col("variable").isin(*variables))
-    obs = obs.join(selected.select("place_id"), "place_id", "left_semi")
-    resolved = resolve_points(obs)
+    # Resolving first combines a much-observed place inside each task and
+    # shuffles it on the whole point; only the result is filtered by place.
+    resolved = resolve_points(observations.where(F.col("variable").isin(*variables)))
+    resolved = resolved.join(selected.select("place_id"), "place_id", "left_semi")
     return store(resolved, "resolved_points") if materialize else resolved
 
 
@@ -69,7 +70,8 @@ def complete_places(resolved: DataFrame, variables: Sequence[str],
     of variable and periods, judged over a larger set of places).  With
     ``required_periods``, the plan fails with an error when a required period
     is not among a variable's expected periods, i.e. when no place could
-    supply it.  The check runs inside the same job as the build.
+    supply it.  The check is a step of its own over one row per variable, so it
+    also runs when no place has any value.
     """
     if expected is None:
         expected = expected_periods(resolved, variables)
@@ -83,7 +85,7 @@ def complete_places(resolved: DataFrame, variables: Sequence[str],
                 F.lit("requested periods without any value for variable "),
                 F.col("variable"), F.lit(": "), F.array_join(gaps, ", "))),
         ).otherwise(F.lit(True))
-        expected = expected.where(check)
+        expected.where(check).collect()
     # ``expected`` has one row per variable, so broadcasting it is always safe.
     coverage = resolved.groupBy("place_id", "variable").agg(F.count(F.lit(1)).alias("n_have"))
     return (coverage.join(F.broadcast(expected), "variable")
@@ -137,18 +139,16 @@ def series_wide(observations: DataFrame, places: DataFrame, selected: DataFrame,
     """One row per selected place with any annual row of ``variable``; one column
     ``<prefix>_<period>`` per requested period holding its resolved value.
 
-    One aggregation per place over its annual rows: for each requested period
-    the best usable row (latest arrival, then batch, then value), so the
-    observations are scanned once.
+    Per place and period the best usable row counts (latest arrival, then
+    batch, then value).  That step comes before the filter by place, so a
+    much-observed place is combined inside each task.
     """
-    obs = (observations.where(F.col("variable") == variable)
-           .join(selected.select("place_id"), "place_id", "left_semi"))
-    rows = annual_rows(obs)
     usable = F.col("value").isNotNull() & ~F.isnan("value")
-    best = [F.max(F.when((F.col("period") == p) & usable,
-                         F.struct("ingested_at", "batch_id", "value")))["value"].alias(f"{prefix}_{p}")
-            for p in periods]
-    wide = attach_names(rows.groupBy("place_id").agg(*best), places)
+    points = (annual_rows(observations.where(F.col("variable") == variable)).groupBy("place_id", "period")
+              .agg(F.max(F.when(usable, F.struct("ingested_at", "batch_id", "value")))["value"].alias("value"))
+              .join(selected.select("place_id"), "place_id", "left_semi"))
+    best = [F.max(F.when(F.col("period") == p, F.col("value"))).alias(f"{prefix}_{p}") for p in periods]
+    wide = attach_names(points.groupBy("place_id").agg(*best), places)
     return wide.select("place_id", "entity", *[f"{prefix}_{p}" for p in periods])
 
 

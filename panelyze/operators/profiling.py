@@ -9,7 +9,7 @@ aggregation, and quartiles are exact but distributed (see ``ordering``).
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,9 +104,17 @@ def describe_values(long: DataFrame, group_cols: Sequence[str], value: str = "va
     return out.select(*groups, "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
+def _every_column(df: DataFrame, columns: Iterable[str], described: DataFrame, zero: Sequence[str] = ("count",)) -> DataFrame:
+    """Add a row for each column without any value: counts are 0, the rest NULL."""
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    return names.join(described, "column_name", "left").select(
+        "column_name", *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) if c in zero else F.col(c)
+                         for c in described.columns if c != "column_name"])
+
+
 def describe_numeric(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """One row per numeric column: count, mean, std, min, q25, q50, q75, max."""
-    return describe_values(melt_numbers(df, columns), ["column_name"])
+    return _every_column(df, columns, describe_values(melt_numbers(df, columns), ["column_name"]))
 
 
 def melt_text(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -132,7 +140,7 @@ def describe_text(long: DataFrame, group_cols: Sequence[str], value: str = "valu
 
 def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per text column: count, unique, top, freq."""
-    return describe_text(melt_text(df, columns), ["column_name"])
+    return _every_column(df, columns, describe_text(melt_text(df, columns), ["column_name"]), ("count", "unique"))
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
@@ -142,7 +150,7 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10_0
     error about 1/accuracy), so memory does not grow with the data.
     """
     long = melt_numbers(df, {c: F.col(c) for c in columns})
-    return approx_quantiles_long(long, ["column_name"], accuracy)
+    return _every_column(df, columns, approx_quantiles_long(long, ["column_name"], accuracy))
 
 
 def approx_quantiles_long(long: DataFrame, group_cols: Sequence[str],

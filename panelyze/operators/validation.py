@@ -11,20 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelyze.functions import is_missing_number
+from panelyze.functions import is_missing_number, trimmed
 from panelyze.operators.observations import KNOWN_VARIABLES
 
 OBSERVATION_COLUMNS = ("place_id", "variable", "obs_date", "value", "batch_id", "ingested_at")
 
 # Annual (YYYY) or monthly (YYYY-MM with a month 01-12) dates.
-DATE_PATTERN = r"^[0-9]{4}(-(0[1-9]|1[0-2]))?$"
+DATE_PATTERN = r"^[0-9]{4}(-(0[1-9]|1[0-2]))?\z"
 
 
 def observation_reason(known_place: F.Column) -> F.Column:
     """The first rule an observation breaks, or NULL."""
     return (F.when(~known_place, "unknown_place")
             .when(~F.coalesce(F.col("variable").isin(*KNOWN_VARIABLES), F.lit(False)), "unknown_variable")
-            .when(~F.coalesce(F.trim("obs_date").rlike(DATE_PATTERN), F.lit(False)), "bad_date")
+            .when(~F.coalesce(trimmed("obs_date").rlike(DATE_PATTERN), F.lit(False)), "bad_date")
             .when(is_missing_number("value"), "missing_value")
             .when(F.col("value") < 0, "negative_value"))
 

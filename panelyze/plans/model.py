@@ -5,16 +5,12 @@ Model rows are the labelled uploads whose district, population, income (read
 from its text) and age are present.  Training and test rows come from a
 seeded hash of (entity, year); folds from another seeded hash.
 
-Tuning fits 12 settings x 3 folds plus a refit.  The tuned result, like the
-default model, is kept per session and input folder, so the reports drawn
-from it (best model, training AUC, ROC curve, coefficients, charts) share one
-fit.
+Tuning fits 12 settings x 3 folds plus a refit.  Every job fits on the tables
+as they are now; pass the result of ``tuned`` to several reports to share one fit.
 """
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,19 +60,10 @@ def random_split(spark: SparkSession, tables: str, seed: int = modeling.SPLIT_SE
             .unionByName(test.withColumn("split", F.lit("test"))))
 
 
-_DEFAULT: dict[tuple, tuple] = {}
-_DEFAULT_LOCK = threading.Lock()
-
-
 def _default_fit(spark: SparkSession, tables: str):
-    """(prepared rows, default model fitted on the training rows), computed once
-    per session and input folder and shared by the jobs that report on it."""
-    key = (spark.sparkContext.applicationId, tables)
-    with _DEFAULT_LOCK:
-        if key not in _DEFAULT:
-            prep = prepared(spark, tables)
-            _DEFAULT[key] = (prep, modeling.fit(prep.train))
-        return _DEFAULT[key]
+    """(prepared rows, default model fitted on the training rows)."""
+    prep = prepared(spark, tables)
+    return prep, modeling.fit(prep.train)
 
 
 def fit_logistic(spark: SparkSession, tables: str) -> DataFrame:
@@ -130,20 +117,10 @@ def cross_validate(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- tuning ---------------------------------------------------------------------
 
-_TUNED: dict[tuple, tuple] = {}
-_TUNED_LOCK = threading.Lock()
-
-
 def tuned(spark: SparkSession, tables: str):
-    """(prepared rows, cross-validator model, grid results), computed once per
-    session and input folder."""
-    key = (spark.sparkContext.applicationId, tables)
-    with _TUNED_LOCK:
-        if key not in _TUNED:
-            prep = prepared(spark, tables)
-            cv_model, results = modeling.grid_search(prep)
-            _TUNED[key] = (prep, cv_model, results)
-        return _TUNED[key]
+    """(prepared rows, cross-validator model, grid results)."""
+    prep = prepared(spark, tables)
+    return prep, *modeling.grid_search(prep)
 
 
 _GRID_SCHEMA = T.StructType([T.StructField("reg_param", T.DoubleType()),
@@ -164,8 +141,8 @@ def grid_search(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(results, _GRID_SCHEMA)
 
 
-def _best_scores(spark: SparkSession, tables: str, rows: str) -> DataFrame:
-    prep, cv_model, _ = tuned(spark, tables)
+def _best_scores(fitted: tuple, rows: str) -> DataFrame:
+    prep, cv_model, _ = fitted
     data = prep.train if rows == "train" else prep.test
     scored = modeling.with_probability(cv_model.bestModel.transform(data))
     return scored.select("label", "prediction", F.col("probability_1").alias("score"))
@@ -173,9 +150,10 @@ def _best_scores(spark: SparkSession, tables: str, rows: str) -> DataFrame:
 
 def best_model(spark: SparkSession, tables: str) -> DataFrame:
     """The best setting (first on a tie), refitted on all training rows and scored on the test rows."""
-    _, _, results = tuned(spark, tables)
+    fitted = tuned(spark, tables)
+    results = fitted[2]
     b = results[_best_index(results)]
-    auc = metrics.roc_auc(_best_scores(spark, tables, "test")).select("auc")
+    auc = metrics.roc_auc(_best_scores(fitted, "test")).select("auc")
     return spark.range(1).select(
         F.lit(b[0]).alias("reg_param"), F.lit(b[1]).alias("elastic_net_param"),
         F.lit(b[2]).alias("avg_auc"), auc.scalar().alias("test_auc"))
@@ -184,13 +162,14 @@ def best_model(spark: SparkSession, tables: str) -> DataFrame:
 def tune_model(spark: SparkSession, tables: str) -> DataFrame:
     """Every setting with its cross-validated AUC; the best is flagged and scored
     on the test rows.  The best model's training AUC is printed."""
-    _, _, results = tuned(spark, tables)
+    fitted = tuned(spark, tables)
+    results = fitted[2]
     best = _best_index(results)
-    train_auc = metrics.roc_auc(_best_scores(spark, tables, "train")).select("auc").first()[0]
+    train_auc = metrics.roc_auc(_best_scores(fitted, "train")).select("auc").first()[0]
     print("Best model training AUC:", train_auc)
-    test_auc = metrics.roc_auc(_best_scores(spark, tables, "test")).select("auc").scalar()
+    test_auc = metrics.roc_auc(_best_scores(fitted, "test")).select("auc").scalar()
     grid_df = spark.createDataFrame([(*r, i) for i, r in enumerate(results)],
-                                    _GRID_SCHEMA.add("grid_index", T.IntegerType()))
+                                    T.StructType([*_GRID_SCHEMA.fields, T.StructField("grid_index", T.IntegerType())]))
     is_best = F.col("grid_index") == best
     return grid_df.select("reg_param", "elastic_net_param", "avg_auc", is_best.alias("is_best"),
                           F.when(is_best, test_auc).alias("test_auc"))
@@ -198,14 +177,14 @@ def tune_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def training_auc(spark: SparkSession, tables: str) -> DataFrame:
     """AUC of the tuned model on its own training rows."""
-    scored = _best_scores(spark, tables, "train")
+    scored = _best_scores(tuned(spark, tables), "train")
     return metrics.roc_auc(scored).select(
         F.col("auc").alias("train_auc"), (F.col("n_pos") + F.col("n_neg")).alias("n_train"))
 
 
-def model_roc_curve(spark: SparkSession, tables: str) -> DataFrame:
+def model_roc_curve(spark: SparkSession, tables: str, fitted: tuple | None = None) -> DataFrame:
     """ROC curve of the tuned model on its training rows."""
-    return metrics.roc_curve(_best_scores(spark, tables, "train"))
+    return metrics.roc_curve(_best_scores(fitted or tuned(spark, tables), "train"))
 
 
 def test_auc_by_year(spark: SparkSession, tables: str) -> DataFrame:
@@ -217,8 +196,8 @@ def test_auc_by_year(spark: SparkSession, tables: str) -> DataFrame:
                            group_by=["year"])
 
 
-def named_coefficients(spark: SparkSession, tables: str) -> DataFrame:
-    prep, cv_model, _ = tuned(spark, tables)
+def named_coefficients(spark: SparkSession, tables: str, fitted: tuple | None = None) -> DataFrame:
+    prep, cv_model, _ = fitted or tuned(spark, tables)
     return modeling.coefficient_table(spark, cv_model.bestModel, modeling.feature_names(prep.features),
                                       modeling.ONE_HOT_NAMES)
 
@@ -238,6 +217,7 @@ def chart_reports(spark: SparkSession, tables: str) -> DataFrame:
                          F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
 
     prep, model = _default_fit(spark, tables)
+    fitted = tuned(spark, tables)
     scored = model.transform(prep.test)
     confusion = metrics.confusion_matrix(scored).select(
         "label", F.explode(F.array(F.struct(F.lit(0.0).alias("pred"), F.col("pred_0").alias("n")),
@@ -248,8 +228,8 @@ def chart_reports(spark: SparkSession, tables: str) -> DataFrame:
         long(uploads.report_trend_change(spark, tables), "trend_change", None, "year", "pct_change"),
         long(uploads.report_label_map(spark, tables), "label_map", "code", "year", "label"),
         long(uploads.report_gap_map(spark, tables), "gap_map", "code", "year", "gap"),
-        long(model_roc_curve(spark, tables), "roc", None, "fpr", "tpr"),
-        long(named_coefficients(spark, tables), "coefficients", "feature_name", "feature_index", "coefficient"),
+        long(model_roc_curve(spark, tables, fitted), "roc", None, "fpr", "tpr"),
+        long(named_coefficients(spark, tables, fitted), "coefficients", "feature_name", "feature_index", "coefficient"),
         long(confusion, "confusion", "label", "pred", "n"),
     ]
     out = parts[0]

@@ -50,6 +50,14 @@ def run(stream: DataFrame, state: str, handle: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
+def _stored(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """A table that micro-batches write; empty while there has been none."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _epoch_path(state: str, table: str, epoch: int) -> str:
     return f"{state}/{table}/epoch={epoch}"
 
@@ -65,7 +73,9 @@ def stream_batch_summary(spark: SparkSession, landing: str, state: str,
             _epoch_path(state, "partials", epoch))
 
     run(delivery_stream(spark, landing, OBSERVATIONS, files_per_trigger), state, handle)
-    return obs_ops.summarise_batches(spark.read.parquet(f"{state}/partials"), pairs_unique=False)
+    partials = _stored(spark, f"{state}/partials",
+                       obs_ops.batch_place_partials(spark.createDataFrame([], OBSERVATIONS)).schema)
+    return obs_ops.summarise_batches(partials, pairs_unique=False)
 
 
 # --- latest value of every series point -------------------------------------------
@@ -95,7 +105,7 @@ def stream_latest_values(spark: SparkSession, landing: str, state: str,
          .write.mode("overwrite").parquet(_epoch_path(state, "points", epoch)))
 
     run(points, state, handle, output_mode="update")
-    last = spark.read.parquet(f"{state}/points").agg(F.max("epoch")).first()[0]
+    last = _stored(spark, f"{state}/points", "epoch int").agg(F.max("epoch")).first()[0]
     if last is not None and last != _last_snapshot(spark, state):
         read_latest_values(spark, state).write.mode("overwrite").parquet(f"{state}/snapshots/upto={last}")
     return read_latest_values(spark, state)
@@ -151,7 +161,8 @@ def stream_validate_observations(spark: SparkSession, landing: str, places: Data
             df.unpersist()
 
     run(checked, state, handle)
-    return spark.read.parquet(f"{state}/quarantine").drop("epoch")
+    return _stored(spark, f"{state}/quarantine", "place_id string, variable string, obs_date string, value double, "
+                   "batch_id bigint, ingested_at timestamp, reason string, epoch int").drop("epoch")
 
 
 # --- labels that follow the yearly average ----------------------------------------------
@@ -195,7 +206,8 @@ def stream_label_panel(spark: SparkSession, landing: str, state: str,
          .partitionBy("year").parquet(f"{state}/labels"))
 
     run(delivery_stream(spark, landing, PANEL_UPLOADS, files_per_trigger), state, handle)
-    return spark.read.parquet(f"{state}/labels").select(*_LABEL_COLUMNS)
+    return _stored(spark, f"{state}/labels", "source_file string, row_index bigint, entity string, year int, population bigint, "
+                   "incidents bigint, rate bigint, baseline double, label double").select(*_LABEL_COLUMNS)
 
 
 # --- a stored county panel kept current --------------------------------------------------
