@@ -42,12 +42,11 @@ def policy_mask(rules: Iterable[str]) -> int:
     return sum(1 << names.index(r) for r in set(rules))
 
 
-def _repeat_words(words: Column) -> Column:
-    """Words inside three-word windows that occur at least twice in the text."""
-    hashes = F.when(F.size(words) >= 3, F.transform(
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window of three words; NULL if there is none."""
+    return F.when(F.size(words) >= 3, F.transform(
         F.sequence(F.lit(0), F.size(words) - 3),
         lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))))
-    return hashes
 
 
 def measure(documents: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def measure(documents: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     docs = documents.select("doc_id", text.alias("_text"))
     docs = docs.withColumn("_words", F.array_remove(F.split("_text", _SPACE + "+"), ""))
-    docs = docs.withColumn("_windows", _repeat_words(F.col("_words")))
+    docs = docs.withColumn("_windows", _window_hashes(F.col("_words")))
     docs = docs.withColumn("_sorted", F.sort_array("_windows"))
     # Most texts repeat no window; only the others get their positions sorted.
     docs = docs.withColumn("_repeats", F.exists(
