@@ -10,14 +10,12 @@ schema: every cell is addressed by (object, header position).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelyze.functions import csv_fields, is_decimal_text, is_missing_cell
-from panelyze.operators.profiling import describe_text, describe_values
-
-# Name given to a column whose header is empty (an unnamed index column).
-UNNAMED_COLUMN = "_c0"
+from panelyze.operators.profiling import describe_counted, most_frequent
+from panelyze.session import materialize
 
 
 def csv_objects(listing: DataFrame) -> DataFrame:
@@ -38,10 +36,14 @@ def parsed_lines(lines: DataFrame, objects: DataFrame) -> DataFrame:
             .select("object_key", "line_no", csv_fields("line").alias("fields")))
 
 
+def column_names(header: str) -> Column:
+    """The names in a header's fields; an empty one becomes ``_c`` and its position."""
+    return F.transform(header, lambda f, i: F.when(f == "", F.concat(F.lit("_c"), i.cast("string"))).otherwise(f))
+
+
 def headers(parsed: DataFrame) -> DataFrame:
-    """Per object: its header names, an empty name replaced by ``_c0``."""
-    names = F.transform("fields", lambda f: F.when(f == "", F.lit(UNNAMED_COLUMN)).otherwise(f))
-    return parsed.where(F.col("line_no") == 1).select("object_key", names.alias("columns"))
+    """Per object: its header names."""
+    return parsed.where(F.col("line_no") == 1).select("object_key", column_names("fields").alias("columns"))
 
 
 def data_lines(parsed: DataFrame) -> DataFrame:
@@ -51,17 +53,15 @@ def data_lines(parsed: DataFrame) -> DataFrame:
 def object_overview(objects: DataFrame, lines: DataFrame) -> DataFrame:
     """Per object: data rows, header fields, header names and size.
 
-    One aggregation per object over its raw lines: the header is parsed only
-    for line 1, and a very large object is combined inside each task.
+    Lines are counted inside each task before they meet the listing, so a very
+    large object is one row per task by then; only line 1 is parsed.
     """
     header = F.when(F.col("line_no") == 1, csv_fields("line"))
-    per_object = (lines.join(objects.select("object_key"), "object_key", "left_semi")
-                  .groupBy("object_key")
-                  .agg(F.count_if(F.col("line_no") > 1).alias("n_rows"), F.max(header).alias("_fields")))
-    names = F.transform("_fields", lambda f: F.when(f == "", F.lit(UNNAMED_COLUMN)).otherwise(f))
+    per_object = lines.groupBy("object_key").agg(
+        F.count_if(F.col("line_no") > 1).alias("n_rows"), F.max(header).alias("_fields"))
     return (objects.join(per_object.where(F.col("_fields").isNotNull()), "object_key")
             .select("object_key", "n_rows", F.size("_fields").alias("n_columns"),
-                    names.alias("columns"), "size_bytes"))
+                    column_names("_fields").alias("columns"), "size_bytes"))
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
@@ -72,47 +72,53 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
             .where(F.col("expected") != F.col("actual")))
 
 
-def cells(parsed: DataFrame) -> DataFrame:
-    """One row per data line and header position: object_key, column_pos,
-    column_name, cell.  Absent trailing fields give NULL; extra fields are
-    dropped."""
-    head = headers(parsed)
-    return (data_lines(parsed).join(head, "object_key")
-            .select("object_key", "fields", F.posexplode("columns").alias("column_pos", "column_name"))
-            .select("object_key", F.col("column_pos").cast("int").alias("column_pos"), "column_name",
-                    F.get("fields", F.col("column_pos")).alias("cell")))
+def rows_with_missing(parsed: DataFrame) -> DataFrame:
+    """Data lines with at least one missing cell: object_key, line_no, n_missing
+    and ``cells``, one per header position, NULL where missing.  Extra fields
+    are left out."""
+    def cell(_, i: Column) -> Column:
+        field = F.get("fields", i)
+        return F.when(~is_missing_cell(field), field)
+
+    return (data_lines(parsed).join(headers(parsed), "object_key")
+            .select("object_key", "line_no", F.transform("columns", cell).alias("cells"))
+            .select("object_key", "line_no", F.size(F.filter("cells", lambda c: c.isNull())).alias("n_missing"), "cells")
+            .where("n_missing > 0"))
 
 
-def profile_objects(parsed: DataFrame) -> DataFrame:
-    """describe() of every column of every object, one row per (object, column).
+def profile_objects(overview: DataFrame, lines: DataFrame) -> DataFrame:
+    """describe() of every column of every object in ``overview``, one row per (object, column).
 
     A column is numeric when every non-missing cell is a decimal number.
     Numeric columns get mean, std, min, quartiles and max; others unique, top
     and freq; inapplicable statistics are NULL.
+
+    Lines are parsed once, into counts per (object, position, cell) that each
+    task combines first, so a very large object is spread over many tasks.
     """
     keys = ["object_key", "column_pos"]
-    c = cells(parsed).withColumn("_missing", is_missing_cell("cell"))
-    # Start from the headers: an object without data lines keeps its columns.
-    named = headers(parsed).select("object_key", F.posexplode("columns").alias("column_pos", "column_name"))
-    counts = c.groupBy(*keys).agg(
-        F.count_if(~F.col("_missing")).alias("count"),
-        F.count_if(F.col("_missing")).alias("missing"),
-        F.bool_and(F.col("_missing") | is_decimal_text("cell")).alias("is_numeric"))
-    base = named.join(counts, keys, "left").select(
-        "object_key", F.col("column_pos").cast("int").alias("column_pos"), "column_name",
-        F.coalesce("count", F.lit(0)).alias("count"), F.coalesce("missing", F.lit(0)).alias("missing"),
-        F.coalesce("is_numeric", F.lit(True)).alias("is_numeric"))
-    present = c.where(~F.col("_missing"))
-    numbers = describe_values(
-        present.where(is_decimal_text("cell")).select(*keys, F.col("cell").cast("double").alias("value")),
-        keys).drop("count")
-    texts = describe_text(present.select(*keys, F.col("cell").alias("value")), keys).drop("count")
-    out = base.join(numbers, keys, "left").join(texts, keys, "left")
+    cells = (lines.where(F.col("line_no") > 1)
+             .select("object_key", F.posexplode(csv_fields("line")).alias("column_pos", "cell"))
+             .where(~is_missing_cell("cell")))
+    counted = materialize(cells.groupBy(*keys, "cell").agg(F.count(F.lit(1)).alias("_n"))
+                          .join(overview.select("object_key"), "object_key", "left_semi"), "cell_counts")
+    columns = counted.groupBy(*keys).agg(
+        F.sum("_n").alias("count"), F.bool_and(is_decimal_text("cell")).alias("is_numeric"),
+        F.count(F.lit(1)).alias("unique"), most_frequent("cell").alias("_top"))
+    numbers = describe_counted(
+        counted.where(is_decimal_text("cell")).groupBy(*keys, F.col("cell").cast("double").alias("value"))
+        .agg(F.sum("_n").alias("_n")), keys).drop("count")
+    # Start from the headers: a column without any value keeps its row, and extra fields have none.
+    named = overview.select("object_key", "n_rows", F.posexplode("columns").alias("column_pos", "column_name"))
+    out = (named.join(columns, keys, "left").join(numbers, keys, "left")
+           .withColumn("count", F.coalesce("count", F.lit(0)))
+           .withColumn("is_numeric", F.coalesce("is_numeric", F.lit(True))))
     num, txt = F.col("is_numeric"), ~F.col("is_numeric")
     return out.select(
-        "object_key", "column_pos", "column_name", "is_numeric", "count", "missing",
-        F.when(txt, F.col("unique")).alias("unique"), F.when(txt, F.col("top")).alias("top"),
-        F.when(txt, F.col("freq")).alias("freq"),
+        "object_key", "column_pos", "column_name", "is_numeric", "count",
+        (F.col("n_rows") - F.col("count")).alias("missing"),
+        F.when(txt, F.col("unique")).alias("unique"), F.when(txt, F.col("_top.value")).alias("top"),
+        F.when(txt, F.col("_top.n")).alias("freq"),
         *[F.when(num, F.col(s)).alias(s) for s in ("mean", "std", "min", "q25", "q50", "q75", "max")])
 
 

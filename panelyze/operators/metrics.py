@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelyze.operators.ordering import running_totals
+from panelyze.session import materialize
 
 
 def confusion_counts(df: DataFrame, label: str = "label",
@@ -76,16 +77,14 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score") -> Data
     negatives (or no positives).
     """
     counts = score_counts(df, label, score)
-    cum = running_totals(counts, ["score"], ["n_pos", "n_neg"], descending=True)
-    # Class totals as scalar subqueries: evaluated once, no join needed.
-    n_pos = counts.agg(F.coalesce(F.sum("n_pos"), F.lit(0))).scalar()
-    n_neg = counts.agg(F.coalesce(F.sum("n_neg"), F.lit(0))).scalar()
+    cum = materialize(running_totals(counts, ["score"], ["n_pos", "n_neg"], descending=True), "roc_points")
+    # Class totals are the last running totals; scalar subqueries need no join.
+    n_pos, n_neg = (cum.agg(F.coalesce(F.max(f"cum_{c}"), F.lit(0))).scalar() for c in ("n_pos", "n_neg"))
     curve = cum.select(
         F.col("score").cast("double").alias("threshold"),
         _ratio(F.col("cum_n_neg"), n_neg).alias("fpr"),
         _ratio(F.col("cum_n_pos"), n_pos).alias("tpr"))
-    spark = df.sparkSession
-    start = spark.range(1).select(
+    start = df.sparkSession.range(1).select(
         F.lit(None).cast("double").alias("threshold"),
         F.when(n_neg > 0, F.lit(0.0)).alias("fpr"),
         F.when(n_pos > 0, F.lit(0.0)).alias("tpr"))

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelyze.functions import is_missing_number
-from panelyze.operators.ordering import quantiles_from_counts
-from panelyze.session import materialize
+from panelyze.operators.ordering import quantile_parts, running_totals
 
 _FLOATING = (T.DoubleType, T.FloatType)
 
@@ -72,9 +71,9 @@ def describe_values(long: DataFrame, group_cols: Sequence[str], value: str = "va
     """count, mean, std, min, q25, q50, q75, max of ``value`` per group.
 
     The input is read once: it is collapsed to (group, value, count) with a
-    map-side combine and written as a table in the checkpoint folder, and every
-    statistic comes from that table.  The standard deviation uses two passes
-    over it (mean first, then squared deviations), the numerically stable form.
+    map-side combine, and every statistic comes from those rows with their
+    running totals.  The standard deviation sums squared distances from the
+    group's mean, the numerically stable form.
     With ``exact=False`` the quartiles come from ``percentile_approx`` in one
     aggregation over the input instead, for very large inputs.
     """
@@ -87,21 +86,23 @@ def describe_values(long: DataFrame, group_cols: Sequence[str], value: str = "va
                     F.max(value).alias("max"))
                 .select(*groups, "count", "mean", "std", "min",
                         *[F.col("_q")[i].alias(n) for i, n in enumerate(("q25", "q50", "q75"))], "max"))
-    counted = materialize(long.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n")), "value_counts")
+    return describe_counted(long.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n")), groups, value)
+
+
+def describe_counted(counted: DataFrame, group_cols: Sequence[str], value: str = "value") -> DataFrame:
+    """:func:`describe_values` from distinct (group, value) rows with their count ``_n``."""
+    groups = list(group_cols)
     v, n = F.col(value), F.col("_n")
-    moments = counted.groupBy(*groups).agg(
-        F.sum(n).alias("count"),
-        (F.sum(v * n) / F.sum(n)).alias("mean"),
-        F.min(v).alias("min"), F.max(v).alias("max"))
-    spread = (counted.join(moments.select(*groups, "mean", "count"), groups)
-              .groupBy(*groups)
-              .agg(F.sum(n * (v - F.col("mean")) * (v - F.col("mean"))).alias("_ss"),
-                   F.first("count").alias("_count"))
-              .select(*groups, F.when(F.col("_count") > 1, F.sqrt(F.col("_ss") / (F.col("_count") - 1)))
-                      .alias("std")))
-    quarts = quantiles_from_counts(counted, groups, value, "_n").drop("count")
-    out = moments.join(spread, groups).join(quarts, groups)
-    return out.select(*groups, "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    ranked = running_totals(counted.select(*groups, value, "_n", (v * n).alias("_sum")), [value], ["_n", "_sum"],
+                            group_by=groups, totals=True)
+    mean = F.col("total__sum") / F.col("total__n")
+    aggs, quartiles = quantile_parts(value)
+    return (ranked.groupBy(*groups)
+            .agg(F.first("total__n").alias("count"), F.first(mean).alias("mean"), F.min(v).alias("min"),
+                 F.max(v).alias("max"), F.sum(n * (v - mean) * (v - mean)).alias("_squares"), *aggs)
+            .select(*groups, "count", "mean",
+                    F.when(F.col("count") > 1, F.sqrt(F.col("_squares") / (F.col("count") - 1))).alias("std"),
+                    "min", *quartiles, "max"))
 
 
 def _every_column(df: DataFrame, columns: Iterable[str], described: DataFrame, zero: Sequence[str] = ("count",)) -> DataFrame:
@@ -131,11 +132,16 @@ def describe_text(long: DataFrame, group_cols: Sequence[str], value: str = "valu
     """count, unique, top (most frequent, smallest on a tie) and freq per group."""
     groups = list(group_cols)
     per_value = long.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
-    top = F.min(F.struct((-F.col("_n")).alias("neg_n"), F.col(value).alias("v")))
     return (per_value.groupBy(*groups)
-            .agg(F.sum("_n").alias("count"), F.count(F.lit(1)).alias("unique"), top.alias("_top"))
-            .select(*groups, "count", "unique", F.col("_top.v").alias("top"),
-                    (-F.col("_top.neg_n")).alias("freq")))
+            .agg(F.sum("_n").alias("count"), F.count(F.lit(1)).alias("unique"), most_frequent(value).alias("_top"))
+            .select(*groups, "count", "unique", F.col("_top.value").alias("top"), F.col("_top.n").alias("freq")))
+
+
+def most_frequent(value: str) -> Column:
+    """Aggregate over distinct values with their count ``_n``: the most frequent
+    one, the smallest on a tie, as a struct (value, n)."""
+    first = F.min(F.struct((-F.col("_n")).alias("n"), F.col(value).alias("value")))
+    return F.struct(first["value"].alias("value"), (-first["n"]).alias("n"))
 
 
 def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ the typed scan of panel exports and the per-object profile."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelyze.operators import bucket
 from panelyze.session import fresh_path
@@ -35,6 +36,12 @@ def malformed_csv_lines(spark: SparkSession, tables: str) -> DataFrame:
     return bucket.malformed_lines(bucket.parsed_lines(lines, objects))
 
 
+def object_rows_with_missing(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows of every CSV object that lack a cell, to see what a cleaning step would lose."""
+    objects, lines = _bucket(spark, tables)
+    return bucket.rows_with_missing(bucket.parsed_lines(lines, objects))
+
+
 def scan_panel_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Typed rows of the panel exports in the bucket."""
     objects, lines = _bucket(spark, tables)
@@ -62,12 +69,12 @@ def profile_files(spark: SparkSession, root: str, output: str | None = None) ->
 
 
 def _profile_and_save(spark: SparkSession, objects: DataFrame, lines: DataFrame, output: str) -> DataFrame:
-    parsed = bucket.parsed_lines(lines, objects)
     bucket.object_overview(objects, lines).write.parquet(f"{output}/overview")
-    # Report each object's shape (one line per listed object).
-    for row in spark.read.parquet(f"{output}/overview").orderBy("object_key").collect():
-        print(f"{row['object_key']}: {row['n_rows']} rows, {row['n_columns']} columns")
-    bucket.profile_objects(parsed).write.partitionBy("object_key").parquet(f"{output}/statistics")
+    overview = spark.read.parquet(f"{output}/overview")
+    # The saved overview reports each object's shape; only its totals are printed.
+    total = overview.agg(F.count("*"), F.sum("n_rows"), F.sum("n_columns")).first()
+    print(f"{total[0]} objects with {total[1] or 0} rows and {total[2] or 0} columns; each one's in {output}/overview")
+    bucket.profile_objects(overview, lines).write.partitionBy("object_key").parquet(f"{output}/statistics")
     saved = spark.read.parquet(f"{output}/statistics")
     return saved.select(*PROFILE_COLUMNS)
 
@@ -89,7 +96,7 @@ parsed AS (
                      ELSE f END) AS fields
   FROM object_lines l JOIN objs USING (object_key)
 ),
-head AS (SELECT object_key, list_transform(fields, lambda f: CASE WHEN f = '' THEN '_c0' ELSE f END) AS columns
+head AS (SELECT object_key, list_transform(fields, lambda f, i: CASE WHEN f = '' THEN '_c' || (i - 1) ELSE f END) AS columns
          FROM parsed WHERE line_no = 1)"""
 
 CSV_DISCOVER_SQL = "WITH " + _CHOSEN + """
@@ -110,6 +117,17 @@ FROM parsed p JOIN head h USING (object_key)
 WHERE p.line_no > 1 AND len(p.fields) <> len(h.columns)
 """
 
+OBJECT_ROWS_WITH_MISSING_SQL = "WITH " + _CHOSEN + """,
+r AS (
+  SELECT p.object_key, p.line_no,
+         list_transform(h.columns, lambda c, i: CASE WHEN p.fields[i] IN ('', 'NA', 'N/A', 'NaN', 'null')
+                                                THEN NULL ELSE p.fields[i] END) AS cells
+  FROM parsed p JOIN head h USING (object_key) WHERE p.line_no > 1
+)
+SELECT object_key, line_no, CAST(len(list_filter(cells, lambda c: c IS NULL)) AS INTEGER) AS n_missing, cells
+FROM r WHERE n_missing > 0
+"""
+
 SCAN_PANEL_CSV_SQL = "WITH " + _CHOSEN + """,
 pe AS (SELECT object_key FROM object_lines
        WHERE line_no = 1 AND line = ',Year,State,Population,Income,Age,Crime,State_Abbreviation'),

@@ -8,15 +8,20 @@ curve and AUC computed from it can be checked exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelyze.functions import first_name, rate_per
 from panelyze.operators import metrics
+from panelyze.operators.observations import resolve_points
+from panelyze.operators.panel import wide_to_panel
 from panelyze.operators.rates import (
     label_rows, pct_change, period_baselines, score_from_previous, top_per_period, with_rate,
 )
 from panelyze.plans import series
-from panelyze.plans.series import BUILD_COUNTY_PANEL_SQL, BUILD_STATE_PANEL_SQL
+from panelyze.plans.series import BUILD_COUNTY_PANEL_SQL, BUILD_STATE_PANEL_SQL, RESOLVED_SQL
+from panelyze.session import fresh_path
+from panelyze.sources.tables import read_table
 
 
 def labelled_county_panel(spark: SparkSession, tables: str, panel_path: str | None = None) -> DataFrame:
@@ -93,6 +98,68 @@ def label_transitions(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.label_transitions(scored_county_rows(spark, tables))
 
 
+def national_rate_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Per year, the average county rate beside the country's own crime rate, and
+    how many counties' labels would change if the latter were the threshold."""
+    observations = read_table(spark, tables, "observations").where(F.col("place_id") == series.COUNTRY_ID)
+    incidents, persons = (F.max(F.when(F.col("variable") == v, F.col("value")))
+                          for v in ("incident_count", "persons_count"))
+    country = (resolve_points(observations, ["incident_count", "persons_count"]).groupBy("period")
+               .agg(rate_per(incidents, persons).cast("bigint").alias("national_rate")))
+    above = F.coalesce(F.col("rate") > F.col("baseline"), F.lit(False))
+    above_national = F.coalesce(F.col("rate") > F.col("national_rate"), F.lit(False))
+    known = F.col("national_rate").isNotNull()
+    return (labelled_county_panel(spark, tables)
+            .join(F.broadcast(country), "period", "left")  # one row per year
+            .groupBy("period", "baseline", "national_rate")
+            .agg(F.count(F.lit(1)).alias("n_counties"), F.count_if(F.col("label") == 1.0).alias("n_above"),
+                 F.count_if(above_national).alias("_national"), F.count_if(above != above_national).alias("_changed"))
+            .select("period", "baseline", "national_rate", "n_counties", "n_above",
+                    F.when(known, F.col("_national")).alias("n_above_national"),
+                    F.when(known, F.col("_changed")).alias("n_changed")))
+
+
+def rate_correlations(spark: SparkSession, tables: str) -> DataFrame:
+    """Per year, how strongly each observed series goes with the counties' crime
+    rate, to choose features for the model.  Suppressed (negative) values are left out."""
+    counties = read_table(spark, tables, "places").where(F.col("place_type") == "County")
+    points = (resolve_points(read_table(spark, tables, "observations")).where("value >= 0")
+              .join(counties.select("place_id"), "place_id", "left_semi"))
+    own = Window.partitionBy("place_id", "period")  # one row per variable
+    incidents, persons = (F.max(F.when(F.col("variable") == v, F.col("value"))).over(own)
+                          for v in ("incident_count", "persons_count"))
+    pairs = (points.withColumn("incidents", incidents).withColumn("persons", persons)
+             .withColumn("rate", rate_per("incidents", "persons").cast("double"))
+             .where(F.col("rate").isNotNull() & (F.col("variable") != "incident_count")))
+    varied = (F.min("rate") < F.max("rate")) & (F.min("value") < F.max("value"))
+    return pairs.groupBy("variable", "period").agg(
+        F.count(F.lit(1)).alias("n_counties"), F.when(varied, F.corr("rate", "value")).alias("correlation"))
+
+
+_WIDE_METRICS = {"persons_count": ("pop", "population"), "income_median": ("inc", "income"),
+                 "age_median": ("age", "age"), "incident_count": ("crime", "incidents")}
+
+
+def label_counties_with_gaps(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Label every county and year, also counties with gaps, which the panel build drops.
+
+    Writes the wide metric table, one row per county, and labels the rows per
+    year made from it.  Suppressed (negative) values are NULL.
+    """
+    output = output or fresh_path(spark, "wide_counties")
+    years = series.PANEL_PERIODS
+    counties = (series.counties_of(read_table(spark, tables, "places"))
+                .groupBy("place_id").agg(F.min(first_name("names")).alias("entity")))
+    points = resolve_points(read_table(spark, tables, "observations"), list(_WIDE_METRICS)).where("value >= 0")
+    cells = [F.max(F.when((F.col("variable") == v) & (F.col("period") == y), F.col("value"))).alias(f"{prefix}_{y}")
+             for v, (prefix, _) in _WIDE_METRICS.items() for y in years]
+    counties.join(points.groupBy("place_id").agg(*cells), "place_id", "left").write.parquet(output)
+    rows = wide_to_panel(spark.read.parquet(output), ["place_id", "entity"], dict(_WIDE_METRICS.values()), years)
+    return label_rows(rows, "incidents", "population", "period").select(
+        "place_id", "entity", "period", "population", "income", "age", "incidents",
+        F.col("rate").cast("bigint").alias("rate"), "baseline", "label")
+
+
 # --- reference SQL (DuckDB, tables registered as views) --------------------------
 
 _LABELLED_COUNTY = "WITH cp AS (" + BUILD_COUNTY_PANEL_SQL + """),
@@ -115,6 +182,55 @@ scored AS (
 ),
 s AS (SELECT * FROM scored WHERE pos > 1)"""
 
+NATIONAL_RATE_CHECK_SQL = _LABELLED_COUNTY + ", " + RESOLVED_SQL + """,
+country AS (
+  SELECT period, max(value) FILTER (WHERE variable = 'incident_count') AS i,
+         max(value) FILTER (WHERE variable = 'persons_count') AS p
+  FROM resolved WHERE place_id = 'cty/ALD' GROUP BY period
+),
+n AS (SELECT period, CAST(floor(CASE WHEN p <> 0 THEN i / p END * 100000.0) AS BIGINT) AS national_rate FROM country)
+SELECT period, baseline, national_rate, count(*) AS n_counties, count(*) FILTER (WHERE label = 1) AS n_above,
+       CASE WHEN national_rate IS NOT NULL THEN count(*) FILTER (WHERE rate > national_rate) END AS n_above_national,
+       CASE WHEN national_rate IS NOT NULL THEN count(*) FILTER (WHERE (rate > baseline) <> (rate > national_rate)) END
+         AS n_changed
+FROM lab LEFT JOIN n USING (period) GROUP BY period, baseline, national_rate
+"""
+
+RATE_CORRELATIONS_SQL = "WITH " + RESOLVED_SQL + """,
+v AS (SELECT * FROM resolved WHERE value >= 0 AND place_id IN (SELECT place_id FROM places WHERE place_type = 'County')),
+rates AS (
+  SELECT i.place_id, i.period, floor(i.value / p.value * 100000.0) AS rate
+  FROM v i JOIN v p USING (place_id, period)
+  WHERE i.variable = 'incident_count' AND p.variable = 'persons_count' AND p.value <> 0
+)
+SELECT variable, period, count(*) AS n_counties,
+       CASE WHEN min(rate) < max(rate) AND min(value) < max(value) THEN corr(rate, value) END AS correlation
+FROM v JOIN rates USING (place_id, period) WHERE variable <> 'incident_count' GROUP BY variable, period
+"""
+
+LABEL_COUNTIES_WITH_GAPS_SQL = "WITH " + RESOLVED_SQL + """,
+counties AS (
+  SELECT place_id, min(names[1]) AS entity FROM places
+  WHERE place_type = 'County' AND parent_id IN (SELECT place_id FROM places WHERE place_type = 'State')
+  GROUP BY place_id
+),
+rows AS (
+  SELECT c.place_id, c.entity, CAST(y.period AS INTEGER) AS period,
+         max(value) FILTER (WHERE variable = 'persons_count') AS population,
+         max(value) FILTER (WHERE variable = 'income_median') AS income,
+         max(value) FILTER (WHERE variable = 'age_median') AS age,
+         max(value) FILTER (WHERE variable = 'incident_count') AS incidents
+  FROM counties c CROSS JOIN range(2011, 2020) y(period)
+  LEFT JOIN resolved r ON r.place_id = c.place_id AND r.period = y.period AND r.value >= 0
+  GROUP BY ALL
+),
+rated AS (SELECT *, CAST(floor(CASE WHEN population <> 0 THEN incidents / population END * 100000.0) AS BIGINT) AS rate
+          FROM rows),
+base AS (SELECT period, round(avg(rate)) AS baseline FROM rated GROUP BY period)
+SELECT r.*, baseline, CAST(CASE WHEN rate > baseline THEN 1 ELSE 0 END AS DOUBLE) AS label
+FROM rated r JOIN base USING (period)
+"""
+
 LABEL_COUNTY_PANEL_SQL = _LABELLED_COUNTY + """
 SELECT place_id, period, entity, code, rate, baseline, label, gap FROM lab
 """

@@ -188,7 +188,7 @@ def unmatched_codes(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- reference SQL (DuckDB, tables registered as views) ----------------------
 
-_RESOLVED = """
+RESOLVED_SQL = """
 annual AS (
   SELECT place_id, variable, CAST(trim(obs_date) AS INTEGER) AS period, value,
          batch_id, ingested_at
@@ -224,16 +224,16 @@ FROM pan LEFT JOIN places pl ON pl.place_id = pan.place_id
 LEFT JOIN codes c ON c.entity = pl.names[1]
 """
 
-BUILD_STATE_PANEL_SQL = "WITH " + _RESOLVED + """,
+BUILD_STATE_PANEL_SQL = "WITH " + RESOLVED_SQL + """,
 sel AS (SELECT place_id FROM places WHERE place_type = 'State' AND parent_id = 'cty/ALD'),
 """ + _PANEL_TAIL
 
-BUILD_COUNTY_PANEL_SQL = "WITH " + _RESOLVED + """,
+BUILD_COUNTY_PANEL_SQL = "WITH " + RESOLVED_SQL + """,
 sel AS (SELECT c.place_id FROM places c JOIN places s ON c.parent_id = s.place_id
         WHERE c.place_type = 'County' AND s.place_type = 'State'),
 """ + _PANEL_TAIL
 
-RESOLVE_OBSERVATIONS_SQL = "WITH " + _RESOLVED + """,
+RESOLVE_OBSERVATIONS_SQL = "WITH " + RESOLVED_SQL + """,
 stats AS (SELECT place_id, variable, period, count(*) AS n_rows,
                  count(DISTINCT value) AS n_values
           FROM usable GROUP BY place_id, variable, period)
@@ -241,7 +241,7 @@ SELECT r.place_id, r.variable, r.period, r.value, r.ingested_at, s.n_rows, s.n_v
 FROM resolved r JOIN stats s USING (place_id, variable, period)
 """
 
-REVISED_OBSERVATIONS_SQL = "WITH " + _RESOLVED + """
+REVISED_OBSERVATIONS_SQL = "WITH " + RESOLVED_SQL + """
 SELECT place_id, variable, period, count(DISTINCT value) AS n_values,
        min(value) AS min_value, max(value) AS max_value,
        count(DISTINCT batch_id) AS n_batches,
@@ -249,7 +249,7 @@ SELECT place_id, variable, period, count(DISTINCT value) AS n_values,
 FROM usable GROUP BY place_id, variable, period HAVING count(DISTINCT value) >= 2
 """
 
-SERIES_COVERAGE_SQL = "WITH " + _RESOLVED + """
+SERIES_COVERAGE_SQL = "WITH " + RESOLVED_SQL + """
 SELECT variable, period,
        count(DISTINCT place_id) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS n_places,
        count(*) AS n_rows,
@@ -288,14 +288,14 @@ SELECT * FROM (
 )
 """
 
-VARIABLE_VALUE_SUMMARY_SQL = "WITH " + _RESOLVED + """
+VARIABLE_VALUE_SUMMARY_SQL = "WITH " + RESOLVED_SQL + """
 SELECT variable, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std,
        min(value) AS min, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
        quantile_cont(value, 0.75) AS q75, max(value) AS max
 FROM usable GROUP BY variable
 """
 
-SERIES_WIDE_SQL = "WITH " + _RESOLVED + """,
+SERIES_WIDE_SQL = "WITH " + RESOLVED_SQL + """,
 st AS (SELECT place_id, names[1] AS entity FROM places
        WHERE place_type = 'State' AND parent_id = 'cty/ALD'),
 present AS (SELECT DISTINCT place_id FROM annual WHERE variable = 'persons_count'),
@@ -310,7 +310,7 @@ FROM st JOIN present USING (place_id) LEFT JOIN pop USING (place_id)
 GROUP BY st.place_id, st.entity
 """
 
-ROLLUP_CHILDREN_VS_PARENT_SQL = "WITH " + _RESOLVED + """,
+ROLLUP_CHILDREN_VS_PARENT_SQL = "WITH " + RESOLVED_SQL + """,
 states AS (SELECT place_id FROM places WHERE place_type = 'State'),
 counties AS (SELECT place_id, parent_id FROM places
              WHERE place_type = 'County' AND parent_id IN (SELECT place_id FROM states)),
@@ -363,7 +363,7 @@ SELECT 'no_place', CAST(NULL AS VARCHAR), entity, code FROM codes c
 WHERE NOT EXISTS (SELECT 1 FROM regions r WHERE r.entity = c.entity)
 """
 
-INCOMPLETE_PLACES_SQL = "WITH " + _RESOLVED + """,
+INCOMPLETE_PLACES_SQL = "WITH " + RESOLVED_SQL + """,
 sel AS (SELECT c.place_id FROM places c JOIN places s ON c.parent_id = s.place_id
         WHERE c.place_type = 'County' AND s.place_type = 'State'),
 vars AS (SELECT unnest(['persons_count', 'income_median', 'age_median', 'incident_count']) AS variable),
@@ -380,7 +380,7 @@ SELECT place_id, variable, CAST(count(*) AS INTEGER) AS n_missing,
 FROM gaps GROUP BY place_id, variable
 """
 
-MERGE_METRICS_BY_NAME_SQL = "WITH " + _RESOLVED + """,
+MERGE_METRICS_BY_NAME_SQL = "WITH " + RESOLVED_SQL + """,
 st AS (SELECT place_id, names[1] AS entity FROM places
        WHERE place_type = 'State' AND parent_id = 'cty/ALD'),
 r AS (SELECT * FROM resolved WHERE place_id IN (SELECT place_id FROM st)

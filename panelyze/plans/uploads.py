@@ -8,13 +8,13 @@ rounded mean rate of all rows of that year.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelyze.functions import decimal_text_to_double, is_decimal_text, is_missing_number
 from panelyze.operators import profiling
 from panelyze.operators.rates import label_rows, pct_change, period_baselines, with_rate
-from panelyze.session import fresh_path
+from panelyze.session import fresh_path, materialize
 from panelyze.sources.tables import read_table
 
 MAP_YEARS = (2011, 2019)
@@ -92,6 +92,48 @@ def label_share_by_entity(spark: SparkSession, tables: str) -> DataFrame:
                     "first_year", "last_year"))
 
 
+def label_stability_by_entity(spark: SparkSession, tables: str) -> DataFrame:
+    """In how many years each district's label flips, to find districts that the
+    label cannot separate.
+
+    A year whose rows hold both labels is mixed; a flip is a clear year that
+    differs from the nearest earlier clear one.
+    """
+    years = (labelled_uploads(spark, tables).where(F.col("entity").isNotNull())
+             .groupBy("entity", "year").agg(F.min("label").alias("low"), F.max("label").alias("high")))
+    dated, mixed = F.col("year").isNotNull(), F.col("low") != F.col("high")
+    earlier = Window.partitionBy("entity").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    return (years.withColumn("clear", F.when(dated & ~mixed, F.col("low")))
+            .withColumn("previous", F.last("clear", ignorenulls=True).over(earlier))
+            .groupBy("entity")
+            .agg(F.count("year").alias("n_years"), F.count_if(dated & mixed).alias("n_mixed"),
+                 F.count_if(F.col("clear") != F.col("previous")).alias("n_flips")))
+
+
+_REVISION = r"_rev([0-9]{1,9})\.csv\z"
+
+
+def apply_panel_corrections(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write the corrected panel: rows of ``..._rev<n>.csv`` files replace those of
+    the file they correct with the same district and year, and rows that were
+    uploaded twice count once."""
+    output = output or fresh_path(spark, "corrected_panel")
+    rows = uploads(spark, tables)
+    group = ["original", "entity", "code", "year"]
+    original = F.regexp_replace("source_file", _REVISION, ".csv")
+    revision = F.coalesce(F.regexp_extract("source_file", _REVISION, 1).try_cast("int"), F.lit(0))
+    once = (rows.groupBy(*[c for c in rows.columns if c != "row_index"]).agg(F.min("row_index").alias("row_index"))
+            .withColumn("original", original).withColumn("revision", revision))
+    # Only corrections can replace a row, and they are few.
+    newest = (rows.withColumn("original", original).withColumn("revision", revision).where("revision > 0")
+              .groupBy(*[F.col(c).alias(f"_{c}") for c in group]).agg(F.max("revision").alias("_revision")))
+    replaced = F.col("revision") < F.col("_revision")
+    for c in group:
+        replaced = replaced & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    once.join(newest, replaced, "left_anti").select(*rows.columns).write.parquet(output)
+    return spark.read.parquet(output)
+
+
 VALUE_COLUMNS = ("year", "entity", "population", "income", "age", "incidents", "code")
 
 
@@ -169,28 +211,23 @@ def check_uploads(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", upload_reason())
 
 
-def _good_groups(checked: DataFrame) -> DataFrame:
+def good_groups(checked: DataFrame) -> DataFrame:
     """Distinct rows that pass every row rule, with their number of copies ``_n``."""
     cols = [c for c in checked.columns if c != "reason"]
     return (checked.where(F.col("reason").isNull()).drop("reason")
             .groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")))
 
 
-def quarantined_uploads(checked: DataFrame) -> DataFrame:
+def quarantined_uploads(checked: DataFrame, good: DataFrame) -> DataFrame:
     """One row per failing input row: every row that breaks a row rule, and all
-    but one copy of each repeated passing row."""
+    but one copy of each repeated passing row (``good``, see :func:`good_groups`)."""
     broken = checked.where(F.col("reason").isNotNull()) \
         .select("source_file", "row_index", "entity", "year", "reason")
-    repeated = expand_copies(_good_groups(checked).withColumn("_n", F.col("_n") - 1), "_n") \
+    repeated = expand_copies(good.withColumn("_n", F.col("_n") - 1), "_n") \
         .select("source_file", "row_index", "entity", "year", F.lit("repeated_row").alias("reason"))
     return broken.unionByName(repeated)
 
 
-def clean_uploads(checked: DataFrame) -> DataFrame:
-    """Rows passing every rule, each once."""
-    return _good_groups(checked).drop("_n")
-
-
 def expand_copies(df: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
     """Repeat each row ``count`` times.
 
@@ -215,8 +252,9 @@ def validate_panel_uploads(spark: SparkSession, tables: str, output: str | None
     a clean table; return the quarantine table."""
     output = output or fresh_path(spark, "upload_validation")
     checked = check_uploads(uploads(spark, tables))
-    quarantined_uploads(checked).write.parquet(f"{output}/quarantine")
-    clean_uploads(checked).write.parquet(f"{output}/clean")
+    good = materialize(good_groups(checked), "good_uploads")
+    quarantined_uploads(checked, good).write.parquet(f"{output}/quarantine")
+    good.drop("_n").write.parquet(f"{output}/clean")
     return spark.read.parquet(f"{output}/quarantine")
 
 
@@ -235,6 +273,26 @@ lab AS (
   FROM rated r JOIN base b USING (year)
 )"""
 
+LABEL_STABILITY_BY_ENTITY_SQL = _LABELLED + """,
+years AS (SELECT entity, year, min(label) AS low, max(label) AS high FROM lab WHERE entity IS NOT NULL GROUP BY ALL),
+clear AS (SELECT entity, low <> lag(low) OVER (PARTITION BY entity ORDER BY year) AS flip FROM years WHERE low = high),
+flips AS (SELECT entity, count(*) FILTER (WHERE flip) AS n FROM clear GROUP BY entity)
+SELECT y.entity, count(*) AS n_years, count(*) FILTER (WHERE low <> high) AS n_mixed,
+       coalesce(any_value(f.n), 0) AS n_flips
+FROM years y LEFT JOIN flips f USING (entity) GROUP BY y.entity
+"""
+
+APPLY_PANEL_CORRECTIONS_SQL = """
+WITH r AS (
+  SELECT *, regexp_replace(source_file, '_rev[0-9]{1,9}\\.csv$', '.csv') AS original,
+         coalesce(TRY_CAST(regexp_extract(source_file, '_rev([0-9]{1,9})\\.csv$', 1) AS BIGINT), 0) AS revision
+  FROM panel_uploads
+),
+newest AS (SELECT * FROM r QUALIFY revision = max(revision) OVER (PARTITION BY original, entity, code, year))
+SELECT min(row_index) AS row_index, year, entity, population, income, age, incidents, code, source_file
+FROM newest GROUP BY year, entity, population, income, age, incidents, code, source_file
+"""
+
 LABEL_PANEL_SQL = _LABELLED + """
 SELECT source_file, row_index, entity, year, population, incidents, rate, baseline, label FROM lab
 """

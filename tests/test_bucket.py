@@ -29,7 +29,7 @@ def test_unlike_headers_are_profiled_separately(spark):
     listing, lines = _store(spark, {"one.csv": ["x,y", "1,a", "3,b"], "two.csv": ["y,x", "a,1", "NA,2"]})
     objects = bucket.csv_objects(listing)
     prof = {(r["object_key"], r["column_name"]): r
-            for r in bucket.profile_objects(bucket.parsed_lines(lines, objects)).collect()}
+            for r in bucket.profile_objects(bucket.object_overview(objects, lines), lines).collect()}
     assert prof[("one.csv", "x")]["is_numeric"] and prof[("one.csv", "x")]["mean"] == 2.0
     assert not prof[("one.csv", "y")]["is_numeric"] and prof[("one.csv", "y")]["unique"] == 2
     assert prof[("two.csv", "y")]["missing"] == 1 and prof[("two.csv", "y")]["top"] == "a"
@@ -44,7 +44,7 @@ def test_unnamed_index_column_missing_tokens_and_quotes(spark):
     assert list(over["columns"]) == ["_c0", "name", "v"] and over["n_rows"] == 3
     bad = {r["line_no"]: (r["expected"], r["actual"]) for r in bucket.malformed_lines(parsed).collect()}
     assert bad == {3: (3, 2), 4: (3, 4)}
-    prof = {r["column_name"]: r for r in bucket.profile_objects(parsed).collect()}
+    prof = {r["column_name"]: r for r in bucket.profile_objects(bucket.object_overview(objects, lines), lines).collect()}
     assert prof["name"]["top"] == 'x"y' or prof["name"]["unique"] == 3
     assert prof["v"]["count"] == 1 and prof["v"]["missing"] == 2
 

@@ -37,8 +37,9 @@ def test_columns_without_values_keep_their_row(spark):
 
 def test_object_with_only_a_header_is_profiled(spark):
     lines = spark.createDataFrame([("a.csv", 1, "x,y")], "object_key string, line_no bigint, line string")
-    parsed = bucket.parsed_lines(lines, lines.select("object_key"))
-    assert [(r.column_name, r["count"], r.missing) for r in bucket.profile_objects(parsed).orderBy("column_pos").collect()] \
+    overview = bucket.object_overview(lines.selectExpr("object_key", "4L AS size_bytes"), lines)
+    assert [(r.column_name, r["count"], r.missing)
+            for r in bucket.profile_objects(overview, lines).orderBy("column_pos").collect()] \
         == [("x", 0, 0), ("y", 0, 0)]
 
 

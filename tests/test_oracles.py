@@ -33,6 +33,8 @@ CASES = {
     "validate_places": (checks.validate_places, checks.VALIDATE_PLACES_SQL),
     "validate_panel_uploads": (uploads.validate_panel_uploads, uploads.VALIDATE_PANEL_UPLOADS_SQL),
     "label_panel": (uploads.label_panel, uploads.LABEL_PANEL_SQL),
+    "label_stability_by_entity": (uploads.label_stability_by_entity, uploads.LABEL_STABILITY_BY_ENTITY_SQL),
+    "apply_panel_corrections": (uploads.apply_panel_corrections, uploads.APPLY_PANEL_CORRECTIONS_SQL),
     "report_trend": (uploads.report_trend, uploads.REPORT_TREND_SQL),
     "report_trend_change": (uploads.report_trend_change, uploads.REPORT_TREND_CHANGE_SQL),
     "report_label_map": (uploads.report_label_map, uploads.REPORT_LABEL_MAP_SQL),
@@ -46,6 +48,9 @@ CASES = {
     "panel_describe_numeric": (uploads.panel_describe_numeric, uploads.PANEL_DESCRIBE_NUMERIC_SQL),
     "panel_describe_categorical": (uploads.panel_describe_categorical, uploads.PANEL_DESCRIBE_CATEGORICAL_SQL),
     "label_county_panel": (county.label_county_panel, county.LABEL_COUNTY_PANEL_SQL),
+    "national_rate_check": (county.national_rate_check, county.NATIONAL_RATE_CHECK_SQL),
+    "rate_correlations": (county.rate_correlations, county.RATE_CORRELATIONS_SQL),
+    "label_counties_with_gaps": (county.label_counties_with_gaps, county.LABEL_COUNTIES_WITH_GAPS_SQL),
     "entity_rate_change": (county.entity_rate_change, county.ENTITY_RATE_CHANGE_SQL),
     "top_rate_entities": (county.top_rate_entities, county.TOP_RATE_ENTITIES_SQL),
     "state_label_map": (county.state_label_map, county.STATE_LABEL_MAP_SQL),
@@ -56,6 +61,7 @@ CASES = {
     "roc_curve": (county.roc_curve, county.ROC_CURVE_SQL),
     "label_transitions": (county.label_transitions, county.LABEL_TRANSITIONS_SQL),
     "csv_discover": (bucket.csv_discover, bucket.CSV_DISCOVER_SQL),
+    "object_rows_with_missing": (bucket.object_rows_with_missing, bucket.OBJECT_ROWS_WITH_MISSING_SQL),
     "object_overview": (bucket.object_overview, bucket.OBJECT_OVERVIEW_SQL),
     "malformed_csv_lines": (bucket.malformed_csv_lines, bucket.MALFORMED_CSV_LINES_SQL),
     "scan_panel_csv": (bucket.scan_panel_csv, bucket.SCAN_PANEL_CSV_SQL),
