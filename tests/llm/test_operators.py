@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelyze.llm import context_mixing, jaccard, mixing, packing, pii, quality, repeats, topk, toxicity, warc
+from panelyze.llm.components import connect
 from tests.llm import brute
 
 SCHEMA = "doc_id long, text string"
@@ -158,3 +159,19 @@ def test_empty_tables(spark, scratch_dir):
     assert topk.top_k(vectors, F.lit(True)).count() == 0
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch_dir}/e")
     assert warc.read_archives(spark, f"{scratch_dir}/e").count() == 0
+
+
+@pytest.mark.parametrize("edges", [
+    [(i, i + 1) for i in range(40)],
+    [(7, i) for i in range(20)],
+    [(i * 7919 % 300, i * i * 31 % 300) for i in range(160)],
+    [(1, 2), (1, 2), (2, 1), (3, 3)],
+], ids=["path", "star", "mixed", "repeated"])
+def test_components_are_named_by_their_smallest_node(spark, edges):
+    edges = [e for e in edges if e[0] != e[1]] + [(3, 3)]
+    expected = {n: n for a, b in edges[:-1] for n in (a, b)}
+    for _ in edges:
+        for a, b in edges[:-1]:
+            expected[a] = expected[b] = min(expected[a], expected[b])
+    found = connect(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert len(found) == len(expected) and {r.node: r.component for r in found} == expected
