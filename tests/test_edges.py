@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelyze.functions import annual_period, csv_fields
 from panelyze.operators import bucket, hierarchy, modeling, panel, profiling
+from panelyze.plans import uploads
 from panelyze.sources.tables import OBSERVATIONS, PLACES
 from panelyze.streaming import jobs
 
@@ -62,3 +63,15 @@ def test_stream_over_an_empty_folder_gives_an_empty_table(spark, scratch_dir):
     import os
     os.makedirs(f"{scratch_dir}/landing")
     assert jobs.stream_latest_values(spark, f"{scratch_dir}/landing", f"{scratch_dir}/state").count() == 0
+
+
+def test_corrections_replace_rows_of_their_file_only(spark, scratch_dir):
+    # Uploaded rows made up for this test.
+    rows = [(0, 2011, "A", 5, "a.csv"), (0, 2011, "A", 5, "a.csv"), (1, 2011, None, 6, "a.csv"), (2, 2012, "A", 7, "a.csv"),
+            (0, 2011, "A", 8, "a_rev2.csv"), (0, 2011, "A", 9, "a_rev10.csv"), (1, 2011, None, 4, "a_rev1.csv"),
+            (0, 2011, "A", 3, "b.csv"), (0, 2013, "C", 2, "b_rev1.csv")]
+    (spark.createDataFrame(rows, "row_index long, year int, entity string, incidents long, source_file string")
+     .selectExpr("row_index", "year", "entity", "10L AS population", "'1' AS income", "double('NaN') AS age", "incidents",
+                 "string(NULL) AS code", "source_file").write.parquet(f"{scratch_dir}/panel_uploads.parquet"))
+    kept = uploads.apply_panel_corrections(spark, scratch_dir).collect()
+    assert sorted(r.incidents for r in kept) == [2, 3, 4, 7, 9]
