@@ -190,9 +190,13 @@ class Scorer:
 
 
 def backed_off(c: np.ndarray, other: np.ndarray, total: int, distinct: int) -> np.ndarray:
-    """Probability of words counted ``c`` times among ``total``: their share, a
-    little discounted, plus the discounted mass times another estimate."""
-    return (np.maximum(c - _DISCOUNT, 0) + _DISCOUNT * distinct * other) / total if total else other
+    """Log-probability of words counted ``c`` times among ``total``: their share, a
+    little discounted, plus the discounted mass times another estimate, given as a logarithm."""
+    if not total:
+        return other
+    with np.errstate(divide="ignore"):  # unseen words have no share of their own
+        share = np.log(np.maximum(c - _DISCOUNT, 0) / total)
+    return np.logaddexp(share, np.log(_DISCOUNT * distinct / total) + other)
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -303,10 +307,10 @@ def score_documents(documents: DataFrame, held_out: Column, group: str | None =
         counts = [right[c].to_numpy() for c in _COUNTS]
         c = sum(counts)
         base = np.log10((c + 0.1) / (n_train + 0.1 * (n_distinct + 1)))
-        spelled = 10 ** np.maximum(right["log10"].to_numpy().astype(np.float64), -300)
+        spelled = right["log10"].to_numpy().astype(np.float64) * math.log(10)
         overall = backed_off(c, spelled, n_train, n_distinct)
         groups = [i for i in range(_GROUPS) if totals[i]] or [0]
-        by_group = np.log(np.stack([backed_off(counts[i], overall, totals[i], distinct[i]) for i in groups], axis=1))
+        by_group = np.stack([backed_off(counts[i], overall, totals[i], distinct[i]) for i in groups], axis=1)
         prior = np.log([max(totals[i], 1) / max(n_train, 1) for i in groups])
         out: list[tuple] = []
         for data in left["data"].to_pylist():

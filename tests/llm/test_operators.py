@@ -73,6 +73,16 @@ def test_language_scores(documents, rows):
         assert r.held_out == (r.doc_id % 2 == 0) and r.score < 0
 
 
+def test_every_part_of_a_long_word_counts(spark, rows):
+    """The long words are random letters made up for this test."""
+    draw = random.Random(8)
+    long = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=1600))
+    texts = spark.createDataFrame([*rows, (1000, long[:800]), (1002, long)], SCHEMA)
+    got = {r.doc_id: r.score for r in context_mixing.score_documents(
+        texts, F.col("doc_id") >= 1000, group=None, mixer_words=500).collect()}
+    assert got[1002] < 1.5 * got[1000] < -800
+
+
 def test_spelling_probabilities_sum_to_at_most_one():
     counts = context_mixing.count_bits([b"ab", b"abc", b"b"])
     model = context_mixing.Mixer.fresh(counts).frozen()
