@@ -73,6 +73,20 @@ def test_language_scores(documents, rows):
         assert r.held_out == (r.doc_id % 2 == 0) and r.score < 0
 
 
+def test_word_order_counts(spark):
+    draw = random.Random(4)
+    phrases = ["the quick brown fox jumps", "over a lazy dog again", "river stone cloud and lamp"]
+    texts = [" ".join(draw.choices(phrases, k=40)) for _ in range(60)]
+    shuffled = texts[0].split()
+    draw.shuffle(shuffled)
+    texts = [*texts, " ".join(shuffled)]
+    got = {r.doc_id: r for r in context_mixing.score_documents(
+        spark.createDataFrame(list(enumerate(texts)), SCHEMA), F.col("doc_id").isin(0, 60), group=None).collect()}
+    assert got[0].base_score == pytest.approx(got[60].base_score)
+    assert got[0].score > got[60].score / 2
+    assert got[0].bits_per_byte == pytest.approx(-got[0].score * np.log2(10) / (len(texts[0]) + 2))
+
+
 def test_every_part_of_a_long_word_counts(spark, rows):
     """The long words are random letters made up for this test."""
     draw = random.Random(8)
