@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from panelyze.session import materialize
 
 DIMENSIONS = ("source", "lang", "topic")
-_REST = "\x00rest"
 _NONE = "\x00none"
 
 
@@ -74,57 +73,110 @@ def calibrate(tokens: np.ndarray, factors: np.ndarray, keep_share: float) -> np.
     return np.minimum(1, high * factors)
 
 
+def rake_table(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], power: float, keep_share: float,
+               rounds: int = 200, tolerance: float = 1e-9) -> DataFrame:
+    """Like ``rake`` and ``calibrate``, for cells too many for one machine.
+
+    Only the factors of each dimension's values are stored from step to step.
+    """
+    spark = cells.sparkSession
+    wanted, factors = {}, {}
+    for d in DIMENSIONS:
+        key = f"_{d}"
+        held = cells.groupBy(key).agg(F.sum("tokens").cast("double").alias("held"))
+        if d in targets:
+            given = spark.createDataFrame([(k, float(v)) for k, v in targets[d].items()], f"{key} string, share double")
+            held = held.join(given, key, "left").fillna(0.0, ["share"])
+        else:
+            held = held.withColumn("share", F.when(F.col("held") > 0, F.pow("held", F.lit(power))).otherwise(0.0))
+        held = materialize(held, "mix_targets")
+        total, shares = held.agg(F.sum("held"), F.sum("share")).first()
+        target = F.col("share") / F.lit(shares) if shares else F.col("held") / F.lit(max(total or 0, 1))
+        wanted[d] = held.select(key, target.alias("target"))
+        factors[d] = held.select(key, F.lit(1.0).alias(f"factor{key}"))
+
+    def weighted() -> DataFrame:
+        joined = cells
+        for d in DIMENSIONS:
+            joined = joined.join(factors[d], f"_{d}")
+        product = F.col(f"factor_{DIMENSIONS[0]}")
+        for d in DIMENSIONS[1:]:
+            product = product * F.col(f"factor_{d}")
+        return joined.select(*cells.columns, product.alias("factor"))
+
+    for _ in range(rounds):
+        moved = 0.0
+        for d in DIMENSIONS:
+            key = f"_{d}"
+            held = materialize(weighted().groupBy(key).agg(F.sum(F.col("tokens") * F.col("factor")).alias("held"))
+                               .join(wanted[d], key).join(factors[d], key), "mix_held")
+            total = held.agg(F.sum("held")).first()[0] or 0.0
+            step = F.when(F.col("held") > 0, F.col("target") * F.lit(total) / F.col("held")).otherwise(1.0)
+            moved = max(moved, held.agg(F.max(F.abs(step - 1))).first()[0] or 0.0)
+            factors[d] = held.select(key, (F.col(f"factor{key}") * step).alias(f"factor{key}"))
+        if moved < tolerance:
+            break
+    raked = materialize(weighted(), "mix_factors")
+    budget = keep_share * float(raked.agg(F.sum("tokens")).first()[0] or 0)
+    # Cells that reach probability 1 leave the rest of the budget to the others, until no more do.
+    scale, n_full = 0.0, -1
+    while True:
+        full = F.col("factor") * F.lit(scale) >= 1
+        n, held, free = raked.agg(F.count_if(full), F.sum(F.when(full, F.col("tokens"))),
+                                  F.sum(F.when(~full, F.col("tokens") * F.col("factor")))).first()
+        if n == n_full or not free:
+            break
+        n_full, scale = n, max(scale, (budget - (held or 0)) / free)
+    chance = F.least(F.lit(1.0), F.col("factor") * F.lit(scale))
+    return raked.select(*[f"_{d}" for d in DIMENSIONS], chance.alias("probability"),
+                        F.when(chance > 0, F.col("factor") / chance).otherwise(0.0).alias("weight"))
+
+
 def mix(documents: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None,
-        keep_share: float = 0.8, power: float = 0.7, max_values: int = 200, seed: int = 17) -> DataFrame:
+        keep_share: float = 0.8, power: float = 0.7, local_cells: int = 150_000, seed: int = 17) -> DataFrame:
     """Add n_tokens, topic (if absent), probability, weight and ``sampled``.
 
     ``targets`` maps a dimension to its values' token shares.  A dimension
-    without targets aims at its own shares flattened by ``power``.  The
-    ``max_values`` values with most tokens are raked one by one and the rest
-    together, so at most (max_values + 1)^2 x topics cells reach the driver.
-    ``weight`` is the raked factor over the probability: weighted totals of the
-    sample estimate the target mix without bias.
+    without targets aims at its own shares flattened by ``power``.  Every value
+    is raked by itself: up to ``local_cells`` cells on the driver, more of them
+    as a table.  ``weight`` is the raked factor over the probability: weighted
+    totals of the sample estimate the target mix without bias.
     """
     docs = documents.withColumn("n_tokens", count_words(F.col("text")))
     if "topic" not in documents.columns:
         docs = docs.withColumn("topic", text_form(F.coalesce(F.col("text"), F.lit("")), F.col("n_tokens")))
-    keys = [F.coalesce(F.col(d).cast("string"), F.lit(_NONE)).alias(f"_{d}") for d in DIMENSIONS]
+    names = [f"_{d}" for d in DIMENSIONS]
+    keys = [F.coalesce(F.col(d).cast("string"), F.lit(_NONE)).alias(k) for d, k in zip(DIMENSIONS, names, strict=True)]
     counted = materialize(docs.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens")), "mix_cells")
-    major = {}
-    for d in DIMENSIONS:
-        top = (counted.groupBy(f"_{d}").agg(F.sum("tokens").alias("n"))
-               .orderBy(F.desc("n"), f"_{d}").limit(max_values).collect())
-        major[d] = sorted(r[0] for r in top)
-
-    def collapsed(d: str) -> Column:
-        return F.when(F.col(f"_{d}").isin(major[d]), F.col(f"_{d}")).otherwise(_REST).alias(f"_{d}")
-
-    cells = (counted.select(*[collapsed(d) for d in DIMENSIONS], "tokens")
-             .groupBy(*[f"_{d}" for d in DIMENSIONS]).agg(F.sum("tokens").alias("tokens")).collect())
-    cells.sort()
-    spark = documents.sparkSession
-    schema = "_source string, _lang string, _topic string, probability double, weight double"
+    if counted.count() > local_cells:
+        weights = materialize(rake_table(counted, targets or {}, power, keep_share), "mix_weights")
+    else:
+        # At most local_cells rows, so the broadcast is bounded.
+        weights = F.broadcast(_rake_cells(counted, targets or {}, power, keep_share))
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11) / F.lit(float(1 << 53)))
+    return (docs.select("*", *keys).join(weights, names, "left").drop(*names)
+            .withColumn("sampled", F.coalesce(draw < F.col("probability"), F.lit(False))))
+
+
+def _rake_cells(counted: DataFrame, targets: Mapping[str, Mapping[str, float]], power: float,
+                keep_share: float) -> DataFrame:
+    """Each cell's probability and weight, computed on the driver."""
+    cells = sorted(counted.collect())
     table = []
     if cells:
         tokens = np.array([c["tokens"] for c in cells], float)
         codes, wanted = np.zeros((len(cells), len(DIMENSIONS)), int), []
         for i, d in enumerate(DIMENSIONS):
-            names = sorted({c[i] for c in cells})
-            codes[:, i] = [names.index(c[i]) for c in cells]
-            held = np.bincount(codes[:, i], tokens, minlength=len(names)) / max(tokens.sum(), 1)
-            given = (targets or {}).get(d)
-            shares = given if given is not None else tempered(dict(zip(names, held, strict=True)), power)
-            target = np.array([shares.get(n, 0.0) for n in names])
+            place = {name: at for at, name in enumerate(sorted({c[i] for c in cells}))}
+            codes[:, i] = [place[c[i]] for c in cells]
+            held = np.bincount(codes[:, i], tokens, minlength=len(place)) / max(tokens.sum(), 1)
+            given = targets.get(d)
+            shares = given if given is not None else tempered(dict(zip(place, held, strict=True)), power)
+            target = np.array([shares.get(n, 0.0) for n in place])
             wanted.append(target / target.sum() if target.sum() > 0 else held)
         factors = rake(tokens, codes, wanted)
         chances = calibrate(tokens, factors, keep_share)
         table = [(*c[:3], float(p), float(f / p) if p > 0 else 0.0)
                  for c, f, p in zip(cells, factors, chances, strict=True)]
-    weights = spark.createDataFrame(table, schema)
-    keyed = docs.select("*", *keys)
-    keyed = keyed.select(*docs.columns, *[collapsed(d) for d in DIMENSIONS])
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11) / F.lit(float(1 << 53)))
-    # Bounded by max_values (see above), so the broadcast is too.
-    return (keyed.join(F.broadcast(weights), [f"_{d}" for d in DIMENSIONS], "left")
-            .drop(*[f"_{d}" for d in DIMENSIONS])
-            .withColumn("sampled", F.coalesce(draw < F.col("probability"), F.lit(False))))
+    return counted.sparkSession.createDataFrame(
+        table, "_source string, _lang string, _topic string, probability double, weight double")

@@ -160,6 +160,18 @@ def test_mixing_meets_targets():
     assert np.isclose((tokens * mixing.calibrate(tokens, factors, 0.7)).sum(), 70)
 
 
+@pytest.mark.parametrize("local_cells", [150_000, 0], ids=["driver", "table"])
+def test_every_source_meets_its_own_target(spark, local_cells):
+    """Of 260 sources, the smallest ones have a target too."""
+    texts = [(i, "word " * (300 - i), f"s{i}", "en", "t") for i in range(260)]
+    docs = spark.createDataFrame(texts, SCHEMA + ", source string, lang string, topic string")
+    targets = {"source": {"s0": 0.5, "s258": 0.3, "s259": 0.2}}
+    got = {r.source: r for r in mixing.mix(docs, targets, keep_share=0.002, local_cells=local_cells).collect()}
+    held = {s: r.n_tokens * r.probability for s, r in got.items()}
+    budget = 0.002 * sum(r.n_tokens for r in got.values())
+    assert {s: round(n / budget, 6) for s, n in held.items() if n} == {"s0": 0.5, "s258": 0.3, "s259": 0.2}
+
+
 def test_toxicity_tolerates_inserted_characters(spark):
     """The insults here are made-up words."""
     draw = random.Random(3)
