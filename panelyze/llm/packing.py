@@ -1,11 +1,12 @@
 """Pack documents into fixed windows, filling each with lexical neighbours.
 
-Documents are tokenised and cut into full windows; what is left of each goes
-into a shard of up to ``shard_docs`` remainders.  A shard has a BM25 inverted
+Documents are tokenised and cut into full windows.  What is left of each is
+sorted, over the whole corpus, by a key that documents with the same words tend
+to share, and cut into shards of up to ``shard_docs`` remainders.  A shard has a BM25 inverted
 index over its remainders.  The first unused one seeds a window, the index
 returns its best unused neighbours, and they fill the window in order; the last
 is cut to fit and its rest stays available.  Only a shard's last window needs
-padding.  Shards are formed inside tasks, so no text or token is shuffled.
+padding.  A key that very many remainders share just fills several shards.
 
 Defined results: a NULL or empty text is its end token alone; repeated rows are
 packed each; documents without a neighbour are joined by the next unused one.
@@ -26,6 +27,8 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from panelyze.session import materialize
+
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
                 "sequence_id long, offset long")
 
@@ -109,23 +112,40 @@ class Bm25Shard:
         order = np.argsort(code, kind="stable")
         self.rows, self.weights = row[order], weight[order]
         self.starts = np.concatenate([[0], np.cumsum(df)])
-        # Each row's own terms, its most telling ones first.
-        own = np.lexsort((-idf[code], row))
-        self.own, self.own_starts = code[own], np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(texts)))])
+        # Each row's own terms, without those that no other row has.
+        shared = df[code] > 1
+        self.own = code[shared]
+        self.own_starts = np.concatenate([[0], np.cumsum(np.bincount(row[shared], minlength=len(texts)))])
         self.size = len(texts)
 
-    def neighbours(self, row: int, unused: np.ndarray, n_terms: int = 12) -> np.ndarray:
-        """Unused rows that share one of the row's most telling terms, best first."""
-        scores = np.zeros(self.size)
-        first = self.own_starts[row]
-        for code in self.own[first:min(first + n_terms, self.own_starts[row + 1])]:
-            part = slice(self.starts[code], self.starts[code + 1])
-            scores[self.rows[part]] += self.weights[part]
+    def neighbours(self, row: int, unused: np.ndarray) -> np.ndarray:
+        """Unused rows that share a term with the row, best first."""
+        codes = self.own[self.own_starts[row]:self.own_starts[row + 1]]
+        sizes = self.starts[codes + 1] - self.starts[codes]
+        places = np.arange(sizes.sum()) + np.repeat(self.starts[codes] - (np.cumsum(sizes) - sizes), sizes)
+        scores = np.bincount(self.rows[places], self.weights[places], minlength=self.size)
         scores[~unused] = 0
         found = np.flatnonzero(scores)
         return found[np.argsort(-scores[found], kind="stable")]
 
 
+def lexical_key(ids: np.ndarray) -> bytes:
+    """Four tokens of the text by which similar texts sort together.
+
+    Each is the first of the text's tokens in a fixed random order, so two texts
+    share it as often as they share tokens.  Rare tokens, which a vocabulary
+    lists last, tend to come first.
+    """
+    found = np.unique(ids).astype(np.uint64)
+    key = []
+    for salt in range(1, 5):
+        mixed = (found + np.uint64(salt << 32)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        draws = -np.log(((mixed >> np.uint64(11)).astype(float) + 1) / (1 << 53)) / np.log(found + 2.0) ** 2
+        key.append(found[draws.argmin()])
+    return np.array(key, ">u4").tobytes()
+
+
 def fill_windows(rests: list[np.ndarray], window: int) -> list[list[tuple[int, int, int]]]:
     """Windows of (row, from, to) pieces that cover every token of ``rests`` once."""
     if not rests:
@@ -172,46 +192,60 @@ def pack(documents: DataFrame, ranks: bytes, window: int = 1024, end_id: int = 0
     within one result, like Spark's monotonically increasing ids.
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
-    columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+    columns = [c.split()[0] for c in PIECE_SCHEMA.split(", ")]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def batch_of(rows: list[tuple], *more: str) -> pa.RecordBatch:
+        kinds = [*types, *[pa.binary()] * len(more)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=[*columns, *more])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Full windows, and remainders with their key."""
         encoder, end = _encoder(shared.value), np.array([end_id], "<u4").tobytes()
         context = TaskContext.get()
         sequence = (context.partitionId() if context else 0) << 33
-        out: list[tuple] = []
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part, out = batch.slice(at, 256), []
+                encoded = encoder.encode([t or "" for t in part.column(1).to_pylist()])
+                for doc_id, data in zip(part.column(0).to_pylist(), encoded, strict=True):
+                    ids = np.frombuffer(data + end, "<u4")
+                    for start in range(0, len(ids), window):
+                        piece = ids[start:start + window]
+                        key = lexical_key(piece) if len(piece) < window else None
+                        out.append((doc_id, start, len(piece), piece.tobytes(), len(ids), sequence, 0, key))
+                        sequence += 1
+                yield batch_of(out, "key")
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        context = TaskContext.get()
+        # Above the numbers of full windows.
+        sequence = (1 << 62) + ((context.partitionId() if context else 0) << 33)
         shard: list[tuple] = []
 
         def flush() -> pa.RecordBatch:
             nonlocal sequence
-            for pieces in fill_windows([s[2] for s in shard], window):
+            out = []
+            for pieces in fill_windows([np.frombuffer(s[3], "<u4") for s in shard], window):
                 offset = 0
                 for row, first, last in pieces:
-                    doc_id, start, ids, total = shard[row]
-                    out.append((doc_id, start + first, last - first, ids[first:last].tobytes(), total, sequence, offset))
+                    doc_id, start, _, ids, total = shard[row][:5]
+                    out.append((doc_id, start + first, last - first, ids[4 * first:4 * last], total, sequence, offset))
                     offset += last - first
                 sequence += 1
             shard.clear()
-            batch = pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names=columns)
-            out.clear()
-            return batch
+            return batch_of(out)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                encoded = encoder.encode([t or "" for t in part.column(1).to_pylist()])
-                for doc_id, data in zip(part.column(0).to_pylist(), encoded, strict=True):
-                    ids = np.frombuffer(data + end, "<u4")
-                    full = len(ids) // window * window
-                    for start in range(0, full, window):
-                        out.append((doc_id, start, window, ids[start:start + window].tobytes(), len(ids), sequence, 0))
-                        sequence += 1
-                    if full < len(ids):
-                        shard.append((doc_id, full, ids[full:].copy(), len(ids)))
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                shard.append(row)
                 if len(shard) >= shard_docs:
                     yield flush()
-        if shard or out:
+        if shard:
             yield flush()
 
-    return documents.select("doc_id", "text").mapInArrow(run, PIECE_SCHEMA)
+    pieces = materialize(documents.select("doc_id", "text").mapInArrow(encode, PIECE_SCHEMA + ", key binary"), "pieces")
+    rests = (pieces.where("key IS NOT NULL").repartitionByRange("key", "sequence_id")
+             .sortWithinPartitions("key", "sequence_id").select(*columns))
+    return pieces.where("key IS NULL").select(*columns).union(rests.mapInArrow(fill, PIECE_SCHEMA))

@@ -160,6 +160,22 @@ def test_mixing_meets_targets():
     assert np.isclose((tokens * mixing.calibrate(tokens, factors, 0.7)).sum(), 70)
 
 
+def test_related_documents_share_windows_across_partitions(spark):
+    draw = random.Random(6)
+    topics = [["".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(12)] for _ in range(30)]
+    texts = [(i, " ".join(draw.choices(topics[i % 30], k=40))) for i in range(60)]
+    docs = spark.createDataFrame(texts, SCHEMA).repartitionByRange(2, "doc_id")
+    windows: dict[int, set[int]] = {}
+    for p in packing.pack(docs, packing.read_ranks(), window=512).collect():
+        windows.setdefault(p.sequence_id, set()).add(p.doc_id)
+    assert sum(any({i, i + 30} <= w for w in windows.values()) for i in range(30)) >= 25
+
+
+def test_every_shared_term_finds_neighbours():
+    shard = packing.Bm25Shard([np.arange(50), np.array([49, 100, 101]), np.array([200, 201])])
+    assert shard.neighbours(0, np.array([False, True, True])).tolist() == [1]
+
+
 @pytest.mark.parametrize("local_cells", [150_000, 0], ids=["driver", "table"])
 def test_every_source_meets_its_own_target(spark, local_cells):
     """Of 260 sources, the smallest ones have a target too."""
