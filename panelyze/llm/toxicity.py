@@ -32,7 +32,9 @@ from pyspark.sql import functions as F
 _CODES = 32
 _REACH = 7  # a subsequence spans at most so many characters
 _DECAY = 0.7
-_WORD = re.compile(r"[^\x20\x09-\x0D]{1,24}")
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_LONGEST = 24
+_WINDOWS = ((24, 8), (12, 4))  # size and stride: in the short ones a short insult stands out
 _SPACED = re.compile(r"(?<![^\W_])(?:[^\W_][ ._*-]){3,}[^\W_](?![^\W_])")
 _SEPARATOR = re.compile("[ ._*-]")
 _OFFSETS = list(combinations(range(1, _REACH), 3))
@@ -110,10 +112,19 @@ def kernel(words: list[str], marks: list[tuple[np.ndarray, np.ndarray]]) -> np.n
     return out
 
 
+def windows(word: str) -> list[str]:
+    """The word itself, or overlapping parts that cover one of over 24 characters."""
+    if len(word) <= _LONGEST:
+        return [word]
+    return [word[i:i + size] for size, stride in _WINDOWS
+            for i in (*range(0, len(word) - size, stride), len(word) - size)]
+
+
 def words_of(text: str | None) -> list[str]:
-    """Distinct lower-case words, cut after 24 characters; spaced-out letters are joined."""
+    """Distinct lower-case words, long ones in overlapping parts; spaced-out letters are joined."""
     text = (text or "").lower()
-    return list({*_WORD.findall(text), *(_SEPARATOR.sub("", m)[:24] for m in _SPACED.findall(text))})
+    found = {*_WORD.findall(text), *(_SEPARATOR.sub("", m) for m in _SPACED.findall(text))}
+    return list({part for word in found for part in windows(word)})
 
 
 def fit_machine(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> np.ndarray:

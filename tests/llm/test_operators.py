@@ -198,6 +198,18 @@ def test_toxicity_tolerates_inserted_characters(spark):
     assert scores[0] > 0.5 and scores[1] > 0.3 and max(scores[2:]) < 0.3
 
 
+def test_toxicity_reads_long_words_to_their_end():
+    """The insults here are made-up words."""
+    draw = random.Random(3)
+    plain = [[draw.choice("abcdefgh") + "".join(draw.choices("eitnaor", k=5)) for _ in range(30)] for _ in range(400)]
+    bad = [[*words, draw.choice(["zwurgel", "krombatz"])] for words in plain[:150]]
+    model = toxicity.train(bad, plain[150:], odds=0.5)
+    friendly = "anotherniceordinarytreat"
+    texts = [" ".join(friendly + "zwurgel"), "#" + friendly[:20] + "krombatz" + friendly, " ".join(friendly), friendly * 2]
+    scores = model.score([toxicity.words_of(t) for t in texts])
+    assert min(scores[:2]) > 0.3 > max(scores[2:])
+
+
 def test_empty_tables(spark, scratch_dir):
     none = spark.createDataFrame([], SCHEMA + ", source string, lang string")
     assert repeats.remove_repeats(none).count() == 0
