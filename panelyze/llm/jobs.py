@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelyze.llm import context_mixing, jaccard, mixing, packing, pii, quality, repeats, topk, toxicity, warc
+from panelyze.llm import (context_mixing, jaccard, licenses, mixing, packing, pii, prefix_trie, quality, repeats,
+                          spelling, topk, toxicity, warc)
 from panelyze.session import fresh_path
 from panelyze.sources.tables import table_path
 
@@ -94,3 +95,30 @@ def quality_ledger(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (F.col("failures").bitwiseAND(quality.policy_mask(quality.POLICIES["v1"])) != 0).alias("base_failed"),
         "kept", "failures")
+
+
+def conversation_prefixes(spark: SparkSession, tables: str) -> DataFrame:
+    """The trie of all conversations that begin alike, with what each shared prefix saves."""
+    return prefix_trie.prefix_trie(prefix_trie.number_turns(read(spark, tables, "conversations")))
+
+
+def spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Rare words of all documents with the frequent words that they are variants of."""
+    return spelling.group_variants(spelling.running_words(read(spark, tables, "documents")))
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Licences that every document names, with the confidence of the surest notice."""
+    found = licenses.find_licenses(read(spark, tables, "documents"))
+    base = F.filter("detections", lambda d: d["base"])
+    shown = F.filter("detections", lambda d: d["base"] | d["kept"])
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
+        F.array_min(F.transform(base, lambda d: d["first_word"])).alias("first_word"),
+        F.array_max(F.transform(base, lambda d: d["first_word"])).alias("last_word"),
+        labels(base).alias("base_labels"), labels(shown).alias("labels"),
+        F.coalesce(F.array_max(F.transform(shown, lambda d: d["confidence"])), F.lit(0.0)).alias("score"))

@@ -109,3 +109,54 @@ def components(docs: dict[int, str | None], width: int, percent: int) -> dict[in
                 a, b = sorted((find(x), find(y)))
                 root[b] = a
     return {i: (len(sets[i]), find(i)) for i in ids}
+
+
+def trie(conversations: dict[int, list[tuple[str, str]]]) -> set[tuple]:
+    """Trie nodes of whole conversations, given as (role, text) turns."""
+    members = defaultdict(list)
+    for conv, turns in sorted(conversations.items()):
+        for d in range(len(turns) + 1):
+            members[tuple(turns[:d])].append((conv, len(turns)))
+    totals, below = {}, defaultdict(list)
+    for node in sorted(members, key=len, reverse=True):
+        kids, n = below[node], len(members[node])
+        totals[node] = (len(kids), sum(k[1] for k in kids) or 1,
+                        sum(k[2] for k in kids) + (n - 1) * (len(node[-1][1].encode()) if node else 0))
+        if node:
+            below[node[:-1]].append(totals[node])
+    return {(m[0][0], len(node), members[node[:-1]][0][0] if node else None, len(m), *totals[node],
+             hashlib.sha256(",".join(str(c) for c, size in m if size == len(node)).encode()).hexdigest())
+            for node, m in members.items()}
+
+
+def ordered_turns(rows: list[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """Turns of (conv_id, turn, role, text) rows by turn, missing ones first; ties by role and text."""
+    out = defaultdict(list)
+    for conv, _, role, text in sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1] or 0, r[2] or "", r[3] or "")):
+        out[conv].append((role or "", text or ""))
+    return dict(out)
+
+
+def one_edit(a: str, b: str) -> bool:
+    """Whether one inserted, deleted or replaced character makes ``b`` of ``a``."""
+    if len(a) > len(b):
+        a, b = b, a
+    same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
+    return a != b and len(b) - len(a) < 2 and a[same + (len(a) == len(b)):] == b[same + 1:]
+
+
+def variants(counts: dict[str, int]) -> dict[str, tuple]:
+    """(form, root, n, n_near, form_n) of every word."""
+    forms, out = {}, {}
+    for word, n in counts.items():
+        near = [w for w in counts if one_edit(word, w)]
+        best = min(near, key=lambda w: (-counts[w], w), default=None)
+        forms[word] = best if best and counts[best] >= 5 * n else None
+        out[word] = len(near)
+    for word, n_near in out.items():
+        root = word
+        while forms[root]:
+            root = forms[root]
+        form = forms[word]
+        out[word] = (form, root, counts[word], n_near, counts[form] if form else None)
+    return out
