@@ -30,24 +30,18 @@ def csv_objects(listing: DataFrame) -> DataFrame:
             .where(~F.col("file_name").startswith("_") & ~F.col("file_name").startswith(".")))
 
 
-def parsed_lines(lines: DataFrame, objects: DataFrame) -> DataFrame:
-    """Lines of the chosen objects with their CSV fields (``fields``)."""
-    return (lines.join(objects.select("object_key"), "object_key", "left_semi")
-            .select("object_key", "line_no", csv_fields("line").alias("fields")))
-
-
-def column_names(header: str) -> Column:
+def column_names(header: str | Column) -> Column:
     """The names in a header's fields; an empty one becomes ``_c`` and its position."""
     return F.transform(header, lambda f, i: F.when(f == "", F.concat(F.lit("_c"), i.cast("string"))).otherwise(f))
 
 
-def headers(parsed: DataFrame) -> DataFrame:
-    """Per object: its header names."""
-    return parsed.where(F.col("line_no") == 1).select("object_key", column_names("fields").alias("columns"))
+def headers(objects: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per chosen object: its first line (``header``) and the names in it (``columns``).
 
-
-def data_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("line_no") > 1)
+    The listing meets one line per object here, so that all other lines need a single join.
+    """
+    return (lines.where(F.col("line_no") == 1).join(objects.select("object_key"), "object_key")
+            .select("object_key", F.col("line").alias("header"), column_names(csv_fields("line")).alias("columns")))
 
 
 def object_overview(objects: DataFrame, lines: DataFrame) -> DataFrame:
@@ -64,15 +58,20 @@ def object_overview(objects: DataFrame, lines: DataFrame) -> DataFrame:
                     column_names("_fields").alias("columns"), "size_bytes"))
 
 
-def malformed_lines(parsed: DataFrame) -> DataFrame:
+def _data_lines(objects: DataFrame, lines: DataFrame) -> DataFrame:
+    """Fields of every later line of the chosen objects, with their header's names."""
+    return (lines.where(F.col("line_no") > 1).join(headers(objects, lines).drop("header"), "object_key")
+            .select("object_key", "line_no", "columns", csv_fields("line").alias("fields")))
+
+
+def malformed_lines(objects: DataFrame, lines: DataFrame) -> DataFrame:
     """Data lines whose field count differs from their header's."""
-    head = headers(parsed).select("object_key", F.size("columns").alias("expected"))
-    return (data_lines(parsed).join(head, "object_key")
-            .select("object_key", "line_no", "expected", F.size("fields").alias("actual"))
+    return (_data_lines(objects, lines)
+            .select("object_key", "line_no", F.size("columns").alias("expected"), F.size("fields").alias("actual"))
             .where(F.col("expected") != F.col("actual")))
 
 
-def rows_with_missing(parsed: DataFrame) -> DataFrame:
+def rows_with_missing(objects: DataFrame, lines: DataFrame) -> DataFrame:
     """Data lines with at least one missing cell: object_key, line_no, n_missing
     and ``cells``, one per header position, NULL where missing.  Extra fields
     are left out."""
@@ -80,12 +79,69 @@ def rows_with_missing(parsed: DataFrame) -> DataFrame:
         field = F.get("fields", i)
         return F.when(~is_missing_cell(field), field)
 
-    return (data_lines(parsed).join(headers(parsed), "object_key")
+    return (_data_lines(objects, lines)
             .select("object_key", "line_no", F.transform("columns", cell).alias("cells"))
             .select("object_key", "line_no", F.size(F.filter("cells", lambda c: c.isNull())).alias("n_missing"), "cells")
             .where("n_missing > 0"))
 
 
+# The types a column can settle on, each able to hold the values of those before it.
+COLUMN_TYPES = ("bigint", "double", "string")
+
+
+def _type_level(cell: Column) -> Column:
+    """The position in ``COLUMN_TYPES`` of the narrowest type that holds a cell."""
+    whole = cell.rlike(r"^[+-]?[0-9]+\z") & cell.try_cast("bigint").isNotNull()
+    return F.when(whole, 0).when(is_decimal_text(cell), 1).otherwise(2)
+
+
+def settle_columns(heads: DataFrame, lines: DataFrame) -> DataFrame:
+    """The columns of every table that objects with an equal header line form.
+
+    A column's type is the narrowest that holds all its values in all objects;
+    a column without values is a string.  The level of a type only ever rises,
+    so each task reduces the lines it has to one level per object and position,
+    in any order, and levels meet their headers afterwards.  Returns header,
+    column_pos, column_name, data_type, n_objects, n_rows and missing.
+    """
+    later = lines.where(F.col("line_no") > 1)
+    levels = (later.select("object_key", F.posexplode(csv_fields("line")).alias("column_pos", "cell"))
+              .where(~is_missing_cell("cell")).groupBy("object_key", "column_pos")
+              .agg(F.max(_type_level(F.trim("cell"))).alias("level"), F.count(F.lit(1)).alias("present")))
+    settled = (levels.join(heads.select("object_key", "header"), "object_key").groupBy("header", "column_pos")
+               .agg(F.max("level").alias("level"), F.sum("present").alias("present")))
+    sizes = later.groupBy("object_key").agg(F.count(F.lit(1)).alias("n_rows"))
+    tables = (heads.join(sizes, "object_key", "left").groupBy("header")
+              .agg(F.count(F.lit(1)).alias("n_objects"), F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows")))
+    columns = tables.select("*", F.posexplode(column_names(csv_fields("header"))).alias("column_pos", "column_name"))
+    return columns.join(settled, ["header", "column_pos"], "left").select(
+        "header", "column_pos", "column_name",
+        F.get(F.array(*map(F.lit, COLUMN_TYPES)), F.coalesce("level", F.lit(len(COLUMN_TYPES) - 1))).alias("data_type"),
+        "n_objects", "n_rows", (F.col("n_rows") - F.coalesce("present", F.lit(0))).alias("missing"))
+
+
+def typed_columns(columns: list[tuple[str, str]]) -> list[Column]:
+    """Cells of ``fields`` by position as columns of the given (name, type) pairs.
+
+    Missing and absent cells are NULL.  Names that differ in case only would
+    clash, so a repeated one gets its position as a suffix.
+    """
+    taken = {name.lower() for name, _ in columns}
+    seen: set[str] = set()
+    out = []
+    for i, (name, dtype) in enumerate(columns):
+        if name.lower() in seen:
+            name = f"{name}_{i}"
+            while name.lower() in taken:
+                name += "_"
+        seen.add(name.lower())
+        taken.add(name.lower())
+        cell = F.get("fields", F.lit(i))
+        cell = F.when(~is_missing_cell(cell), cell)
+        out.append((cell if dtype == "string" else F.trim(cell).try_cast(dtype)).alias(name))
+    return out
+
+
 def profile_objects(overview: DataFrame, lines: DataFrame) -> DataFrame:
     """describe() of every column of every object in ``overview``, one row per (object, column).
 

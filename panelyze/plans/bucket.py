@@ -1,13 +1,17 @@
 """Jobs over a bucket of CSV objects: discovery, overview, malformed lines,
-the typed scan of panel exports and the per-object profile."""
+typed tables, the scan of panel exports and the per-object profile."""
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelyze.functions import csv_fields
 from panelyze.operators import bucket
-from panelyze.session import fresh_path
+from panelyze.session import fresh_path, materialize
 from panelyze.sources.files import discover_csv_files, file_lines
 from panelyze.sources.tables import read_table
 
@@ -33,13 +37,13 @@ def object_overview(spark: SparkSession, tables: str) -> DataFrame:
 
 def malformed_csv_lines(spark: SparkSession, tables: str) -> DataFrame:
     objects, lines = _bucket(spark, tables)
-    return bucket.malformed_lines(bucket.parsed_lines(lines, objects))
+    return bucket.malformed_lines(objects, lines)
 
 
 def object_rows_with_missing(spark: SparkSession, tables: str) -> DataFrame:
     """Rows of every CSV object that lack a cell, to see what a cleaning step would lose."""
     objects, lines = _bucket(spark, tables)
-    return bucket.rows_with_missing(bucket.parsed_lines(lines, objects))
+    return bucket.rows_with_missing(objects, lines)
 
 
 def scan_panel_csv(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,6 +52,53 @@ def scan_panel_csv(spark: SparkSession, tables: str) -> DataFrame:
     return bucket.scan_panel_exports(lines, objects)
 
 
+def import_bucket_tables(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Turn the bucket's CSV objects into typed tables, one per header line.
+
+    Below ``output``, ``columns`` lists every table's columns with their settled
+    types and its folder (``table``); the tables themselves are in ``tables``.
+    Returns the list of columns, read back.
+    """
+    objects, lines = _bucket(spark, tables)
+    output = output or fresh_path(spark, "bucket_tables")
+    heads = materialize(bucket.headers(objects, lines), "object_headers")
+    folder = F.substring(F.sha2("header", 256), 1, 32)
+    bucket.settle_columns(heads, lines).withColumn("table", folder).write.parquet(f"{output}/columns")
+    columns = spark.read.parquet(f"{output}/columns")
+    _write_typed_tables(spark, heads.withColumn("table", folder), lines, columns, f"{output}/tables")
+    return columns.drop("table")
+
+
+def _write_typed_tables(spark: SparkSession, heads: DataFrame, lines: DataFrame, columns: DataFrame, output: str,
+                        rows_per_file: int = 1_000_000, parallel: int = 4) -> None:
+    """Write each table's rows below ``output``/<table>.
+
+    Lines are first brought together by table, in as many files as each one's
+    rows ask for.  Every table is then typed from its own files, some at a time.
+    """
+    sizes = columns.groupBy("table").agg(F.max("n_rows").alias("n_rows"))
+    files = heads.join(sizes, "table").select("object_key", "table", (F.col("n_rows") / rows_per_file).cast("long").alias("more"))
+    staged = fresh_path(spark, "bucket_lines")
+    (lines.where(F.col("line_no") > 1).join(files, "object_key")
+     .withColumn("file", F.pmod(F.xxhash64("object_key", "line_no"), F.col("more") + 1))
+     .repartition("table", "file").select("table", csv_fields("line").alias("fields"))
+     .write.partitionBy("table").parquet(staged))
+    # One entry per distinct header: the size of the catalogue, not of the data.
+    catalogue: dict[str, list] = {}
+    for r in columns.orderBy("table", "column_pos").select("table", "column_name", "data_type", "n_rows").collect():
+        catalogue.setdefault(r["table"], []).append(r)
+
+    def write(table: str) -> None:
+        entries = catalogue[table]
+        rows = (spark.read.schema("fields array<string>").parquet(f"{staged}/table={table}") if entries[0]["n_rows"]
+                else spark.createDataFrame([], "fields array<string>"))
+        typed = rows.select(*bucket.typed_columns([(r["column_name"], r["data_type"]) for r in entries]))
+        typed.write.parquet(f"{output}/{table}")
+
+    with ThreadPool(parallel) as pool:
+        pool.map(inheritable_thread_target(spark)(write), catalogue)
+
+
 def profile_bucket(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Profile every CSV object, save each object's statistics in its own folder
     (``object_key=<key>`` below ``output``, outside the scanned bucket) together
@@ -63,9 +114,8 @@ def profile_files(spark: SparkSession, root: str, output: str | None = None) ->
     output = output or fresh_path(spark, "file_profile")
     if output.rstrip("/").startswith(root.rstrip("/") + "/"):
         raise ValueError("the profile output must not lie inside the scanned folder")
-    files = discover_csv_files(spark, root)
-    objects = files.select("object_key", "file_name", "folder", "size_bytes")
-    return _profile_and_save(spark, objects, file_lines(spark, files), output)
+    objects = discover_csv_files(spark, root).drop("path")
+    return _profile_and_save(spark, objects, file_lines(spark, root), output)
 
 
 def _profile_and_save(spark: SparkSession, objects: DataFrame, lines: DataFrame, output: str) -> DataFrame:
@@ -74,7 +124,9 @@ def _profile_and_save(spark: SparkSession, objects: DataFrame, lines: DataFrame,
     # The saved overview reports each object's shape; only its totals are printed.
     total = overview.agg(F.count("*"), F.sum("n_rows"), F.sum("n_columns")).first()
     print(f"{total[0]} objects with {total[1] or 0} rows and {total[2] or 0} columns; each one's in {output}/overview")
-    bucket.profile_objects(overview, lines).write.partitionBy("object_key").parquet(f"{output}/statistics")
+    # One task holds all of an object's columns, so each object's folder gets a single file.
+    (bucket.profile_objects(overview, lines).repartition("object_key")
+     .write.partitionBy("object_key").parquet(f"{output}/statistics"))
     saved = spark.read.parquet(f"{output}/statistics")
     return saved.select(*PROFILE_COLUMNS)
 
@@ -142,6 +194,31 @@ SELECT object_key, line_no, TRY_CAST(c[1] AS BIGINT) AS _c0, TRY_CAST(c[2] AS IN
 FROM rows
 """
 
+IMPORT_BUCKET_TABLES_SQL = "WITH " + _CHOSEN + """,
+heads AS (SELECT object_key, line AS header, columns FROM head JOIN object_lines USING (object_key) WHERE line_no = 1),
+tables AS (
+  SELECT header, any_value(columns) AS columns, count(DISTINCT h.object_key) AS n_objects, count(p.line_no) AS n_rows
+  FROM heads h LEFT JOIN (SELECT * FROM parsed WHERE line_no > 1) p USING (object_key) GROUP BY header
+),
+cells AS (
+  SELECT h.header, u.pos - 1 AS column_pos, trim(p.fields[u.pos]) AS cell
+  FROM parsed p JOIN heads h USING (object_key),
+       LATERAL (SELECT unnest(range(1, len(h.columns) + 1)) AS pos) u
+  WHERE p.line_no > 1 AND p.fields[u.pos] NOT IN ('', 'NA', 'N/A', 'NaN', 'null')
+),
+types AS (
+  SELECT header, column_pos, count(*) AS present,
+         bool_and(regexp_full_match(cell, '[+-]?[0-9]+') AND TRY_CAST(cell AS BIGINT) IS NOT NULL) AS whole,
+         bool_and(regexp_full_match(cell, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')) AS dec
+  FROM cells GROUP BY ALL
+)
+SELECT t.header, CAST(u.pos - 1 AS INTEGER) AS column_pos, t.columns[u.pos] AS column_name,
+       CASE WHEN y.whole THEN 'bigint' WHEN y.dec THEN 'double' ELSE 'string' END AS data_type,
+       t.n_objects, t.n_rows, t.n_rows - coalesce(y.present, 0) AS missing
+FROM tables t, LATERAL (SELECT unnest(range(1, len(t.columns) + 1)) AS pos) u
+LEFT JOIN types y ON y.header = t.header AND y.column_pos = u.pos - 1
+"""
+
 PROFILE_BUCKET_SQL = "WITH " + _CHOSEN + """,
 cells AS (
   SELECT p.object_key, CAST(u.pos - 1 AS INTEGER) AS column_pos, h.columns[u.pos] AS column_name,

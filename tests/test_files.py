@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelyze.operators import frames
 from panelyze.operators.panel import wide_to_panel
 from panelyze.plans.bucket import profile_files
-from panelyze.sources.files import csv_scan, discover_csv_files
+from panelyze.sources.files import csv_scan, discover_csv_files, file_lines
 
 
 def _write(path, text):
@@ -48,6 +48,26 @@ def test_profile_files_per_own_header(spark, tree, scratch_dir):
         profile_files(spark, tree, os.path.join(tree, "stats"))
 
 
+def test_lines_are_numbered_over_splits(spark, scratch_dir):
+    """Small splits cut the files within lines, and within quoted fields that hold line breaks."""
+    quoted = 'k,text\n' + "".join(f'{i},"first {i}\nsecond, ""{i}""\n\nlast"\r\n{i},plain\n' for i in range(40))
+    files = {"a b+c.csv": quoted, "x/q.csv": 'a\n' + "1\n" * 50 + 'stray " quote\n' + "2\n" * 90, "n.csv": "no end", "o.txt": "other\n"}
+    for name, text in files.items():
+        _write(os.path.join(scratch_dir, "tree", name), text)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        got = {(r["object_key"], r["line_no"]): r["line"] for r in file_lines(spark, os.path.join(scratch_dir, "tree")).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {("a b+c.csv", 1): "k,text", ("n.csv", 1): "no end"}
+    for i in range(40):
+        want["a b+c.csv", 2 * i + 2] = f'{i},"first {i}\nsecond, ""{i}""\n\nlast"'
+        want["a b+c.csv", 2 * i + 3] = f"{i},plain"
+    want |= {("x/q.csv", i + 1): line for i, line in enumerate(files["x/q.csv"].split("\n")[:-1])}
+    assert got == want
+
+
 def test_csv_scan_infers_types(spark, tree):
     df = csv_scan(spark, os.path.join(tree, "a.csv"))
     assert dict(df.dtypes)["x"] == "int" and df.where(F.col("y") == "p, q").count() == 1

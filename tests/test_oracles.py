@@ -65,6 +65,7 @@ CASES = {
     "object_overview": (bucket.object_overview, bucket.OBJECT_OVERVIEW_SQL),
     "malformed_csv_lines": (bucket.malformed_csv_lines, bucket.MALFORMED_CSV_LINES_SQL),
     "scan_panel_csv": (bucket.scan_panel_csv, bucket.SCAN_PANEL_CSV_SQL),
+    "import_bucket_tables": (bucket.import_bucket_tables, bucket.IMPORT_BUCKET_TABLES_SQL),
     "profile_bucket": (bucket.profile_bucket, bucket.PROFILE_BUCKET_SQL),
 }
 
