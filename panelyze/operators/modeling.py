@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from panelyze.functions import decimal_text_to_double, hash_bucket, is_usable
 from panelyze.operators.ordering import running_totals
+from panelyze.session import materialize
 
 NUMERIC_FEATURES = ("population", "income", "age")
 SPLIT_SEED = 3456
@@ -65,14 +66,18 @@ def category_index(rows: DataFrame, category: str = "entity") -> DataFrame:
     return ranked.select(category, "n_rows", (F.col("cum__one") - 1).cast("int").alias("entity_index"))
 
 
-def feature_pipeline(category: str = "entity",
-                     numeric: Sequence[str] = NUMERIC_FEATURES) -> Pipeline:
+def feature_pipeline(category: str = "entity", numeric: Sequence[str] = NUMERIC_FEATURES,
+                     accept_new: bool = False) -> Pipeline:
     """Index the category (most frequent first), one-hot it keeping every
-    level, and assemble it with the numeric features."""
+    level, and assemble it with the numeric features.
+
+    With ``accept_new``, a category without rows at fitting time has no one-hot
+    entry set; otherwise it is an error.
+    """
     indexer = StringIndexer(inputCol=category, outputCol="category_index",
-                            stringOrderType="frequencyDesc")
-    encoder = OneHotEncoder(inputCols=["category_index"], outputCols=["category_vector"],
-                            dropLast=False)
+                            stringOrderType="frequencyDesc", handleInvalid="keep" if accept_new else "error")
+    # New categories share a level behind all others, which is the one left out.
+    encoder = OneHotEncoder(inputCols=["category_index"], outputCols=["category_vector"], dropLast=accept_new)
     assembler = VectorAssembler(inputCols=["category_vector", *numeric], outputCol="features")
     return Pipeline(stages=[indexer, encoder, assembler])
 
@@ -122,9 +127,16 @@ def auc_evaluator() -> BinaryClassificationEvaluator:
                                          metricName="areaUnderROC", numBins=0)
 
 
+def _above_average(probabilities: str) -> F.Column:
+    """The probability of label 1.0.  One that rounds to 0 or 1 becomes the next number
+    between them, since a logistic model is never certain."""
+    p = vector_to_array(probabilities)[1]
+    return F.greatest(F.least(p, F.lit(1 - 2.0 ** -53)), F.lit(2.0 ** -1022))
+
+
 def with_probability(scored: DataFrame) -> DataFrame:
     """Add ``probability_1``: the predicted probability of label 1.0."""
-    return scored.withColumn("probability_1", vector_to_array("probability")[1])
+    return scored.withColumn("probability_1", _above_average("probability"))
 
 
 @dataclass
@@ -137,12 +149,20 @@ class Prepared:
     test: DataFrame
 
 
+def with_category(rows: DataFrame, category: str) -> DataFrame:
+    """Add ``_category``: feature names must not be empty, category names may be, so a marked copy is indexed."""
+    return rows.withColumn("_category", F.concat(F.lit("="), F.col(category)))
+
+
 def prepare(rows: DataFrame, category: str, split_key: Sequence[str]) -> Prepared:
-    """Fit the feature pipeline on all model rows and split them."""
-    # Feature names must not be empty, category names may be: index a marked copy.
-    marked = rows.withColumn("_category", F.concat(F.lit("="), F.col(category)))
+    """Fit the feature pipeline on all model rows and split them.
+
+    The features are stored once, so that fits and evaluations need not build
+    them from the source tables again.
+    """
+    marked = with_category(rows, category)
     pipeline = feature_pipeline("_category").fit(marked)
-    feats = with_folds(with_split(pipeline.transform(marked).drop("_category"), split_key), split_key)
+    feats = materialize(with_folds(with_split(pipeline.transform(marked).drop("_category"), split_key), split_key), "features")
     categories = [label[1:] for label in pipeline.stages[0].labels]
     return Prepared(feats, pipeline, categories,
                     feats.where(F.col("split") == "train"), feats.where(F.col("split") == "test"))
@@ -157,6 +177,35 @@ def fit(train: DataFrame, **params) -> LogisticRegressionModel:
         cached.unpersist()
 
 
+def fit_and_save(rows: DataFrame, category: str, path: str, **params) -> None:
+    """Fit features and a logistic regression on ``rows`` and save both as one model below ``path``.
+
+    The fit goes on until the optimum is met closely, since saved scores are compared over time.
+    """
+    stages = [*feature_pipeline("_category", accept_new=True).getStages(), logistic(tol=1e-10, maxIter=1000, **params)]
+    cached = with_category(rows, category).persist()
+    try:
+        Pipeline(stages=stages).fit(cached).write().save(path)
+    finally:
+        cached.unpersist()
+
+
+def score_saved(rows: DataFrame, category: str, path: str) -> DataFrame:
+    """Score ``rows`` with the model saved below ``path``.
+
+    Adds ``known_<category>``, whether the model was fitted on rows of that
+    category, the ``probability`` of label 1.0, and ``prediction``, 1.0 when
+    that is above one half.
+    """
+    model = PipelineModel.load(path)
+    probability = _above_average("_probability")
+    known = F.col("category_index") < len(model.stages[0].labels)
+    model.stages[-1].setProbabilityCol("_probability").setPredictionCol("_prediction")
+    return model.transform(with_category(rows, category)).select(
+        *rows.columns, known.alias(f"known_{category}"), probability.alias("probability"),
+        F.when(probability > 0.5, 1.0).otherwise(0.0).alias("prediction"))
+
+
 def feature_names(features: DataFrame, column: str = "features") -> list[str]:
     """Names of the vector entries, in index order, from the ``ml_attr``
     metadata that the feature stages attach to the column.  Every attribute

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelyze.operators import metrics, modeling
+from panelyze.operators.frames import preview
 from panelyze.operators.rates import label_rows
 from panelyze.plans import series, uploads
+from panelyze.session import fresh_path, materialize
 
 ROW_ID = ("source_file", "row_index", "entity", "year", "label")
 
@@ -37,12 +39,13 @@ def index_entities(spark: SparkSession, tables: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, tables: str) -> DataFrame:
     """The feature vector of every model row, flattened: index of the one-hot
-    entry, vector width minus three, and the three numbers."""
-    prep = prepared(spark, tables)
-    n = len(prep.categories)
-    return prep.features.select(
-        *ROW_ID, F.col("category_index").cast("int").alias("entity_index"),
-        F.lit(n).cast("int").alias("n_entities"), "population", "income", "age")
+    entry, vector width minus three, and the three numbers.  Indexes are joined
+    from the ranked districts, so their list stays distributed."""
+    rows = model_rows(spark, tables)
+    index = materialize(modeling.category_index(rows, "entity").select("entity", "entity_index"), "entity_index")
+    n = index.agg(F.count(F.lit(1)).cast("int").alias("n")).scalar()
+    return rows.join(index, "entity").select(
+        *ROW_ID, "entity_index", n.alias("n_entities"), "population", "income", "age")
 
 
 def hash_split(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,8 +84,8 @@ def predict_test_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def evaluation_row(train: DataFrame, scored_test: DataFrame) -> DataFrame:
     """One row: n_train, n_test, exact test AUC and the confusion counts."""
-    scored = modeling.with_probability(scored_test).select(
-        "label", "prediction", F.col("probability_1").alias("score"))
+    scored = materialize(modeling.with_probability(scored_test).select(
+        "label", "prediction", F.col("probability_1").alias("score")), "scored_rows")
     counts = metrics.confusion_counts(scored)
     auc = metrics.roc_auc(scored).select("auc")
     n_train = train.agg(F.count(F.lit(1)).alias("n_train"))
@@ -115,6 +118,30 @@ def cross_validate(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame([(sum(aucs) / len(aucs), aucs, float(test_auc))], schema)
 
 
+def score_later_years(spark: SparkSession, tables: str, last_year: int = 2018, model_path: str | None = None) -> DataFrame:
+    """Learn from the years up to ``last_year`` and predict the later ones.
+
+    The model (the tuned setting: a full L2 penalty) is saved below
+    ``model_path`` and the later years are scored with what is read back.  A
+    district without rows in the earlier years is scored by its numbers alone.
+    Prints the AUC and the first predictions.  Without earlier rows there is no
+    model, and probabilities and predictions are NULL.
+    """
+    rows = model_rows(spark, tables).select(*ROW_ID, *modeling.NUMERIC_FEATURES)
+    earlier, later = rows.where(F.col("year") <= last_year), rows.where(F.col("year") > last_year)
+    if earlier.isEmpty():
+        return later.select(*ROW_ID, F.lit(False).alias("known_entity"), F.lit(None).cast("double").alias("probability"),
+                            F.lit(None).cast("double").alias("prediction"))
+    path = model_path or fresh_path(spark, "later_years_model")
+    modeling.fit_and_save(earlier, "entity", path, regParam=1.0, elasticNetParam=0.0)
+    scored = materialize(modeling.score_saved(later, "entity", path).select(
+        *ROW_ID, "known_entity", "probability", "prediction"), "later_years")
+    auc = metrics.roc_auc(scored.select("label", F.col("probability").alias("score"))).first()["auc"]
+    print(f"AUC of the years after {last_year}: {auc}")
+    preview(scored, [*ROW_ID, "probability"], 20).show(truncate=False)
+    return scored
+
+
 # --- tuning ---------------------------------------------------------------------
 
 def tuned(spark: SparkSession, tables: str):
@@ -258,8 +285,9 @@ def train_county_model(spark: SparkSession, tables: str, panel_path: str | None
         return spark.createDataFrame([(0, 0, None, 0, 0, 0, 0)], _EVALUATION_SCHEMA)
     prep = modeling.prepare(rows, "place_id", ("place_id", "period"))
     if prep.train.isEmpty():
-        n_test = prep.test.count()
-        return spark.createDataFrame([(0, n_test, None, None, None, None, None)], _EVALUATION_SCHEMA)
+        # Nothing to learn from: every row keeps the default class, 0.0, and there is no ranking to rate.
+        n_test, n_above = prep.test.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1.0)).first()
+        return spark.createDataFrame([(0, n_test, None, 0, 0, n_above, n_test - n_above)], _EVALUATION_SCHEMA)
     model = modeling.fit(prep.train)
     return evaluation_row(prep.train, model.transform(prep.test))
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from panelyze.operators import modeling
 from panelyze.plans import model
+from panelyze.sources.tables import PANEL, PANEL_UPLOADS
 
 
 @pytest.fixture(scope="module")
@@ -144,3 +147,78 @@ def test_train_test_split_methods(spark):
     assert r_train.count() + r_test.count() == 720
     with pytest.raises(ValueError):
         modeling.train_test_split(rows)
+
+
+def _uploads(spark, folder: str, rows: list[tuple]) -> None:
+    """Store (year, entity, population, income, age, incidents) rows as one uploaded file."""
+    full = [(i, *r, None, "uploads/a.csv") for i, r in enumerate(rows)]
+    spark.createDataFrame(full, PANEL_UPLOADS).write.parquet(f"{folder}/panel_uploads.parquet")
+
+
+def _panel(years: range) -> list[tuple]:
+    draw = np.random.default_rng(4)
+    return [(y, e, int(draw.integers(1_000, 9_000)), f"{draw.integers(20_000, 60_000)}.5", float(draw.integers(30, 50)),
+             int(draw.integers(1, 90)) + 20 * (e == "b")) for y in years for e in ("a", "b", "", "a", "c")]
+
+
+def test_later_years_match_a_plain_fit(spark, scratch_dir):
+    _uploads(spark, scratch_dir, [*_panel(range(2012, 2021)), (2019, "new", 5_000, "40000", 40.0, 50), (2020, "new", 5_000, "40000", 40.0, 51)])
+    path = f"{scratch_dir}/model"
+    got = model.score_later_years(spark, scratch_dir, model_path=path).toPandas().sort_values("row_index")
+    rows = model.model_rows(spark, scratch_dir).toPandas().sort_values("row_index")
+    train, later = rows[rows.year <= 2018], rows[rows.year > 2018]
+
+    def features(part):
+        return np.column_stack([*[part.entity == e for e in ("a", "", "b", "c")], part.population, part.income, part.age]).astype(float)
+
+    x, y = features(train), train.label.to_numpy()
+    scale = x.std(axis=0, ddof=1)
+    z = np.column_stack([x / scale, np.ones(len(x))])
+    penalty = np.diag([1.0] * x.shape[1] + [0.0])
+    w = np.zeros(z.shape[1])
+    for _ in range(50):  # Newton steps on mean log loss + half the squared coefficients
+        p = 1 / (1 + np.exp(-z @ w))
+        w -= np.linalg.solve(z.T @ (z * (p * (1 - p))[:, None]) / len(z) + penalty, z.T @ (p - y) / len(z) + penalty @ w)
+    want = 1 / (1 + np.exp(-np.column_stack([features(later) / scale, np.ones(len(later))]) @ w))
+    assert np.allclose(got.probability, want, atol=1e-6)
+    assert ((got.probability > 0.5) == (got.prediction == 1.0)).all()
+    assert (got.known_entity == (got.entity != "new")).all() and got.probability[got.entity == "new"].nunique() == 1
+
+    # The saved model scores any selection of rows alike.
+    one = modeling.score_saved(model.model_rows(spark, scratch_dir).where("row_index = 43"), "entity", path).first()
+    assert one["probability"] == got.set_index("row_index").probability[43]
+
+
+def test_later_years_without_earlier_ones(spark, scratch_dir):
+    _uploads(spark, scratch_dir, _panel(range(2019, 2020)))
+    assert {(r["known_entity"], r["probability"], r["prediction"]) for r in
+            model.score_later_years(spark, scratch_dir).collect()} == {(False, None, None)}
+
+
+def test_scored_rows_are_the_test_rows(spark, tables):
+    scored = model.predict_test_rows(spark, tables).collect()
+    split = model.hash_split(spark, tables).where("split = 'test'").select(*model.ROW_ID).collect()
+    assert Counter(tuple(r)[:5] for r in scored) == Counter(tuple(r) for r in split)
+    assert all(0 < r["probability"] < 1 and (r["prediction"] == 1.0) == (r["probability"] > 0.5) for r in scored)
+
+
+def test_training_auc_is_that_of_the_training_rows(spark, tables):
+    r = model.training_auc(spark, tables).first()
+    prep, cv_model, _ = model.tuned(spark, tables)
+    rows = modeling.with_probability(cv_model.bestModel.transform(prep.train)).select("label", "probability_1").toPandas()
+    ranks = rows.probability_1.rank()
+    pos = rows.label == 1.0
+    auc = (ranks[pos].sum() - pos.sum() * (pos.sum() + 1) / 2) / (pos.sum() * (~pos).sum())
+    assert r["n_train"] == len(rows) and r["train_auc"] == pytest.approx(auc, abs=1e-9)
+
+
+@pytest.mark.parametrize("places", [1, 40])
+def test_county_model_counts_every_test_row(spark, scratch_dir, places):
+    """The first county's first year is a test row; alone, it has no training rows."""
+    draw = np.random.default_rng(1)
+    panel = [(f"geo/{i}", f"n{i}", 2011 + y, int(draw.integers(900, 9_000)), 1.5, 40.0, int(draw.integers(1, 90)), None)
+             for i in range(5, 5 + places) for y in range(4 if places > 1 else 1)]
+    spark.createDataFrame(panel, PANEL).write.parquet(f"{scratch_dir}/panel")
+    r = model.train_county_model(spark, scratch_dir, f"{scratch_dir}/panel").first()
+    assert r["n_train"] + r["n_test"] == len(panel)
+    assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["n_test"] and (places > 1) == (r["n_train"] > 0)
