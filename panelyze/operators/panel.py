@@ -13,7 +13,7 @@ aggregates over one shuffle on (place_id, period).
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +33,27 @@ def _variables_frame(spark, variables: Sequence[str]) -> DataFrame:
     return spark.range(1).select(F.explode(F.array(*[F.lit(v) for v in variables])).alias("variable"))
 
 
-def resolved_for(observations: DataFrame, selected: DataFrame,
-                 variables: Sequence[str], materialize: bool = True) -> DataFrame:
+# A list of at most so many place ids is sent to every task (under a megabyte).
+FEW_PLACES = 10_000
+
+
+def points_of(observations: DataFrame, selected: DataFrame, resolve: Callable[[DataFrame], DataFrame],
+              few: int = FEW_PLACES) -> DataFrame:
+    """``resolve(observations)`` for the places in ``selected`` only.
+
+    If these are few, they are counted and sent to every task, which drops all
+    other places' rows before anything is shuffled.  Otherwise the rows are
+    resolved first: that combines a much-observed place inside each task, and
+    only its points meet the selection.
+    """
+    ids = selected.select("place_id")
+    if ids.limit(few + 1).count() <= few:
+        return resolve(observations.join(F.broadcast(ids), "place_id", "left_semi"))
+    return resolve(observations).join(ids, "place_id", "left_semi")
+
+
+def resolved_for(observations: DataFrame, selected: DataFrame, variables: Sequence[str],
+                 materialize: bool = True, few: int = FEW_PLACES) -> DataFrame:
     """Resolved points of ``variables`` for the places in ``selected`` (place_id).
 
     The builds read the resolved points several times (expected periods,
@@ -42,10 +61,7 @@ def resolved_for(observations: DataFrame, selected: DataFrame,
     table in the cluster's checkpoint folder, so the observations (the largest
     table) are scanned and shuffled a single time and the lineage is cut.
     """
-    # Resolving first combines a much-observed place inside each task and
-    # shuffles it on the whole point; only the result is filtered by place.
-    resolved = resolve_points(observations.where(F.col("variable").isin(*variables)))
-    resolved = resolved.join(selected.select("place_id"), "place_id", "left_semi")
+    resolved = points_of(observations.where(F.col("variable").isin(*variables)), selected, resolve_points, few)
     return store(resolved, "resolved_points") if materialize else resolved
 
 
@@ -140,13 +156,15 @@ def series_wide(observations: DataFrame, places: DataFrame, selected: DataFrame,
     ``<prefix>_<period>`` per requested period holding its resolved value.
 
     Per place and period the best usable row counts (latest arrival, then
-    batch, then value).  That step comes before the filter by place, so a
-    much-observed place is combined inside each task.
+    batch, then value).
     """
     usable = F.col("value").isNotNull() & ~F.isnan("value")
-    points = (annual_rows(observations.where(F.col("variable") == variable)).groupBy("place_id", "period")
-              .agg(F.max(F.when(usable, F.struct("ingested_at", "batch_id", "value")))["value"].alias("value"))
-              .join(selected.select("place_id"), "place_id", "left_semi"))
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        return (annual_rows(rows).groupBy("place_id", "period")
+                .agg(F.max(F.when(usable, F.struct("ingested_at", "batch_id", "value")))["value"].alias("value")))
+
+    points = points_of(observations.where(F.col("variable") == variable), selected, resolve)
     best = [F.max(F.when(F.col("period") == p, F.col("value"))).alias(f"{prefix}_{p}") for p in periods]
     wide = attach_names(points.groupBy("place_id").agg(*best), places)
     return wide.select("place_id", "entity", *[f"{prefix}_{p}" for p in periods])

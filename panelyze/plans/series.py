@@ -38,13 +38,13 @@ def counties_of(places: DataFrame) -> DataFrame:
 # --- panel builds -----------------------------------------------------------
 
 def state_panel(spark: SparkSession, tables: str) -> DataFrame:
-    """The state-by-year panel 2011-2019, as a lazy plan (nothing written)."""
+    """The state-by-year panel 2011-2019.  Missing years are found at once, before the result is used."""
     places, observations, codes = _tables(spark, tables, "places", "observations", "codes")
     return panel_ops.build_panel(observations, places, codes, states_of(places), PANEL_PERIODS)
 
 
 def county_panel(spark: SparkSession, tables: str) -> DataFrame:
-    """The county-by-year panel 2011-2019 for all counties of all states, as a lazy plan."""
+    """The county-by-year panel 2011-2019 for all counties of all states, checked like the states'."""
     places, observations, codes = _tables(spark, tables, "places", "observations", "codes")
     return panel_ops.build_panel(observations, places, codes, counties_of(places), PANEL_PERIODS)
 
@@ -54,8 +54,8 @@ def build_state_panel(spark: SparkSession, tables: str, output: str | None = Non
     return the saved rows read back with the panel's declared schema."""
     output = output or fresh_path(spark, "state_panel_csv")
     # One row per state and year (the states do not grow with the data), so a
-    # single CSV file is written.
-    write_csv(state_panel(spark, tables).coalesce(1), output)
+    # single CSV file is written; only the finished rows come together for it.
+    write_csv(state_panel(spark, tables).repartition(1), output)
     return read_csv(spark, output, PANEL)
 
 

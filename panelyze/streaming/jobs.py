@@ -20,14 +20,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelyze.operators import observations as obs_ops, panel as panel_ops, validation
 from panelyze.operators.rates import with_rate
 from panelyze.session import materialize
-from panelyze.sources.tables import OBSERVATIONS, PANEL_UPLOADS
+from panelyze.sources.tables import OBSERVATIONS, PANEL, PANEL_UPLOADS
 
 
 def delivery_stream(spark: SparkSession, landing: str, schema: T.StructType,
@@ -84,62 +84,54 @@ def stream_latest_values(spark: SparkSession, landing: str, state: str,
                          files_per_trigger: int = 1) -> DataFrame:
     """Keep the current value of every (place, variable, year).
 
-    The keyed state lives in Spark's state store: per point, the best row so
-    far (latest arrival, then batch, then value), its row count and its
-    distinct values.  Each micro-batch emits the points it changed; they are
-    stored under the micro-batch id and the newest version of a point wins.
-    After each run the current table is written once as a snapshot tagged
-    with the last micro-batch id, so later reads merge that snapshot with the
-    newer micro-batches only, not with every version ever stored.
+    The keyed state lives in Spark's state store: per point and value, its last
+    arrival and its row count, so no state row grows with a point's revisions.
+    Each micro-batch emits the values it changed; they are stored under the
+    micro-batch id and the newest version of each wins.  After each run the
+    current values are written once as a snapshot tagged with the last
+    micro-batch id, so later reads merge that snapshot with the newer
+    micro-batches only, not with every version ever stored.
     """
-    points = (obs_ops.usable_annual_rows(delivery_stream(spark, landing, OBSERVATIONS, files_per_trigger))
-              .groupBy(*obs_ops.POINT_KEY)
-              .agg(F.max(F.struct("ingested_at", "batch_id", "value")).alias("best"),
-                   F.count(F.lit(1)).alias("n_rows"),
-                   F.collect_set("value").alias("values")))
+    values = (obs_ops.usable_annual_rows(delivery_stream(spark, landing, OBSERVATIONS, files_per_trigger))
+              .groupBy(*_VALUE_KEY)
+              .agg(F.max(F.struct("ingested_at", "batch_id")).alias("last"), F.count(F.lit(1)).alias("n_rows")))
 
     def handle(df: DataFrame, epoch: int) -> None:
-        (df.select(*obs_ops.POINT_KEY, F.col("best.value").alias("value"),
-                   F.col("best.ingested_at").alias("ingested_at"), "n_rows",
-                   F.size("values").cast("bigint").alias("n_values"))
-         .write.mode("overwrite").parquet(_epoch_path(state, "points", epoch)))
+        df.write.mode("overwrite").parquet(_epoch_path(state, "values", epoch))
 
-    run(points, state, handle, output_mode="update")
-    last = _stored(spark, f"{state}/points", "epoch int").agg(F.max("epoch")).first()[0]
+    run(values, state, handle, output_mode="update")
+    last = _stored(spark, f"{state}/values", "epoch int").agg(F.max("epoch")).first()[0]
     if last is not None and last != _last_snapshot(spark, state):
-        read_latest_values(spark, state).write.mode("overwrite").parquet(f"{state}/snapshots/upto={last}")
+        _current_values(spark, state).write.mode("overwrite").parquet(f"{state}/snapshots/upto={last}")
     return read_latest_values(spark, state)
 
 
-_POINT_VALUE = ("value", "ingested_at", "n_rows", "n_values")
+_VALUE_KEY = (*obs_ops.POINT_KEY, "value")
+_VALUE_STATE = ("place_id string, variable string, period int, value double, "
+                "last struct<ingested_at: timestamp, batch_id: bigint>, n_rows bigint")
 
 
 def _last_snapshot(spark: SparkSession, state: str) -> int | None:
-    try:
-        return spark.read.parquet(f"{state}/snapshots").agg(F.max("upto")).first()[0]
-    except AnalysisException:
-        return None
+    return _stored(spark, f"{state}/snapshots", "upto int").agg(F.max("upto")).first()[0]
 
 
-def read_latest_values(spark: SparkSession, state: str) -> DataFrame:
-    """The stored point table: the newest snapshot merged with the micro-batches
-    after it; the newest version of every point wins."""
-    try:
-        versions = spark.read.parquet(f"{state}/points")
-    except AnalysisException:
-        # No delivery has been processed yet.
-        return spark.createDataFrame([], OBSERVATIONS).select(
-            "place_id", "variable", F.lit(None).cast("int").alias("period"), "value", "ingested_at",
-            F.lit(None).cast("bigint").alias("n_rows"), F.lit(None).cast("bigint").alias("n_values"))
+def _current_values(spark: SparkSession, state: str) -> DataFrame:
+    """Every value that a point has had: the newest snapshot merged with the micro-batches after it."""
+    versions = _stored(spark, f"{state}/values", f"{_VALUE_STATE}, epoch int")
     snapshot = _last_snapshot(spark, state)
     if snapshot is not None:
-        base = (spark.read.parquet(f"{state}/snapshots/upto={snapshot}")
-                .select(*obs_ops.POINT_KEY, *_POINT_VALUE, F.lit(snapshot).cast("int").alias("epoch")))
-        versions = base.unionByName(versions.where(F.col("epoch") > snapshot)
-                                    .select(*obs_ops.POINT_KEY, *_POINT_VALUE, "epoch"))
-    latest = F.max_by(F.struct(*_POINT_VALUE), "epoch").alias("v")
-    return (versions.groupBy(*obs_ops.POINT_KEY).agg(latest)
-            .select(*obs_ops.POINT_KEY, *[f"v.{c}" for c in _POINT_VALUE]))
+        base = spark.read.parquet(f"{state}/snapshots/upto={snapshot}").withColumn("epoch", F.lit(snapshot))
+        versions = base.unionByName(versions.where(F.col("epoch") > snapshot))
+    newest = F.max_by(F.struct("last", "n_rows"), "epoch").alias("v")
+    return versions.groupBy(*_VALUE_KEY).agg(newest).select(*_VALUE_KEY, "v.last", "v.n_rows")
+
+
+def read_latest_values(spark: SparkSession, state: str) -> DataFrame:
+    """The stored point table: per point the value that arrived last, with its number of rows and values."""
+    best = F.max(F.struct("last.ingested_at", "last.batch_id", "value")).alias("best")
+    return (_current_values(spark, state).groupBy(*obs_ops.POINT_KEY)
+            .agg(best, F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_values"))
+            .select(*obs_ops.POINT_KEY, "best.value", "best.ingested_at", "n_rows", "n_values"))
 
 
 # --- continuous validation -------------------------------------------------------------
@@ -213,101 +205,138 @@ def stream_label_panel(spark: SparkSession, landing: str, state: str,
 # --- a stored county panel kept current --------------------------------------------------
 
 _PANEL_KEY = ["place_id", "period"]
+_BUCKETS = 64
 
 
 def upsert_panel(spark: SparkSession, landing: str, places: DataFrame, codes: DataFrame,
-                 selected: DataFrame, state: str, files_per_trigger: int = 1) -> DataFrame:
+                 selected: DataFrame, state: str, files_per_trigger: int = 1, compact_every: int = 20) -> DataFrame:
     """Keep a stored panel of the ``selected`` places current as deliveries arrive.
 
     The resolved value of every point is keyed state in the state store, and
-    each micro-batch stores the points it changed.  Completeness depends on
-    the periods seen for all places, which can only grow: while a micro-batch
-    adds no new period, only the places it touched can change, so only they
-    are re-judged; when a new period appears, every place is.  Only the
-    differences are merged into the stored panel: changed or new rows as
-    upserts, rows of places that became incomplete as deletes.  Changes are
-    stored under the micro-batch id, which also records which deliveries were
-    applied; replaying a micro-batch rewrites the same changes, and applying a
-    delivery twice changes nothing.
+    each micro-batch stores the points it changed.  Only the places of these
+    points are judged again and have their panel rows written:
+
+    * Values are only ever added, so a complete place stays complete while the
+      years seen for all places stay the same.
+    * When a delivery brings a new year, every complete place that it does not
+      touch lacks that year.  All rows written before are then void, which one
+      stored number tells (``since``, the last micro-batch with a new year).
+
+    Every ``compact_every`` micro-batches, the points and the panel are written
+    as snapshots.  The points' snapshot is partitioned by a hash of the place,
+    so a micro-batch reads only the partitions of its places, and what was
+    stored after the snapshot.
+
+    Everything is stored under the micro-batch id, which also records which
+    deliveries were applied: replaying a micro-batch rewrites the same rows, and
+    applying a delivery twice changes nothing.
     """
     variables = dict(obs_ops.PANEL_VARIABLES)
     names = list(variables)
     obs = delivery_stream(spark, landing, OBSERVATIONS, files_per_trigger)
-    obs = obs.where(F.col("variable").isin(*names)).join(selected.select("place_id"), "place_id", "left_semi")
-    points = (obs_ops.usable_annual_rows(obs)
+    points = (obs_ops.usable_annual_rows(obs, names)
               .groupBy(*obs_ops.POINT_KEY)
               .agg(F.max(F.struct("ingested_at", "batch_id", "value")).alias("best")))
 
     def handle(df: DataFrame, epoch: int) -> None:
-        (df.select(*obs_ops.POINT_KEY, F.col("best.value").alias("value"),
-                   F.col("best.ingested_at").alias("ingested_at"),
-                   F.col("best.batch_id").alias("batch_id"))
+        # Places are selected after rows were combined to points, so a much-observed place is no burden.
+        (df.join(selected.select("place_id"), "place_id", "left_semi")
+         .select(*obs_ops.POINT_KEY, F.col("best.value").alias("value"))
          .write.mode("overwrite").parquet(_epoch_path(state, "points", epoch)))
-        versions = spark.read.parquet(f"{state}/points").where(F.col("epoch") <= epoch)
-        resolved = (versions.groupBy(*obs_ops.POINT_KEY)
-                    .agg(F.max_by("value", "epoch").alias("value")))
-        resolved = materialize(resolved, "stream_resolved_points")
-        (panel_ops.expected_periods(resolved, names)
-         .write.mode("overwrite").parquet(_epoch_path(state, "expected", epoch)))
-        expected = spark.read.parquet(_epoch_path(state, "expected", epoch))
-        if _new_periods(spark, state, epoch, expected):
-            scope = None
-            current = _read_panel(spark, state, before_epoch=epoch)
-        else:
-            scope = spark.read.parquet(_epoch_path(state, "points", epoch)).select("place_id").distinct()
-            resolved = resolved.join(scope, "place_id", "left_semi")
-            current = _read_panel(spark, state, before_epoch=epoch).join(scope, "place_id", "left_semi")
+        changed = spark.read.schema(_POINT).parquet(_epoch_path(state, "points", epoch))
+        _note_periods(spark, state, epoch, panel_ops.expected_periods(changed, names))
+        expected = spark.read.parquet(_epoch_path(state, "expected", epoch)).drop("since")
+
+        touched = changed.select("place_id", _bucket()).distinct()
+        resolved = materialize(_read_points(spark, state, epoch, touched), "stream_resolved_points")
         kept = panel_ops.complete_places(resolved, names, expected=expected)
         new = panel_ops.pivot_variables(
             resolved.where(F.col("period").isin(*panel_ops.DEFAULT_PERIODS)).join(kept, "place_id", "left_semi"),
             variables)
-        new = panel_ops.attach_codes(panel_ops.attach_names(new, places), codes).select(
-            "place_id", "entity", "period", *variables.values(), "code")
-        new = materialize(new, "stream_panel")
-        upserts = new.exceptAll(current).withColumn("op", F.lit("upsert"))
-        deletes = (current.join(new.select(*_PANEL_KEY), _PANEL_KEY, "left_anti")
-                   .withColumn("op", F.lit("delete")))
-        (upserts.unionByName(deletes)
-         .write.mode("overwrite").parquet(_epoch_path(state, "changes", epoch)))
+        (panel_ops.attach_codes(panel_ops.attach_names(new, places), codes).select(*PANEL.fieldNames())
+         .write.mode("overwrite").parquet(_epoch_path(state, "panel", epoch)))
+        if (epoch + 1) % compact_every == 0:
+            (_read_points(spark, state, epoch).withColumn("bucket", _bucket()).repartition("bucket")
+             .sortWithinPartitions("place_id").write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{state}/point_snapshots/upto={epoch}"))
+            _read_panel(spark, state, before=epoch).write.mode("overwrite").parquet(f"{state}/panel_snapshots/upto={epoch}")
 
     run(points, state, handle, output_mode="update")
     return _read_panel(spark, state)
 
 
-def _new_periods(spark: SparkSession, state: str, epoch: int, expected: DataFrame) -> bool:
-    """True when ``expected`` holds a period that the previous micro-batch's
-    expected periods lacked, or when there is no previous micro-batch.  Both
-    tables have one row per variable."""
-    try:
-        earlier = spark.read.parquet(_epoch_path(state, "expected", epoch - 1)).collect()
-    except AnalysisException:
-        return True
-    before = {r["variable"]: set(r["periods"]) for r in earlier}
-    now = {r["variable"]: set(r["periods"]) for r in expected.collect()}
-    return any(not now[v] <= before.get(v, set()) for v in now)
+_POINT = "place_id string, variable string, period int, value double"
 
 
-_PANEL_CHANGE = T.StructType([
-    T.StructField("place_id", T.StringType()), T.StructField("entity", T.StringType()),
-    T.StructField("period", T.IntegerType()), T.StructField("population", T.LongType()),
-    T.StructField("income", T.DoubleType()), T.StructField("age", T.DoubleType()),
-    T.StructField("incidents", T.LongType()), T.StructField("code", T.StringType()),
-    T.StructField("op", T.StringType()), T.StructField("epoch", T.LongType()),
-])
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("place_id"), F.lit(_BUCKETS)).cast("int").alias("bucket")
 
 
-def _read_panel(spark: SparkSession, state: str, before_epoch: int | None = None) -> DataFrame:
-    """The stored panel: the newest change of every row, deletes removed."""
-    try:
-        changes = spark.read.schema(_PANEL_CHANGE).parquet(f"{state}/changes")
-    except AnalysisException:
-        # Before the first micro-batch has stored changes the panel is empty.
-        changes = spark.createDataFrame([], _PANEL_CHANGE)
-    if before_epoch is not None:
-        changes = changes.where(F.col("epoch") < before_epoch)
-    cols = ["entity", "population", "income", "age", "incidents", "code", "op"]
-    newest = F.max_by(F.struct(*cols), "epoch").alias("c")
-    return (changes.groupBy(*_PANEL_KEY).agg(newest)
-            .where(F.col("c.op") == "upsert")
-            .select("place_id", "c.entity", "period", "c.population", "c.income", "c.age",
-                    "c.incidents", "c.code"))
+def _newest(spark: SparkSession, path: str, before: int | None = None) -> int:
+    """The number of the newest snapshot below ``path``, or -1."""
+    found = _stored(spark, path, "upto int")
+    if before is not None:
+        found = found.where(F.col("upto") < before)
+    newest = found.agg(F.max("upto")).first()[0]
+    return -1 if newest is None else newest
+
+
+def _read_points(spark: SparkSession, state: str, epoch: int, touched: DataFrame | None = None) -> DataFrame:
+    """The value of every point after micro-batch ``epoch``, of all places or only of those in ``touched``."""
+    snapshot = _newest(spark, f"{state}/point_snapshots", before=epoch)
+    later = spark.read.schema(f"{_POINT}, epoch int").parquet(f"{state}/points").where(
+        (F.col("epoch") > snapshot) & (F.col("epoch") <= epoch))
+    if touched is not None:
+        later = later.join(touched, "place_id", "left_semi")
+    if snapshot >= 0:
+        base = spark.read.schema(f"{_POINT}, bucket int").parquet(f"{state}/point_snapshots/upto={snapshot}")
+        if touched is not None:
+            # At most one number per bucket; it prunes the folders that are read.
+            buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+            base = base.where(F.col("bucket").isin(buckets)).join(touched.select("place_id"), "place_id", "left_semi")
+        later = later.unionByName(base.drop("bucket").withColumn("epoch", F.lit(snapshot)))
+    return later.groupBy(*obs_ops.POINT_KEY).agg(F.max_by("value", "epoch").alias("value"))
+
+
+def _note_periods(spark: SparkSession, state: str, epoch: int, seen: DataFrame) -> None:
+    """Store the years seen so far per variable, and the last micro-batch that brought a new one.
+
+    These tables have one row per variable.
+    """
+    stored = _stored(spark, f"{state}/expected", "variable string, periods array<int>, since int, epoch int")
+    earlier = {r["variable"]: r for r in stored.where(F.col("epoch") == _last_before(stored, epoch)).collect()}
+    rows, since = [], max((r["since"] for r in earlier.values()), default=0)
+    for r in seen.collect():
+        before = set(earlier[r["variable"]]["periods"]) if earlier else set()
+        if not set(r["periods"]) <= before:
+            since = epoch
+        rows.append((r["variable"], sorted(before | set(r["periods"]))))
+    (spark.createDataFrame([(*r, since) for r in rows], "variable string, periods array<int>, since int")
+     .coalesce(1).write.mode("overwrite").parquet(_epoch_path(state, "expected", epoch)))
+
+
+def _last_before(stored: DataFrame, epoch: int) -> int:
+    last = stored.where(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
+    return -1 if last is None else last
+
+
+def _read_panel(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
+    """The stored panel: the newest version of every row written since the last new year.
+
+    ``before`` limits the choice of snapshots, so that one can be written anew.
+    """
+    expected = _stored(spark, f"{state}/expected", "since int, epoch int")
+    since = expected.agg(F.max("since")).first()[0]
+    if since is None:
+        return spark.createDataFrame([], PANEL)
+    epoch = T.StructField("epoch", T.IntegerType())
+    rows = spark.read.schema(T.StructType([*PANEL.fields, epoch])).parquet(f"{state}/panel")
+    snapshot = _newest(spark, f"{state}/panel_snapshots", before)
+    if snapshot >= since:
+        base = spark.read.schema(PANEL).parquet(f"{state}/panel_snapshots/upto={snapshot}").withColumn("epoch", F.lit(snapshot))
+        rows = rows.where(F.col("epoch") > snapshot).unionByName(base)
+    else:
+        rows = rows.where(F.col("epoch") >= since)
+    rest = [c for c in PANEL.fieldNames() if c not in _PANEL_KEY]
+    return (rows.groupBy(*_PANEL_KEY).agg(F.max_by(F.struct(*rest), "epoch").alias("row"))
+            .select(*_PANEL_KEY, "row.*").select(*PANEL.fieldNames()))

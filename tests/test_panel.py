@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelyze.operators import panel as panel_ops
-from panelyze.sources.tables import CODES, OBSERVATIONS, PLACES
+from panelyze.operators.observations import PANEL_VARIABLES
+from panelyze.sources.tables import CODES, OBSERVATIONS, PLACES, read_table
 
 VARS = {"persons_count": "population", "income_median": "income",
         "age_median": "age", "incident_count": "incidents"}
@@ -83,3 +85,10 @@ def test_incomplete_places_lists_missing_years(spark, places):
     assert got[("s2", "persons_count")] == [2010]
     assert got[("s3", "age_median")] == [2010, 2011]
     assert not any(k[0] == "s1" for k in got)
+
+
+def test_few_and_many_places_resolve_alike(spark, data_dir):
+    observations = read_table(spark, f"{data_dir}/odd", "observations")
+    places = read_table(spark, f"{data_dir}/odd", "places").where("place_type = 'State'")
+    one, two = (panel_ops.resolved_for(observations, places, list(PANEL_VARIABLES), few=few).collect() for few in (0, 10_000))
+    assert one and Counter(map(tuple, one)) == Counter(map(tuple, two))

@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelyze.operators import observations as obs_ops, panel as panel_ops, validation
@@ -77,18 +78,19 @@ def test_batch_summary_and_validation_streams(spark, scratch_dir):
     assert {r["reason"] for r in quarantine.collect()} == {"missing_value", "unknown_place"}
 
 
-def test_upsert_panel_removes_places_that_become_incomplete(spark, scratch_dir):
+@pytest.mark.parametrize("compact_every", [20, 1])
+def test_upsert_panel_removes_places_that_become_incomplete(spark, scratch_dir, compact_every):
     ds = _deliveries(spark)
     places = _places(spark)
     codes = spark.createDataFrame([("One", "O1")], CODES)
     counties = places.where(F.col("place_type") == "County")
     landing, state = os.path.join(scratch_dir, "land"), os.path.join(scratch_dir, "state")
     _land(ds[:2], landing)
-    first = jobs.upsert_panel(spark, landing, places, codes, counties, state)
+    first = jobs.upsert_panel(spark, landing, places, codes, counties, state, compact_every=compact_every)
     assert {r["place_id"] for r in first.collect()} == {"k1", "k2"}
     _land(ds[2:], landing, start=2)
     _land(ds[2:], landing, start=3)          # the same delivery arrives twice
-    got = jobs.upsert_panel(spark, landing, places, codes, counties, state)
+    got = jobs.upsert_panel(spark, landing, places, codes, counties, state, compact_every=compact_every)
     everything = ds[0].unionByName(ds[1]).unionByName(ds[2])
     resolved = panel_ops.resolved_for(everything, counties, list(VARS), materialize=False)
     kept = panel_ops.complete_places(resolved, list(VARS))
@@ -98,6 +100,13 @@ def test_upsert_panel_removes_places_that_become_incomplete(spark, scratch_dir):
     expected = panel_ops.attach_codes(panel_ops.attach_names(expected, places), codes)
     assert _same(got, expected)
     assert {r["place_id"] for r in got.collect()} == {"k1"}
+    assert os.path.isdir(os.path.join(state, "panel_snapshots")) == (compact_every == 1)
+    # The year that k2 lacked arrives late, with nothing new for k1.
+    late = [("k2", v, "2013", 7.0, None, "m", 4, dt.datetime(2021, 1, 1)) for v in VARS]
+    _land([spark.createDataFrame(late, OBSERVATIONS)], landing, start=4)
+    again = jobs.upsert_panel(spark, landing, places, codes, counties, state, compact_every=compact_every).collect()
+    assert sorted((r["place_id"], r["period"]) for r in again) == [(k, y) for k in ("k1", "k2") for y in (2011, 2012, 2013)]
+    assert {r["population"] for r in again if r["period"] == 2013} == {5, 7}
 
 
 def test_labels_follow_the_yearly_average(spark, scratch_dir):
