@@ -134,7 +134,7 @@ def rake_table(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], pow
 
 def mix(documents: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None,
         keep_share: float = 0.8, power: float = 0.7, local_cells: int = 150_000, seed: int = 17) -> DataFrame:
-    """Add n_tokens, topic (if absent), probability, weight and ``sampled``.
+    """Add n_tokens, topic (if absent), probability, weight and ``sampled``, in place of columns so named.
 
     ``targets`` maps a dimension to its values' token shares.  A dimension
     without targets aims at its own shares flattened by ``power``.  Every value
@@ -142,6 +142,8 @@ def mix(documents: DataFrame, targets: Mapping[str, Mapping[str, float]] | None
     as a table.  ``weight`` is the raked factor over the probability: weighted
     totals of the sample estimate the target mix without bias.
     """
+    # Columns of these names would clash with those that are added.
+    documents = documents.drop("n_tokens", "probability", "weight", "sampled", *[f"_{d}" for d in DIMENSIONS])
     docs = documents.withColumn("n_tokens", count_words(F.col("text")))
     if "topic" not in documents.columns:
         docs = docs.withColumn("topic", text_form(F.coalesce(F.col("text"), F.lit("")), F.col("n_tokens")))

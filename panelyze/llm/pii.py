@@ -14,6 +14,7 @@ empty texts have no spans; positions are code points, the end is exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -81,6 +82,28 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _walk(items: Column, none: Column, step: Callable[[Column, Column], tuple[Column, Column, Column]],
+          run: int = 512) -> Column:
+    """Carry a position ``at`` from 0 through an array, and gather ``out``.
+
+    ``step(at, item)`` gives the next position, whether to add something, and
+    what.  An array is copied whenever it grows, so items are taken in runs and
+    only each run's result is added to the long one.
+    """
+
+    def add(acc: Column, item: Column) -> Column:
+        at, wanted, value = step(acc["at"], item)
+        return F.struct(at.alias("at"), F.when(wanted, F.concat(acc["out"], F.array(value))).otherwise(acc["out"]).alias("out"))
+
+    def join(acc: Column, first: Column) -> Column:
+        part = F.aggregate(F.slice(items, first, run), F.struct(acc["at"].alias("at"), none.alias("out")), add)
+        return F.transform(F.array(part), lambda p: F.struct(
+            p["at"].alias("at"), F.concat(acc["out"], p["out"]).alias("out")))[0]
+
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(run))
+    return F.aggregate(firsts, F.struct(F.lit(0).alias("at"), none.alias("out")), join)
+
+
 def _spans(text: Column, kind: str, pattern: str, base: bool) -> Column:
     """All leftmost non-overlapping matches of ``pattern`` that pass the kind's check.
 
@@ -90,17 +113,15 @@ def _spans(text: Column, kind: str, pattern: str, base: bool) -> Column:
     pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                         lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")))
 
-    def step(acc: Column, piece: Column) -> Column:
-        start = acc["at"] + piece["gap"]
+    def step(at: Column, piece: Column) -> tuple[Column, Column, Column]:
+        start = at + piece["gap"]
         stop = start + F.length(piece["hit"])
         span = F.struct(start.alias("start"), stop.alias("stop"), F.lit(KINDS.index(kind)).alias("kind"),
                         F.lit(base).alias("base"), piece["hit"].alias("value"))
-        return F.struct(stop.alias("at"), F.when(
-            piece["hit"].isNotNull() & _valid(kind, piece["hit"]),
-            F.concat(acc["out"], F.array(span))).otherwise(acc["out"]).alias("out"))
+        return stop, piece["hit"].isNotNull() & _valid(kind, piece["hit"]), span
 
     none = F.array().cast(_SPAN)
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda acc: acc["out"])
+    found = _walk(pieces, none, step)["out"]
     return F.when(text.rlike(_HINTS[kind]), found).otherwise(none)
 
 
@@ -121,7 +142,7 @@ def candidates(documents: DataFrame) -> DataFrame:
                           range(len(KINDS)), F.lit(False))
 
         return F.struct(
-            s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"), s["base"].alias("base"),
+            s["start"].alias("start"), s["kind"].alias("kind"), s["stop"].alias("stop"), s["base"].alias("base"),
             (s["base"] | s["kind"].isin(KINDS.index("id"), KINDS.index("secret"))).alias("regex"),
             choose(_GAZETTEER, s["value"]).alias("gazetteer"),
             choose(_CUES, before).alias("context"),
@@ -196,13 +217,16 @@ def fit_classifier(found: DataFrame) -> SpanClassifier:
 
 
 def find_spans(documents: DataFrame, classifier: SpanClassifier | None = None, column: str = "spans") -> DataFrame:
-    """Add the spans as ``column``, sorted by start and kind: array of (start, stop, kind, base)."""
-    found = candidates(documents)
+    """Add the spans as ``column``, sorted by start and kind: array of (start, stop, kind, base).
+
+    Rows are carried along as one value, so their columns may have any names;
+    one named ``column`` is replaced.
+    """
+    found = candidates(documents.select(F.struct("*").alias("row"), "text"))
     model = classifier or fit_classifier(found)
-    return (found.withColumn(column, F.transform(
-        F.filter("candidates", lambda c: c["base"] | model.accepts(c)),
-        lambda c: F.struct(*[c[n].alias(n) for n in ("start", "stop", "kind", "base")])))
-        .drop("candidates"))
+    spans = F.transform(F.filter("candidates", lambda c: c["base"] | model.accepts(c)),
+                        lambda c: F.struct(*[c[n].alias(n) for n in ("start", "stop", "kind", "base")]))
+    return found.select(*[F.col("row")[c].alias(c) for c in documents.columns if c != column], spans.alias(column))
 
 
 def kind_name(kind: Column) -> Column:
@@ -219,12 +243,10 @@ def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; of overlapping
     spans the first names the whole stretch."""
 
-    def step(acc: Column, s: Column) -> Column:
-        ahead = s["start"] >= acc["at"]
-        piece = F.concat(F.substr(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit("["), kind_name(s["kind"]), F.lit("]"))
-        return F.struct(F.greatest(acc["at"], s["stop"]).alias("at"),
-                        F.when(ahead, F.concat(acc["out"], piece)).otherwise(acc["out"]).alias("out"))
+    def step(at: Column, s: Column) -> tuple[Column, Column, Column]:
+        piece = F.concat(F.substr(text, at + 1, s["start"] - at), F.lit("["), kind_name(s["kind"]), F.lit("]"))
+        return F.greatest(at, s["stop"]), s["start"] >= at, piece
 
-    return F.when(F.size(spans) > 0, F.aggregate(
-        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-        lambda acc: F.concat(acc["out"], F.substr(text, acc["at"] + 1)))).otherwise(text)
+    walked = _walk(spans, F.array().cast("array<string>"), step)
+    return F.when(F.size(spans) > 0, F.transform(F.array(walked), lambda w: F.concat(
+        F.array_join(w["out"], ""), F.substr(text, w["at"] + 1)))[0]).otherwise(text)

@@ -10,7 +10,7 @@ The queries are a stated set that is compared with all rows, so the work is
 their product; the trees only save part of it.  Defined results: vectors that
 are NULL or hold a NULL, NaN or infinite component take no part; shorter
 vectors count as padded with zeros; ties go to the smaller id; rows with the
-query's own id are not its neighbours.
+query's own id are not its neighbours.  Scores must fit 64 bits.
 """
 
 from __future__ import annotations
@@ -79,7 +79,11 @@ class DualSearch:
 
     def __init__(self, queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray, k: int):
         self.queries, self.query_ids, self.data, self.data_ids, self.k = queries, query_ids, data, data_ids, k
-        self.best = np.full((len(queries), k), -np.inf)
+        # Beyond 2^53, sums of products are exact as 64-bit whole numbers only.
+        self.none: float = -np.inf
+        if np.abs(queries).max(initial=0) * np.abs(data).max(initial=0) * max(queries.shape[1], 1) >= 2 ** 53:
+            self.queries, self.data, self.none = queries.astype(np.int64), data.astype(np.int64), np.iinfo(np.int64).min
+        self.best = np.full((len(queries), k), self.none, self.queries.dtype)
         self.found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.walk(cover_tree(queries), [cover_tree(data)])
 
@@ -103,13 +107,13 @@ class DualSearch:
 
     def compare(self, q: np.ndarray, d: np.ndarray) -> None:
         scores = self.queries[q] @ self.data[d].T
-        scores[self.query_ids[q][:, None] == self.data_ids[d][None, :]] = -np.inf
+        scores[self.query_ids[q][:, None] == self.data_ids[d][None, :]] = self.none
         both = np.hstack([self.best[q], scores])
         if both.shape[1] > self.k:
             both = np.partition(both, both.shape[1] - self.k, axis=1)[:, -self.k:]
         both.sort(axis=1)
         self.best[q] = both
-        i, j = np.nonzero((scores >= both[:, :1]) & (scores > -np.inf))
+        i, j = np.nonzero((scores >= both[:, :1]) & (scores > self.none))
         self.found.append((q[i], d[j], scores[i, j]))
 
     def result(self) -> pd.DataFrame:
@@ -134,8 +138,6 @@ def search_blocks(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.DataF
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
     width = max(max(map(len, queries["v"])), max(map(len, data["v"])))
     q, d = _matrix(queries["v"], width), _matrix(data["v"], width)
-    if np.abs(q).max(initial=0) * np.abs(d).max(initial=0) * max(width, 1) >= 2 ** 53:
-        raise ValueError("components are too large for exact inner products")
     return DualSearch(q, queries["id"].to_numpy(), d, data["id"].to_numpy(), k).result()
 
 

@@ -106,13 +106,30 @@ def test_spelling_probabilities_sum_to_at_most_one():
 
 def test_personal_data(spark):
     texts = [None, "", "mail a_b@c.de_d@e.fr or x@y", "ip 1.2.3.4.5.6.7.8 and 999.1.1.1", "card 4111 1111 1111 1111!",
-             "call +1 (555) 123-4567 ", "é + 4111-1111-1111-1112 " + "9" * 3000, 'token = "abcdef123456ghij"']
+             "call +1 (555) 123-4567 ", "192.168.1.1@mail.example.com 10.0.0.1", "a@b.cd " * 1500, "é + 4111-1111-1111-1112 " + "9" * 3000, 'token = "abcdef123456ghij"']
     found = pii.find_spans(spark.createDataFrame(list(enumerate(texts)), SCHEMA))
     base = pii.span_list(F.filter("spans", lambda s: s["base"]))
     for r in found.select("doc_id", base.alias("b"), pii.redact(F.col("text"), F.col("spans")).alias("t")).collect():
         assert r.b == ",".join(f"{k}:{a}:{b}" for k, a, b in brute.personal_data(texts[r.doc_id]))
         if r.doc_id == 4:
             assert r.t == "card [card]!"
+        if r.doc_id == 7:
+            assert r.t == "[email] " * 1500
+
+
+def test_clashing_columns(spark):
+    """Columns named like the operators' own are kept or replaced, and never break them."""
+    docs = spark.createDataFrame([(1, "write to a@b.cd", "s", "en", 0.5, "x", 7)], SCHEMA +
+                                 ", source string, lang string, probability double, candidates string, _source int")
+    assert pii.find_spans(docs).select("candidates", F.size("spans")).first() == ("x", 1)
+    assert mixing.mix(docs, keep_share=1.0).first()["probability"] == pytest.approx(1.0)
+
+
+def test_very_large_components(spark):
+    data = [(i, [float(i * 2 ** 28 + 1), 3.0]) for i in range(1, 9)]
+    got = topk.top_k(spark.createDataFrame(data, "vec_id long, vector array<double>"), F.col("vec_id") == 5, k=2).collect()
+    want = sorted(((int(x) * int(data[4][1][0]) + 9, i) for i, (x, _) in data if i != 5), reverse=True)[:2]
+    assert [(r["score"], r["vec_id"]) for r in got] == want
 
 
 def test_quality(documents, rows):
