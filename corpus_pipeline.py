@@ -3,6 +3,12 @@
 The stages run in order.  Each takes the documents its predecessor kept and is
 stored before the next one reads it, so a lost executor repeats one stage's
 tasks at most.  All stages but the last return the columns of ``documents``.
+
+Every stage takes odd rows as they come.  A NULL or empty text is not toxic, has
+no copies and no personal data, and is packed as its end token alone.  Rows with
+equal ids are judged each, but for near copies they count as one document.  Of
+equally near copies the smallest id stays.  An empty table gives an empty result.
+Further columns are carried along, whatever their names.
 """
 
 from __future__ import annotations
@@ -18,8 +24,8 @@ from panelyze.sources.tables import table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on the labels table rates toxic."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    scored = toxicity.score(docs, toxicity.fit(docs, labels), "_toxicity")
-    return scored.where(F.col("_toxicity") < 0.3).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return toxicity.score(rows, toxicity.fit(docs, labels)).where(F.col("score") < 0.3).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,15 +37,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
-    found = pii.find_spans(docs, column="_spans")
-    text = pii.redact(F.col("text"), F.col("_spans"))
-    return (found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-            .select(*docs.columns))
+    found = pii.find_spans(docs.select(F.struct("*").alias("row"), "text"))
+    redacted = found.select("row", pii.redact(F.col("text"), F.col("spans")).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return redacted.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and text forms meet their target shares."""
-    return mixing.mix(docs).where("sampled").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source", "lang")
+    return mixing.mix(rows).where("sampled").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
