@@ -57,6 +57,7 @@ class Encoder:
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=_PATTERN, mergeable_ranks=table,
                                           special_tokens={_SPECIAL: len(table)})
         self.line_end = table[b"\n"]
+        self.draws = token_draws(self.encoding.n_vocab)
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str, **options: object) -> np.ndarray:
@@ -129,21 +130,24 @@ class Bm25Shard:
         return found[np.argsort(-scores[found], kind="stable")]
 
 
-def lexical_key(ids: np.ndarray) -> bytes:
+def token_draws(vocabulary: int) -> np.ndarray:
+    """Four fixed random orders of all token ids, in which rare tokens, listed last by a vocabulary, tend to come first."""
+    ids = np.arange(vocabulary, dtype=np.uint64)
+    orders = []
+    for salt in range(1, 5):
+        mixed = (ids + np.uint64(salt << 32)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        orders.append(-np.log(((mixed >> np.uint64(11)).astype(float) + 1) / (1 << 53)) / np.log(ids + 2.0) ** 2)
+    return np.stack(orders)
+
+
+def lexical_key(ids: np.ndarray, draws: np.ndarray) -> bytes:
     """Four tokens of the text by which similar texts sort together.
 
-    Each is the first of the text's tokens in a fixed random order, so two texts
-    share it as often as they share tokens.  Rare tokens, which a vocabulary
-    lists last, tend to come first.
+    Each is the first of the text's tokens in one of the random orders, so two
+    texts share it as often as they share tokens.
     """
-    found = np.unique(ids).astype(np.uint64)
-    key = []
-    for salt in range(1, 5):
-        mixed = (found + np.uint64(salt << 32)) * np.uint64(0x9E3779B97F4A7C15)
-        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        draws = -np.log(((mixed >> np.uint64(11)).astype(float) + 1) / (1 << 53)) / np.log(found + 2.0) ** 2
-        key.append(found[draws.argmin()])
-    return np.array(key, ">u4").tobytes()
+    return ids[draws[:, ids].argmin(axis=1)].astype(">u4").tobytes()
 
 
 def fill_windows(rests: list[np.ndarray], window: int) -> list[list[tuple[int, int, int]]]:
@@ -213,7 +217,7 @@ def pack(documents: DataFrame, ranks: bytes, window: int = 1024, end_id: int = 0
                     ids = np.frombuffer(data + end, "<u4")
                     for start in range(0, len(ids), window):
                         piece = ids[start:start + window]
-                        key = lexical_key(piece) if len(piece) < window else None
+                        key = lexical_key(piece, encoder.draws) if len(piece) < window else None
                         out.append((doc_id, start, len(piece), piece.tobytes(), len(ids), sequence, 0, key))
                         sequence += 1
                 yield batch_of(out, "key")
