@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,6 +93,17 @@ def _sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     return out
 
 
+def text_slices(texts: pa.Array, most: int = 8_000_000) -> Iterator[tuple[int, int]]:
+    """(start, number of rows) of slices with up to 4000 texts and about ``most`` bytes."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = min(max(int(np.searchsorted(ends, before + most)), first + 1), first + 4000, len(texts))
+        yield first, last - first
+        first = last
+
+
 def bitmap(shingles: np.ndarray, level: int) -> np.ndarray:
     """Per bit, whether an odd number of shingles hash to it; 192 * 2^level bits."""
     bits = _BITS << level
@@ -232,13 +244,15 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     """(doc_id, n_shingles, component_id) for every row of (doc_id, text)."""
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(docs, width))
-    buckets = max(1, docs.count() // 4000)
+    # With many buckets, a document's prefix shingles fall into one each at any corpus size, so
+    # what is sent grows in proportion to the corpus.
+    buckets = max(256, docs.count() // 4000)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sizes (bucket -1), exact copies (-2: document and first copy) and prefix shingles by bucket."""
         for batch in batches:
-            for at in range(0, batch.num_rows, 4000):
-                part = batch.slice(at, 4000)
+            for at, rows_here in text_slices(batch.column(1)):
+                part = batch.slice(at, rows_here)
                 ids = part.column(0).to_pylist()
                 sets = shingle_sets([t or b"" for t in part.column(1).to_pylist()], width)
                 first: dict[bytes, int] = {}
