@@ -39,7 +39,7 @@ _PLACES = 8
 _STEPS = 33
 _END = 0x20
 _LEAD = 5  # empty bytes before each text, as many as the longest context of bytes
-_BLOCK = 1 << 18
+_BLOCK = 1 << 17
 
 _GROUPS = 4
 _COUNTS = [f"c{i}" for i in range(_GROUPS)]
@@ -146,10 +146,11 @@ class Running:
                     node = node * 2 + bit
 
 
-def count_bits(texts: list[bytes]) -> np.ndarray:
-    """How often each half byte followed each predictor's context (predictors x slots)."""
-    total = np.zeros((_PREDICTORS, _SLOTS), np.uint32)
-    for first, last in blocks(texts, 4 * _BLOCK):
+def count_bits(texts: list[bytes], total: np.ndarray | None = None) -> np.ndarray:
+    """How often each half byte followed each predictor's context (predictors x slots), added to ``total``."""
+    if total is None:
+        total = np.zeros((_PREDICTORS, _SLOTS), np.uint32)
+    for first, last in blocks(texts, 8 * _BLOCK):
         running = Running(texts[first:last])
         for half, slots in running.halves(np.flatnonzero(running.places < _PLACES)):
             for own, slot in zip(total, slots, strict=True):
@@ -288,8 +289,7 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = None
     for batch in batches:
         for data in batch.column(0).to_pylist():
-            found = count_bits(_training_texts(data))
-            total = found if total is None else total + found
+            total = count_bits(_training_texts(data), total)
     if total is not None:
         for number, part in enumerate(np.split(total.ravel(), _SLICES)):
             packed = pa.compress(part.tobytes(), "zstd", asbytes=True)
@@ -364,7 +364,7 @@ def score_documents(documents: DataFrame, held_out: Column, group: str | None =
     fold = F.coalesce(held_out, F.lit(True))
     part = F.lit(0)
     if group:
-        names = [r[0] for r in documents.where(F.col(group).isNotNull()).groupBy(group).count()
+        names = [r[0] for r in documents.where(F.col(group).isNotNull() & ~fold).groupBy(group).count()
                  .orderBy(F.desc("count"), group).limit(_GROUPS - 1).collect()]
         for i, name in enumerate(names, 1):
             part = F.when(F.col(group).eqNullSafe(F.lit(name)), i).otherwise(part)

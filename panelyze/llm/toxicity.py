@@ -262,7 +262,9 @@ def score(documents: DataFrame, model: ToxicityModel, column: str = "score") ->
     @F.pandas_udf("double")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            out = [shared.value.score([words_of(t) for t in texts.iloc[i:i + 4000]]) for i in range(0, len(texts), 4000)]
+            # Slices of about two million characters, so that long texts need no more memory than short ones.
+            slices = texts.fillna("").str.len().cumsum() // 2_000_000
+            out = [shared.value.score([words_of(t) for t in part]) for _, part in texts.groupby(slices, sort=False)]
             yield pd.Series(np.concatenate(out) if out else [], dtype="float64")
 
     return documents.withColumn(column, scores("text"))
