@@ -1,7 +1,8 @@
 """Exact Jaccard join of word n-gram sets, returned as groups of linked documents.
 
 1.  Two sets that are alike enough share a shingle among the rarest few of
-    either (their prefixes), so documents meet in one tile per prefix shingle.
+    either (their prefixes), so documents meet in one tile per prefix shingle
+    that more than one of them has.
 2.  In a tile they are ordered by set size and compared only within the size
     band that the threshold allows.  Each carries a hashed bitmap with the
     parity of its shingles; differing bits bound the overlap from above.  Tiles
@@ -21,12 +22,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -156,19 +159,97 @@ def common_shingles(documents: DataFrame, width: int, sample: int = 4000) -> np.
     return values[counts >= max(4, len(sets) // 500)]
 
 
+def _deal(tile: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket with the places of its tiles, in a fixed order."""
+    bucket = ((tile >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((tile, bucket))
+    cuts = np.flatnonzero(np.append(True, np.diff(bucket[order]) > 0)) if len(order) else []
+    for own in np.split(order, cuts[1:]) if len(order) else []:
+        yield int(bucket[own[0]]), own
+
+
+@dataclass
+class Slice:
+    """The tiles of some documents of one level, with the documents' ids, set sizes and bitmaps."""
+
+    tile: np.ndarray
+    row: np.ndarray
+    ids: np.ndarray
+    sizes: np.ndarray
+    maps: np.ndarray
+
+    def pack(self) -> bytes:
+        parts = (self.tile, self.row.astype(np.uint32), self.ids, self.sizes, self.maps)
+        return zstandard.compress(b"".join(np.ascontiguousarray(x).tobytes() for x in parts), 1)
+
+    @classmethod
+    def unpack(cls, data: bytes, n: int, level: int) -> Slice:
+        raw, words = zstandard.decompress(data), (_BITS << level) // 64
+        docs = (len(raw) - 12 * n) // (16 + 8 * words)
+        tile, row = np.frombuffer(raw, np.uint64, n), np.frombuffer(raw, np.uint32, n, 8 * n).astype(np.int64)
+        rest = np.frombuffer(raw[12 * n:], np.int64)
+        return cls(tile, row, rest[:docs], rest[docs:2 * docs], rest[2 * docs:].view(np.uint64).reshape(docs, words))
+
+    def only(self, places: np.ndarray) -> Slice:
+        """These tiles, with the documents that have one of them."""
+        docs, row = np.unique(self.row[places], return_inverse=True)
+        return Slice(self.tile[places], row, self.ids[docs], self.sizes[docs], self.maps[docs])
+
+
+def _ask(buckets: int):
+    """Send every slice's tile hashes, without documents, to their buckets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, level, n, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                tile = Slice.unpack(data, n, level).tile
+                rows = [(bucket, level, part, tile[own].astype(np.uint32).tobytes()) for bucket, own in _deal(tile, buckets)]
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(
+                    zip(*rows, strict=True), (pa.int32(), pa.int32(), pa.int64(), pa.binary()), strict=True)],
+                    names=["bucket", "level", "part", "data"])
+
+    return run
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """One bit per tile sent: whether more than one document has it."""
+    sent = [np.frombuffer(d, np.uint32) for d in asked["data"].to_pylist()]
+    _, code, count = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
+    shared = np.split(count[code] > 1, np.cumsum(list(map(len, sent)))[:-1])
+    return pa.table([asked["part"], asked["level"], asked["bucket"], pa.array([np.packbits(x).tobytes() for x in shared], pa.binary())],
+                    names=["part", "level", "bucket", "shared"])
+
+
+def _send(buckets: int):
+    """Send documents with their bitmaps to the buckets of the tiles that they share."""
+
+    def run(held: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = []
+        shared = dict(zip(answers["bucket"].to_pylist(), answers["shared"].to_pylist(), strict=True))
+        for level, n, data in zip(*(held[c].to_pylist() for c in ("level", "n", "data")), strict=True):
+            own = Slice.unpack(data, n, level)
+            for bucket, places in _deal(own.tile, buckets):
+                places = places[np.unpackbits(np.frombuffer(shared[bucket], np.uint8), count=len(places)).astype(bool)]
+                if len(places):
+                    rows.append((bucket, level, len(places), own.only(places).pack()))
+        columns = list(zip(*rows, strict=True)) or [()] * 4
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.int64(), pa.binary()), strict=True)],
+                        names=["bucket", "level", "n", "data"])
+
+    return run
+
+
 def _meet(percent: int):
     """Candidate and certain edges among the documents of one bucket of tiles."""
 
     def meet(sent: pa.Table) -> pa.Table:
-        words, parts, first = (_BITS << sent["level"][0].as_py()) // 64, [], 0
-        for n, raw in zip(sent["n"].to_pylist(), sent["data"].to_pylist(), strict=True):
-            raw = zstandard.decompress(raw)
-            docs = (len(raw) - 8 * n) // (16 + 8 * words)
-            parts.append((np.frombuffer(raw, np.uint32, n), np.frombuffer(raw, np.uint32, n, 4 * n).astype(np.int64) + first,
-                          np.frombuffer(raw, np.int64, docs, 8 * n), np.frombuffer(raw, np.int64, docs, 8 * n + 8 * docs),
-                          np.frombuffer(raw, np.uint64, docs * words, 8 * n + 16 * docs).reshape(docs, words)))
-            first += docs
+        level, first, parts = sent["level"][0].as_py(), 0, []
+        for n, data in zip(sent["n"].to_pylist(), sent["data"].to_pylist(), strict=True):
+            part = Slice.unpack(data, n, level)
+            parts.append((part.tile, part.row + first, part.ids, part.sizes, part.maps))
+            first += len(part.ids)
         tile, row, ids, sizes, maps = (np.concatenate(x) for x in zip(*parts, strict=True))
+        words = maps.shape[1]
         doc, size = ids[row], sizes[row]
         order = np.lexsort((doc, size, tile))
         tile, doc, size, row = tile[order], doc[order], size[order], row[order]
@@ -244,26 +325,26 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     """(doc_id, n_shingles, component_id) for every row of (doc_id, text)."""
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(docs, width))
-    # With many buckets, a document's prefix shingles fall into one each at any corpus size, so
-    # what is sent grows in proportion to the corpus.
-    buckets = max(256, docs.count() // 4000)
+    buckets = max(1, docs.count() // 16_000)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sizes (bucket -1), exact copies (-2: document and first copy) and prefix shingles by bucket."""
+        """Sizes (kind 0), exact copies (1: document and first copy) and slices of tiles (2)."""
+        context = TaskContext.get()
+        number = (context.partitionId() if context else 0) << 33
         for batch in batches:
             for at, rows_here in text_slices(batch.column(1)):
                 part = batch.slice(at, rows_here)
                 ids = part.column(0).to_pylist()
                 sets = shingle_sets([t or b"" for t in part.column(1).to_pylist()], width)
                 first: dict[bytes, int] = {}
-                rows = [(-1, 0, i, len(s), None) for i, s in zip(ids, sets, strict=True)]
+                rows = [(0, 0, i, len(s), None) for i, s in zip(ids, sets, strict=True)]
                 levels: dict[int, list[int]] = {}
                 for row, (i, s) in enumerate(zip(ids, sets, strict=True)):
                     if i is None or not len(s):
                         continue
                     same = first.setdefault(s.tobytes(), i)
                     if same != i:
-                        rows.append((-2, 0, i, same, None))
+                        rows.append((1, 0, i, same, None))
                         continue
                     # A linked set may be larger by the threshold, and so belong to the next level.
                     for level in {level_of(len(s), percent), level_of(100 * len(s) // percent, percent)}:
@@ -273,24 +354,22 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
                     tile, row = np.concatenate(tiles), np.repeat(np.arange(len(own)), list(map(len, tiles)))
                     held = np.array([(ids[r], len(sets[r])) for r in own], np.int64)
                     maps = np.stack([bitmap(sets[r], level) for r in own])
-                    bucket = ((tile >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-                    order = np.argsort(bucket, kind="stable")
-                    cuts = np.append(np.flatnonzero(np.append(True, np.diff(bucket[order]) > 0)), len(order))
-                    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-                        o = order[a:b]
-                        docs_here, place = np.unique(row[o], return_inverse=True)
-                        data = b"".join(np.ascontiguousarray(x).tobytes() for x in (
-                            tile[o].astype(np.uint32), place.astype(np.uint32), held[docs_here, 0],
-                            held[docs_here, 1], maps[docs_here]))
-                        rows.append((int(bucket[o[0]]), level, None, b - a, zstandard.compress(data, 1)))
+                    rows.append((2, level, number, len(tile), Slice(tile, row, held[:, 0], held[:, 1], maps).pack()))
+                    number += 1
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(
                     zip(*rows, strict=True), (pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                    names=["bucket", "level", "doc_id", "n", "data"])
-
-    described = materialize(docs.mapInArrow(describe, "bucket int, level int, doc_id long, n long, data binary"), "shingles")
-    copies = described.where("bucket = -2").selectExpr("doc_id AS a", "n AS b")
-    maybe = (described.where("bucket >= 0").select("bucket", "level", "n", "data").groupBy("bucket", "level")
-             .applyInArrow(_meet(percent), "a long, b long"))
+                    names=["kind", "level", "doc_id", "n", "data"])
+
+    described = materialize(docs.mapInArrow(describe, "kind int, level int, doc_id long, n long, data binary"), "shingles")
+    copies = described.where("kind = 1").selectExpr("doc_id AS a", "n AS b")
+    # Most tiles hold a single document.  Their hashes alone tell which ones do not, and only
+    # for these are documents sent with their bitmaps.
+    slices = described.where("kind = 2").select(F.col("doc_id").alias("part"), "level", "n", "data")
+    answers = (slices.mapInArrow(_ask(buckets), "bucket int, level int, part long, data binary").groupBy("bucket", "level")
+               .applyInArrow(_answer, "part long, level int, bucket int, shared binary"))
+    sent = (slices.groupBy("part").cogroup(answers.groupBy("part"))
+            .applyInArrow(_send(buckets), "bucket int, level int, n long, data binary"))
+    maybe = sent.groupBy("bucket", "level").applyInArrow(_meet(percent), "a long, b long")
     groups = materialize(connect(maybe), "candidate_groups")
     # Number a group's documents, and deal them into blocks of bounded size.
     blocks = materialize(groups.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks")), "blocks")
@@ -301,6 +380,6 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     exact = (docs.join(dealt, "doc_id").groupBy("component", "i", "j")
              .applyInArrow(_intersect(width, percent), "a long, b long"))
     linked = connect(exact.unionAll(copies))
-    sizes = described.where("bucket = -1").select("doc_id", F.col("n").alias("n_shingles"))
+    sizes = described.where("kind = 0").select("doc_id", F.col("n").alias("n_shingles"))
     return (sizes.join(linked, sizes["doc_id"] == linked["node"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
