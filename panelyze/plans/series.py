@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from panelyze.functions import is_missing_number
 from panelyze.operators import hierarchy, observations as obs_ops, panel as panel_ops
+from panelyze.operators.gaps import complete_rows, fill_gaps
+from panelyze.operators.history import value_history as history_of
 from panelyze.operators.profiling import approx_quantiles_long, describe_values, null_counts
 from panelyze.session import fresh_path
 from panelyze.sources.csvfiles import read_csv, write_csv
@@ -83,6 +85,25 @@ def write_panel_csv(spark: SparkSession, tables: str, output: str | None = None)
     return read_csv(spark, output, PANEL)
 
 
+def fill_panel_gaps(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The county panel with single missing years filled from their neighbours,
+    saved as Parquet partitioned by period.
+
+    The panel build drops a county for one missing year; here it keeps every
+    year that has all four values, delivered or filled (``n_filled`` counts the
+    latter).  Suppressed (negative) values count as missing.
+    """
+    output = output or fresh_path(spark, "filled_county_panel")
+    places, observations, codes = _tables(spark, tables, "places", "observations", "codes")
+    points = panel_ops.resolved_for(observations, counties_of(places), list(obs_ops.PANEL_VARIABLES), materialize=False)
+    rows = complete_rows(fill_gaps(points.where("value >= 0"), PANEL_PERIODS), obs_ops.PANEL_VARIABLES)
+    panel = panel_ops.attach_codes(panel_ops.attach_names(rows, places), codes)
+    columns = ["place_id", "entity", "period", *obs_ops.PANEL_VARIABLES.values(), "code", "n_filled"]
+    panel = panel.select(*columns)
+    panel.repartitionByRange("period", "place_id").write.partitionBy("period").parquet(output)
+    return spark.read.schema(panel.schema).parquet(output).select(*columns)
+
+
 def merge_metrics_by_name(spark: SparkSession, tables: str) -> DataFrame:
     """The four state series merged on display name; shared names multiply rows."""
     places, observations = _tables(spark, tables, "places", "observations")
@@ -116,6 +137,18 @@ def resolve_observations(spark: SparkSession, tables: str) -> DataFrame:
     return obs_ops.resolve_observations(observations)
 
 
+def value_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Every value each series point has had and when it held, saved as Parquet.
+
+    ``panelyze.operators.history.values_as_of`` reads a past date from the saved table.
+    """
+    output = output or fresh_path(spark, "value_history")
+    (observations,) = _tables(spark, tables, "observations")
+    history = history_of(observations)
+    history.write.parquet(output)
+    return spark.read.schema(history.schema).parquet(output)
+
+
 def revised_observations(spark: SparkSession, tables: str) -> DataFrame:
     (observations,) = _tables(spark, tables, "observations")
     return obs_ops.revised_observations(observations)
@@ -241,6 +274,46 @@ SELECT r.place_id, r.variable, r.period, r.value, r.ingested_at, s.n_rows, s.n_v
 FROM resolved r JOIN stats s USING (place_id, variable, period)
 """
 
+FILL_PANEL_GAPS_SQL = "WITH " + RESOLVED_SQL + """,
+sel AS (SELECT c.place_id, c.names[1] AS entity FROM places c JOIN places s ON c.parent_id = s.place_id
+        WHERE c.place_type = 'County' AND s.place_type = 'State'),
+r AS (SELECT place_id, variable, period, value FROM resolved JOIN sel USING (place_id)
+      WHERE value >= 0 AND variable IN ('persons_count', 'income_median', 'age_median', 'incident_count')),
+series AS (SELECT DISTINCT place_id, variable FROM r),
+cells AS (SELECT place_id, variable, CAST(y.period AS INTEGER) AS period FROM series CROSS JOIN range(2011, 2020) y(period)),
+around AS (
+  SELECT c.*, b.period AS p0, b.value AS v0, a.period AS p1, a.value AS v1
+  FROM cells c
+  ASOF JOIN r b ON b.place_id = c.place_id AND b.variable = c.variable AND b.period <= c.period
+  ASOF JOIN r a ON a.place_id = c.place_id AND a.variable = c.variable AND a.period >= c.period
+),
+v AS (SELECT place_id, variable, period, p0 <> period AS filled,
+             CASE WHEN p0 = period THEN v0 ELSE v0 + (v1 - v0) * (period - p0) / (p1 - p0) END AS value FROM around)
+SELECT v.place_id, sel.entity, period,
+       max(value) FILTER (WHERE variable = 'persons_count') AS population,
+       max(value) FILTER (WHERE variable = 'income_median') AS income,
+       max(value) FILTER (WHERE variable = 'age_median') AS age,
+       max(value) FILTER (WHERE variable = 'incident_count') AS incidents,
+       any_value(c.code) AS code, CAST(count(*) FILTER (WHERE filled) AS INTEGER) AS n_filled
+FROM v JOIN sel USING (place_id) LEFT JOIN codes c ON c.entity = sel.entity
+GROUP BY v.place_id, sel.entity, period HAVING count(*) = 4
+"""
+
+VALUE_HISTORY_SQL = "WITH " + RESOLVED_SQL + """,
+arrivals AS (
+  SELECT place_id, variable, period, ingested_at, value FROM usable
+  QUALIFY row_number() OVER (PARTITION BY place_id, variable, period, ingested_at
+                             ORDER BY batch_id DESC, value DESC) = 1
+),
+changes AS (
+  SELECT * FROM arrivals
+  QUALIFY value IS DISTINCT FROM lag(value) OVER (PARTITION BY place_id, variable, period ORDER BY ingested_at)
+)
+SELECT place_id, variable, period, row_number() OVER w AS version, value,
+       ingested_at AS valid_from, lead(ingested_at) OVER w AS valid_to
+FROM changes WINDOW w AS (PARTITION BY place_id, variable, period ORDER BY ingested_at)
+"""
+
 REVISED_OBSERVATIONS_SQL = "WITH " + RESOLVED_SQL + """
 SELECT place_id, variable, period, count(DISTINCT value) AS n_values,
        min(value) AS min_value, max(value) AS max_value,

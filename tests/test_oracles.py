@@ -13,6 +13,8 @@ CASES = {
     "build_state_panel": (series.build_state_panel, series.BUILD_STATE_PANEL_SQL),
     "build_county_panel": (series.build_county_panel, series.BUILD_COUNTY_PANEL_SQL),
     "write_panel_csv": (series.write_panel_csv, series.BUILD_COUNTY_PANEL_SQL),
+    "fill_panel_gaps": (series.fill_panel_gaps, series.FILL_PANEL_GAPS_SQL),
+    "value_history": (series.value_history, series.VALUE_HISTORY_SQL),
     "merge_metrics_by_name": (series.merge_metrics_by_name, series.MERGE_METRICS_BY_NAME_SQL),
     "series_wide": (series.series_wide, series.SERIES_WIDE_SQL),
     "incomplete_places": (series.incomplete_places, series.INCOMPLETE_PLACES_SQL),
