@@ -11,16 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelyze.functions import first_name, rate_per
+from panelyze.functions import first_name, label_above, rate_per
 from panelyze.operators import metrics
 from panelyze.operators.observations import resolve_points
 from panelyze.operators.panel import wide_to_panel
+from panelyze.operators.peers import nearest_peers
 from panelyze.operators.rates import (
     label_rows, pct_change, period_baselines, score_from_previous, top_per_period, with_rate,
 )
 from panelyze.plans import series
 from panelyze.plans.series import BUILD_COUNTY_PANEL_SQL, BUILD_STATE_PANEL_SQL, RESOLVED_SQL
-from panelyze.session import fresh_path
+from panelyze.session import fresh_path, materialize
 from panelyze.sources.tables import read_table
 
 
@@ -160,6 +161,26 @@ def label_counties_with_gaps(spark: SparkSession, tables: str, output: str | Non
         F.col("rate").cast("bigint").alias("rate"), "baseline", "label")
 
 
+PEER_FEATURES = ("population", "income", "age")
+
+
+def comparable_counties(spark: SparkSession, tables: str) -> DataFrame:
+    """The labelled county rows that have a rate, an income and an age, counties with gaps included."""
+    return label_counties_with_gaps(spark, tables).dropna(subset=["rate", "income", "age"])
+
+
+def compare_with_peers(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """Each county's crime rate against the mean of the ``k`` counties most like
+    it in the same year, instead of the mean of all."""
+    rows = materialize(comparable_counties(spark, tables).select(
+        "place_id", "period", "rate", "label", *PEER_FEATURES), "comparable_counties")
+    peers = (nearest_peers(rows, "period", "place_id", PEER_FEATURES, "rate", k)
+             .groupBy("place_id", "period").agg(F.count("peer").cast("int").alias("n_peers"), F.avg("rate").alias("peer_rate")))
+    return rows.join(peers, ["place_id", "period"], "left").select(
+        "place_id", "period", "rate", "label", F.coalesce("n_peers", F.lit(0)).alias("n_peers"), "peer_rate",
+        label_above("rate", "peer_rate").alias("peer_label"))
+
+
 # --- reference SQL (DuckDB, tables registered as views) --------------------------
 
 _LABELLED_COUNTY = "WITH cp AS (" + BUILD_COUNTY_PANEL_SQL + """),
@@ -231,6 +252,27 @@ SELECT r.*, baseline, CAST(CASE WHEN rate > baseline THEN 1 ELSE 0 END AS DOUBLE
 FROM rated r JOIN base USING (period)
 """
 
+COMPARE_WITH_PEERS_SQL = "WITH lab AS (" + LABEL_COUNTIES_WITH_GAPS_SQL + """),
+x AS (SELECT * FROM lab WHERE rate IS NOT NULL AND income IS NOT NULL AND age IS NOT NULL),
+unit AS (
+  SELECT period, CASE WHEN min(population) < max(population) THEN stddev_samp(population) END AS up,
+         CASE WHEN min(income) < max(income) THEN stddev_samp(income) END AS ui,
+         CASE WHEN min(age) < max(age) THEN stddev_samp(age) END AS ua
+  FROM x GROUP BY period
+),
+pairs AS (
+  SELECT a.place_id, a.period, b.rate FROM x a JOIN x b ON a.period = b.period AND a.place_id <> b.place_id
+  JOIN unit u ON u.period = a.period
+  QUALIFY row_number() OVER (PARTITION BY a.place_id, a.period ORDER BY
+    coalesce(((a.population - b.population) / up) ** 2, 0) + coalesce(((a.income - b.income) / ui) ** 2, 0)
+    + coalesce(((a.age - b.age) / ua) ** 2, 0), b.place_id) <= 10
+),
+peers AS (SELECT place_id, period, CAST(count(*) AS INTEGER) AS n_peers, avg(rate) AS peer_rate FROM pairs GROUP BY ALL)
+SELECT place_id, period, rate, label, coalesce(n_peers, 0) AS n_peers, peer_rate,
+       CAST(CASE WHEN rate > peer_rate THEN 1 ELSE 0 END AS DOUBLE) AS peer_label
+FROM x LEFT JOIN peers USING (place_id, period)
+"""
+
 LABEL_COUNTY_PANEL_SQL = _LABELLED_COUNTY + """
 SELECT place_id, period, entity, code, rate, baseline, label, gap FROM lab
 """

@@ -53,6 +53,7 @@ CASES = {
     "national_rate_check": (county.national_rate_check, county.NATIONAL_RATE_CHECK_SQL),
     "rate_correlations": (county.rate_correlations, county.RATE_CORRELATIONS_SQL),
     "label_counties_with_gaps": (county.label_counties_with_gaps, county.LABEL_COUNTIES_WITH_GAPS_SQL),
+    "compare_with_peers": (county.compare_with_peers, county.COMPARE_WITH_PEERS_SQL),
     "entity_rate_change": (county.entity_rate_change, county.ENTITY_RATE_CHANGE_SQL),
     "top_rate_entities": (county.top_rate_entities, county.TOP_RATE_ENTITIES_SQL),
     "state_label_map": (county.state_label_map, county.STATE_LABEL_MAP_SQL),
