@@ -161,7 +161,7 @@ def label_counties_with_gaps(spark: SparkSession, tables: str, output: str | Non
         F.col("rate").cast("bigint").alias("rate"), "baseline", "label")
 
 
-PEER_FEATURES = ("population", "income", "age")
+COUNTY_FEATURES = ("population", "income", "age")
 
 
 def comparable_counties(spark: SparkSession, tables: str) -> DataFrame:
@@ -173,8 +173,8 @@ def compare_with_peers(spark: SparkSession, tables: str, k: int = 10) -> DataFra
     """Each county's crime rate against the mean of the ``k`` counties most like
     it in the same year, instead of the mean of all."""
     rows = materialize(comparable_counties(spark, tables).select(
-        "place_id", "period", "rate", "label", *PEER_FEATURES), "comparable_counties")
-    peers = (nearest_peers(rows, "period", "place_id", PEER_FEATURES, "rate", k)
+        "place_id", "period", "rate", "label", *COUNTY_FEATURES), "comparable_counties")
+    peers = (nearest_peers(rows, "period", "place_id", COUNTY_FEATURES, "rate", k)
              .groupBy("place_id", "period").agg(F.count("peer").cast("int").alias("n_peers"), F.avg("rate").alias("peer_rate")))
     return rows.join(peers, ["place_id", "period"], "left").select(
         "place_id", "period", "rate", "label", F.coalesce("n_peers", F.lit(0)).alias("n_peers"), "peer_rate",

@@ -18,8 +18,10 @@ from pyspark.sql import types as T
 from panelyze.operators import metrics, modeling
 from panelyze.operators.frames import preview
 from panelyze.operators.rates import label_rows
-from panelyze.plans import series, uploads
+from panelyze.operators.unseen import score_unseen_groups
+from panelyze.plans import county, series, uploads
 from panelyze.session import fresh_path, materialize
+from panelyze.sources.tables import read_table
 
 ROW_ID = ("source_file", "row_index", "entity", "year", "label")
 
@@ -292,6 +294,22 @@ def train_county_model(spark: SparkSession, tables: str, panel_path: str | None
     return evaluation_row(prep.train, model.transform(prep.test))
 
 
+def score_unseen_states(spark: SparkSession, tables: str) -> DataFrame:
+    """Does the model work for states it has never seen?  Each state's counties
+    are scored by a regression on population, income and age that was fitted to
+    all other states.  Prints the AUC of every state with both labels and of
+    all rows together."""
+    states = read_table(spark, tables, "places").select("place_id", F.col("parent_id").alias("state_id"))
+    rows = materialize(county.comparable_counties(spark, tables).join(states, "place_id").select(
+        "place_id", "period", "state_id", "label", *county.COUNTY_FEATURES), "counties_by_state")
+    scored = materialize(score_unseen_groups(rows, "state_id", county.COUNTY_FEATURES).select(
+        "place_id", "period", "state_id", "label", "probability"), "unseen_states")
+    by_state = metrics.roc_auc(scored, score="probability", group_by=["state_id"]).where("auc IS NOT NULL")
+    by_state.orderBy("state_id").show(by_state.count(), truncate=False)  # one row per state
+    print("AUC of all states together:", metrics.roc_auc(scored, score="probability").first()["auc"])
+    return scored
+
+
 _EVALUATION_SCHEMA = T.StructType([
     T.StructField("n_train", T.LongType()), T.StructField("n_test", T.LongType()),
     T.StructField("test_auc", T.DoubleType()), T.StructField("tp", T.LongType()),
