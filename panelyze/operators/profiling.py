@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from panelyze.functions import is_missing_number
 from panelyze.operators.ordering import quantile_parts, running_totals
+from panelyze.session import materialize
 
 _FLOATING = (T.DoubleType, T.FloatType)
 
@@ -70,27 +71,47 @@ def describe_values(long: DataFrame, group_cols: Sequence[str], value: str = "va
                     exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """count, mean, std, min, q25, q50, q75, max of ``value`` per group.
 
-    The input is read once: it is collapsed to (group, value, count) with a
-    map-side combine, and every statistic comes from those rows with their
-    running totals.  The standard deviation sums squared distances from the
-    group's mean, the numerically stable form.
-    With ``exact=False`` the quartiles come from ``percentile_approx`` in one
-    aggregation over the input instead, for very large inputs.
+    The quartiles are exact but need no sort of all values.  A first pass takes
+    everything else and, from a sketch, two bounds around each quartile.  A second
+    one counts the values between the bounds one by one and pools those outside,
+    so only about six in ``accuracy`` of a group's values per quartile are ordered.
+    With ``exact=False`` the quartiles are the sketch's, and there is one pass.
     """
-    groups = list(group_cols)
+    groups, quartiles = list(group_cols), (0.25, 0.5, 0.75)
+    margin = 3 / accuracy  # the sketch's rank error is at most 1 / accuracy
+    wanted = [q + side for q in quartiles for side in (-margin, margin)] if exact else list(quartiles)
+    sketched = long.groupBy(*groups).agg(
+        F.count(value).alias("count"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"),
+        F.min(value).alias("min"), F.percentile_approx(value, wanted, accuracy).alias("_q"), F.max(value).alias("max"))
     if not exact:
-        return (long.groupBy(*groups).agg(
-                    F.count(value).alias("count"), F.avg(value).alias("mean"),
-                    F.stddev_samp(value).alias("std"), F.min(value).alias("min"),
-                    F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy).alias("_q"),
-                    F.max(value).alias("max"))
-                .select(*groups, "count", "mean", "std", "min",
-                        *[F.col("_q")[i].alias(n) for i, n in enumerate(("q25", "q50", "q75"))], "max"))
-    return describe_counted(long.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n")), groups, value)
+        return sketched.select(*groups, "count", "mean", "std", "min",
+                               *[F.col("_q")[i].alias(n) for i, n in enumerate(("q25", "q50", "q75"))], "max")
+    sketched = materialize(sketched, "value_bounds")
+    # In a small group a rank more or less matters, so all of its values are ordered.
+    few = F.col("count") <= 10 * accuracy
+    bounds = sketched.select(*groups, F.col("min").alias("_min"), F.when(
+        few, F.array(*[F.col(c) for _ in quartiles for c in ("min", "max")])).otherwise(F.col("_q")).alias("_q"))
+    v, q = F.col(value), [F.col("_q")[i] for i in range(2 * len(quartiles))]
+    between = v.between(q[0], q[1]) | v.between(q[2], q[3]) | v.between(q[4], q[5])
+    # A pool sorts right after the bound below it.
+    pool = F.when(v > q[5], q[5]).when(v > q[3], q[3]).when(v > q[1], q[1]).otherwise(F.col("_min"))
+    counted = (long.join(bounds, groups)
+               .select(*groups, F.when(between, v).otherwise(pool).alias("_at"), (~between).alias("_pooled"))
+               .groupBy(*groups, "_at", "_pooled").agg(F.count(F.lit(1)).alias("_n")))
+    ranked = running_totals(counted, ["_at", "_pooled"], ["_n"], group_by=groups, totals=True)
+    aggs, finals = quantile_parts("_value", quartiles)
+    exact_quartiles = (ranked.withColumn("_value", F.when(~F.col("_pooled"), F.col("_at")))
+                       .groupBy(*groups).agg(*aggs).select(*groups, *finals))
+    return sketched.join(exact_quartiles, groups).select(
+        *groups, "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def describe_counted(counted: DataFrame, group_cols: Sequence[str], value: str = "value") -> DataFrame:
-    """:func:`describe_values` from distinct (group, value) rows with their count ``_n``."""
+    """The same columns from distinct (group, value) rows with their count ``_n``.
+
+    The standard deviation sums squared distances from the group's mean, the
+    numerically stable form.
+    """
     groups = list(group_cols)
     v, n = F.col(value), F.col("_n")
     ranked = running_totals(counted.select(*groups, value, "_n", (v * n).alias("_sum")), [value], ["_n", "_sum"],

@@ -161,45 +161,67 @@ def stream_validate_observations(spark: SparkSession, landing: str, places: Data
 
 _LABEL_COLUMNS = ("source_file", "row_index", "entity", "year", "population", "incidents",
                   "rate", "baseline", "label")
+_RATED = "source_file string, row_index bigint, entity string, population bigint, incidents bigint, rate bigint"
+_FOLDERS = "epoch int, year int, band int"
+
+
+def _band(rate: Column) -> Column:
+    """Bands of rates that grow by about 40 % each; negative rates share one."""
+    return F.when(rate < 0, -1).otherwise(F.floor(2 * F.log2(rate + 1.0))).cast("int")
+
+
+def _baselines(spark: SparkSession, state: str, upto: int | None = None) -> DataFrame:
+    """Each year's rounded average rate, after micro-batch ``upto`` or after all."""
+    sums = _stored(spark, f"{state}/year_sums", "year int, rate_sum bigint, rate_n bigint, epoch int")
+    if upto is not None:
+        sums = sums.where(F.col("epoch") <= upto)
+    return (sums.groupBy("year").agg(F.sum("rate_sum").alias("s"), F.sum("rate_n").alias("n"))
+            .select("year", F.when(F.col("n") > 0, F.round(F.col("s") / F.col("n"))).alias("baseline")))
 
 
 def stream_label_panel(spark: SparkSession, landing: str, state: str,
                        files_per_trigger: int = 1) -> DataFrame:
-    """Label uploaded rows as files arrive.
+    """Label uploaded rows as files arrive, and revise labels when a year's average moves.
 
-    Running per-year sums and counts of rates are kept as one small partial
-    per micro-batch.  When a micro-batch touches a year, that year's baseline
-    is recomputed and the labels of all its rows, earlier ones included, are
-    rewritten (the label table is partitioned by year, so only touched years
-    are rewritten).
+    Per-year sums and counts of rates are kept as one small partial per
+    micro-batch.  Labels are stored in folders by micro-batch, year and band of
+    rates.  When a year's baseline moves, only rows with a rate between the old
+    and the new one change their label, so only the bands between these two are
+    written again.  A baseline that rounds to the same number rewrites nothing.
     """
     def handle(df: DataFrame, epoch: int) -> None:
-        rows = with_rate(df, "incidents", "population").withColumn("rate", F.col("rate").cast("bigint"))
-        rows = rows.persist()
-        try:
-            rows.write.mode("overwrite").partitionBy("year").parquet(_epoch_path(state, "rows", epoch))
-            (rows.groupBy("year").agg(F.sum("rate").alias("rate_sum"), F.count("rate").alias("rate_n"))
-             .write.mode("overwrite").parquet(_epoch_path(state, "year_sums", epoch)))
-            touched = [r["year"] for r in rows.select("year").distinct().collect()]
-        finally:
-            rows.unpersist()
-        if not touched:
-            return
-        sums = (spark.read.parquet(f"{state}/year_sums").where(F.col("epoch") <= epoch)
-                .groupBy("year").agg(F.sum("rate_sum").alias("s"), F.sum("rate_n").alias("n")))
-        baselines = sums.select("year", F.when(F.col("n") > 0, F.round(F.col("s") / F.col("n")))
-                                .alias("baseline"))
-        year_rows = (spark.read.parquet(f"{state}/rows")
-                     .where((F.col("epoch") <= epoch) & F.col("year").isin(*touched)))
-        labelled = (year_rows.join(F.broadcast(baselines), "year", "left")
-                    .withColumn("label", F.when(F.col("rate") > F.col("baseline"), 1.0).otherwise(0.0))
-                    .select(*_LABEL_COLUMNS))
-        (labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year").parquet(f"{state}/labels"))
+        rated = with_rate(df, "incidents", "population").withColumn("rate", F.col("rate").cast("bigint"))
+        (rated.select("source_file", "row_index", "entity", "population", "incidents", "rate", "year",
+                      _band(F.col("rate")).alias("band"))
+         .hint("rebalance", F.col("year"), F.col("band"))
+         .write.mode("overwrite").partitionBy("year", "band").parquet(_epoch_path(state, "rows", epoch)))
+        rows = spark.read.schema(f"{_RATED}, {_FOLDERS}").parquet(f"{state}/rows")
+        (rows.where(F.col("epoch") == epoch).groupBy("year")
+         .agg(F.sum("rate").alias("rate_sum"), F.count("rate").alias("rate_n"))
+         .write.mode("overwrite").parquet(_epoch_path(state, "year_sums", epoch)))
+
+        current = _baselines(spark, state, epoch)
+        before = _baselines(spark, state, epoch - 1).withColumnRenamed("baseline", "old")
+        low, high = F.least("baseline", "old"), F.greatest("baseline", "old")
+        # At most one row per year.
+        moved = (current.join(before, "year").where("baseline <> old")
+                 .select("year", _band(low).alias("low"), _band(high).alias("high")).collect())
+        stale = F.lit(False)
+        for r in moved:
+            stale = stale | ((F.col("year") == r["year"]) & F.col("band").between(r["low"], r["high"]))
+        (rows.where((F.col("epoch") == epoch) | ((F.col("epoch") < epoch) & stale))
+         .join(F.broadcast(current), "year", "left")
+         .withColumn("label", F.when(F.col("rate") > F.col("baseline"), 1.0).otherwise(0.0)).drop("baseline")
+         .hint("rebalance", F.col("epoch"), F.col("year"), F.col("band"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch", "year", "band").parquet(f"{state}/labels"))
 
     run(delivery_stream(spark, landing, PANEL_UPLOADS, files_per_trigger), state, handle)
-    return _stored(spark, f"{state}/labels", "source_file string, row_index bigint, entity string, year int, population bigint, "
-                   "incidents bigint, rate bigint, baseline double, label double").select(*_LABEL_COLUMNS)
+    try:
+        labels = spark.read.schema(f"{_RATED}, label double, {_FOLDERS}").parquet(f"{state}/labels")
+    except AnalysisException:  # nothing has been delivered yet
+        labels = spark.createDataFrame([], f"{_RATED}, label double, {_FOLDERS}")
+    return labels.join(F.broadcast(_baselines(spark, state)), "year", "left").select(*_LABEL_COLUMNS)
 
 
 # --- a stored county panel kept current --------------------------------------------------

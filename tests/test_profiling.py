@@ -84,3 +84,18 @@ def test_variable_quantiles_within_rank_error(spark, data_dir):
             positions = [i for i, v in enumerate(vals) if v == r[name]]
             assert positions, "the estimate must be an observed value"
             assert min(abs(p - q * n) for p in positions) <= 0.01 * n + 1
+
+
+def test_narrowed_quartiles_are_exact(spark):
+    """Large groups, for this sketch, with ties, a hot value and unlike scales."""
+    rng = np.random.default_rng(5)
+    groups = {"even": rng.integers(0, 500, 4001).astype(float), "hot": np.where(rng.random(3000) < 0.6, 7.0, rng.normal(0, 1e6, 3000)),
+              "long": rng.lognormal(0, 3, 5003), "one": np.array([4.0]), "two": np.array([1.0, 2.0])}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values]
+    long = spark.createDataFrame(rows, "g string, value double").repartition(7)
+    got = {r["g"]: r for r in profiling.describe_values(long, ["g"], accuracy=50).collect()}
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        assert [got[g][c] for c in ("q25", "q50", "q75")] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]), rel=1e-12)
+        assert got[g]["count"] == len(values)
+        assert got[g]["std"] == (pytest.approx(values.std(ddof=1)) if len(values) > 1 else None)

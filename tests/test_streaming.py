@@ -125,3 +125,17 @@ def test_labels_follow_the_yearly_average(spark, scratch_dir):
     assert _same(got, expected)
     assert {r["entity"]: r["label"] for r in got.where("year = 2011").collect()} == {"A": 0.0, "B": 0.0, "C": 1.0}
 
+    # The average stays at 3,000, so no earlier label is written again.
+    def stored():
+        return {os.path.join(d, f) for d, _, fs in os.walk(os.path.join(state, "labels")) for f in fs if f.endswith(".parquet")}
+
+    before = stored()
+    _land([spark.createDataFrame([(0, 2011, "D", 1000, "1", 1.0, 30, None, "f3.csv")], PANEL_UPLOADS)], landing, start=2)
+    assert jobs.stream_label_panel(spark, landing, state).count() == 5
+    assert before < stored()
+    # It falls to 2,600: B's label is revised, and the rows far from the average stay as they are.
+    before = stored()
+    _land([spark.createDataFrame([(0, 2011, "E", 1000, "1", 1.0, 10, None, "f4.csv")], PANEL_UPLOADS)], landing, start=3)
+    final = {r["entity"]: r["label"] for r in jobs.stream_label_panel(spark, landing, state).where("year = 2011").collect()}
+    assert final == {"A": 0.0, "B": 1.0, "C": 1.0, "D": 1.0, "E": 0.0}
+    assert len(before - stored()) == 2
