@@ -10,8 +10,14 @@ suffixes of a large corpus, so they are first brought together by content:
     form a segment, which each chunk of documents reports once.
 2.  A segment that an earlier document has too is removed whole.  Segments with
     a common key and different bytes may still share some windows.
-3.  Only these are sent with their bytes.  Their suffixes are sorted; in suffix
-    order the previous smaller document of a window tells whether it is a copy.
+3.  These are sent with their bytes.  Each group's suffixes are sorted, and the
+    nearest suffixes of smaller documents before and after each one in this order
+    give its longest previous factor.
+4.  A key with very many different segments, such as that of a common phrase,
+    would make one large group.  Its windows are dealt out by all of their bytes.
+
+Each chunk sends one row to each bucket.  The number of buckets follows the
+number of shuffle partitions, which should grow with the corpus as for any job.
 
 Defined results: NULL and short texts lose nothing; rows with equal ids count as
 one document and do not remove each other's text; rows without an id come last.
@@ -19,7 +25,7 @@ one document and do not remove each other's text; rows without an id come last.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +35,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from panelyze.llm.chunks import pack_chunks, unpack
-from panelyze.session import materialize
+from panelyze.session import materialize, shuffle_partitions
 
 _PIECE = 16
 _LAST = np.iinfo(np.int64).max
@@ -145,6 +151,38 @@ class Chunk:
     def owners(self, distinct: np.ndarray) -> np.ndarray:
         return self.ids[self.segments.row[self.firsts[distinct]]]
 
+    def shared(self, states: Iterable[tuple[int, bytes]], size: int) -> tuple[np.ndarray, ...]:
+        """What must be compared by its bytes, by bucket: distinct segment, first window in it, number of windows.
+
+        ``states`` gives the state of the segments of each bucket.
+        """
+        buckets = len(self.cuts) - 1
+        parts = [(np.zeros(0, np.int64),) * 4]
+        for b, state in states:
+            own, state = self.bucket(b), np.frombuffer(zstandard.decompress(state), np.uint8)
+            some = own[state == _SOME]
+            parts.append((np.full(len(some), b), some, np.zeros(len(some), np.int64), self.segments.count[self.firsts[some]]))
+            many = own[state == _MANY]
+            if len(many):
+                counts = self.segments.count[self.firsts[many]]
+                windows = np.lib.stride_tricks.sliding_window_view(
+                    np.frombuffer(b"".join(self.text(d, 0, c, size) for d, c in zip(many, counts, strict=True)), np.uint8), size)
+                inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                offsets = np.cumsum(counts + size - 1) - (counts + size - 1)
+                hashes = np.zeros(len(inner), np.uint64)
+                for column in windows[np.repeat(offsets, counts) + inner].T:
+                    hashes = _mix(hashes, column.astype(np.uint64))
+                parts.append(((hashes >> np.uint64(32)).astype(np.int64) % buckets, np.repeat(many, counts), inner,
+                              np.ones(len(inner), np.int64)))
+        bucket, distinct, first, count = map(np.concatenate, zip(*parts, strict=True))
+        order = np.lexsort((first, distinct, bucket))
+        return bucket[order], distinct[order], first[order], count[order]
+
+    def text(self, distinct: int, first: int, count: int, size: int) -> bytes:
+        at = self.firsts[distinct]
+        start = self.segments.start[at] + first
+        return self.texts[self.segments.row[at]][start:start + count + size - 1]
+
 
 def _press(*arrays: np.ndarray) -> bytes:
     return zstandard.compress(b"".join(np.ascontiguousarray(a).tobytes() for a in arrays), 1)
@@ -165,12 +203,14 @@ def _rows(schema: str, rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*held, strict=True), kinds, strict=True)], names=names)
 
 
+# States of a segment: an earlier document has it; some others, or very many, share its key.
+_COPY, _SOME, _MANY = 1, 2, 3
 _SENT = "bucket int, chunk long, n int, data binary"
 _ANSWER = "chunk long, bucket int, data binary"
 
 
-def judge_segments(sent: pd.DataFrame) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Per chunk the state of its segments: 1 an earlier document has it, 2 others share its key, 0 neither."""
+def judge_segments(sent: pd.DataFrame, widest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Per chunk the states of its segments; 0 where no other segment has the key."""
     key, content, owner, source = [], [], [], []
     for i, (n, data) in enumerate(zip(sent["n"], sent["data"], strict=True)):
         raw = zstandard.decompress(data)
@@ -187,37 +227,58 @@ def judge_segments(sent: pd.DataFrame) -> Iterator[tuple[int, int, np.ndarray]]:
     earlier = o[np.flatnonzero(new)][group] < o
     variants = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_key))[np.cumsum(new_key) - 1]
     state = np.empty(len(k), np.uint8)
-    state[order] = np.where(earlier, 1, np.where(variants > 1, 2, 0))
+    state[order] = np.where(earlier, _COPY, np.where(variants > widest, _MANY, np.where(variants > 1, _SOME, 0)))
     sizes = np.cumsum([0, *sent["n"]])
     for i, chunk in enumerate(sent["chunk"]):
-        yield chunk, i, state[sizes[i]:sizes[i + 1]]
+        yield chunk, state[sizes[i]:sizes[i + 1]]
 
 
-def copied_windows(texts: list[bytes], owners: np.ndarray, size: int) -> np.ndarray:
-    """For every window of every text: does a text with a smaller owner hold it too?
+def previous_factors(texts: list[bytes], owners: np.ndarray, size: int) -> np.ndarray:
+    """For every window of every text, the longest start of it that a text with a smaller owner holds too.
 
-    The windows are sorted as suffixes cut after ``size`` bytes, equal ones by
-    owner, so the first of a run is the previous smaller document of the rest.
+    Suffixes, and so the lengths, are cut after ``size`` bytes.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     counts = np.fromiter((len(t) - size + 1 for t in texts), np.int64, len(texts))
     offsets = np.cumsum([0, *map(len, texts)])[:-1]
     inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     suffixes = np.lib.stride_tricks.sliding_window_view(data, size)[np.repeat(offsets, counts) + inner]
-    suffixes = np.ascontiguousarray(suffixes).view(f"S{size}")[:, 0]
     owner = np.repeat(owners, counts)
-    order = np.lexsort((owner, suffixes))
-    ranked, owner = suffixes[order], owner[order]
-    new = np.append(True, ranked[1:] != ranked[:-1])
-    out = np.empty(len(order), bool)
-    out[order] = owner[np.flatnonzero(new)][np.cumsum(new) - 1] < owner
+    order = np.lexsort((owner, suffixes.view(f"S{size}")[:, 0]))
+    owner = owner[order]
+    common = np.zeros(len(order) + 1, np.int64)  # with the suffix before, in suffix order
+    for a in range(1, len(order), 1 << 16):
+        rows = suffixes[order[a - 1:a + (1 << 16)]]
+        unlike = rows[1:] != rows[:-1]
+        common[a:a + len(unlike)] = np.where(unlike.any(axis=1), unlike.argmax(axis=1), size)
+    out = np.empty(len(order), np.int64)
+    out[order] = np.maximum(_reach_smaller(owner, common[:-1]), _reach_smaller(owner[::-1], common[:0:-1])[::-1])
     return out
 
 
-def remove_repeats(documents: DataFrame, size: int = 50) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of (doc_id, text)."""
+def _reach_smaller(owner: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The bytes each suffix has in common with the nearest one before it whose owner is smaller.
+
+    A suffix that points to one without a smaller owner takes over the latter's
+    pointer, so distances double from step to step.
+    """
+    before, reach = np.arange(len(owner)) - 1, common.copy()
+    open_ = np.flatnonzero(reach > 0)
+    while len(open_):
+        open_ = open_[owner[before[open_]] >= owner[open_]]
+        step = before[open_]
+        reach[open_], before[open_] = np.minimum(reach[open_], reach[step]), before[step]
+        open_ = open_[reach[open_] > 0]
+    return reach
+
+
+def remove_repeats(documents: DataFrame, size: int = 50, widest: int = 10_000) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of (doc_id, text).
+
+    Keys with more than ``widest`` different segments are split by window.
+    """
     chunks = pack_chunks(documents)
-    buckets = max(1, chunks.count())
+    buckets = 4 * shuffle_partitions(documents.sparkSession)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
@@ -236,7 +297,7 @@ def remove_repeats(documents: DataFrame, size: int = 50) -> DataFrame:
     def judge(sent: pa.Table) -> pa.Table:
         frame = sent.to_pandas()
         bucket = int(frame["bucket"].iloc[0])
-        answers = [(int(c), bucket, _press(state)) for c, _, state in judge_segments(frame) if state.any()]
+        answers = [(int(c), bucket, _press(state)) for c, state in judge_segments(frame, widest) if state.any()]
         return pa.table({"chunk": pa.array([a[0] for a in answers], pa.int64()),
                          "bucket": pa.array([a[1] for a in answers], pa.int32()),
                          "data": pa.array([a[2] for a in answers], pa.binary())})
@@ -249,15 +310,11 @@ def remove_repeats(documents: DataFrame, size: int = 50) -> DataFrame:
                 if not right.num_rows:
                     continue
                 chunk = Chunk.open(data, size, buckets)
-                for b, answer in zip(right["bucket"].to_pylist(), right["data"].to_pylist(), strict=True):
-                    own = chunk.bucket(b)[np.frombuffer(zstandard.decompress(answer), np.uint8) == 2]
-                    if len(own):
-                        at = chunk.firsts[own]
-                        s = chunk.segments
-                        texts = [chunk.texts[r][f:f + c + size - 1] for r, f, c in
-                                 zip(s.row[at].tolist(), s.start[at].tolist(), s.count[at].tolist(), strict=True)]
-                        yield (b, number, len(own), zstandard.compress(
-                            chunk.owners(own).tobytes() + s.count[at].tobytes() + b"".join(texts), 1))
+                bucket, distinct, first, count = chunk.shared(_by_bucket(right), size)
+                for b, own in _runs(bucket):
+                    texts = [chunk.text(*x, size) for x in zip(distinct[own], first[own], count[own], strict=True)]
+                    yield (b, number, len(texts), zstandard.compress(
+                        chunk.owners(distinct[own]).tobytes() + count[own].tobytes() + b"".join(texts), 1))
         return pa.Table.from_batches(_rows(_SENT, rows()), pa.schema(
             [("bucket", pa.int32()), ("chunk", pa.int64()), ("n", pa.int32()), ("data", pa.binary())]))
 
@@ -269,7 +326,7 @@ def remove_repeats(documents: DataFrame, size: int = 50) -> DataFrame:
             ends = 16 * n + np.cumsum(np.frombuffer(raw, np.int64, n, 8 * n) + size - 1)
             texts += [raw[a:b] for a, b in zip([16 * n, *ends[:-1].tolist()], ends.tolist(), strict=True)]
             rows.append(sum(len(t) - size + 1 for t in texts[-n:]))
-        copied = np.split(copied_windows(texts, np.concatenate(owners), size), np.cumsum(rows)[:-1])
+        copied = np.split(previous_factors(texts, np.concatenate(owners), size) >= size, np.cumsum(rows)[:-1])
         return pa.table({"chunk": sent["chunk"], "bucket": sent["bucket"],
                          "data": pa.array([_press(np.packbits(c)) for c in copied], pa.binary())})
 
@@ -289,28 +346,42 @@ def remove_repeats(documents: DataFrame, size: int = 50) -> DataFrame:
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(cut, RESULT_SCHEMA)
 
 
+def _by_bucket(answers: pa.Table) -> list[tuple[int, bytes]]:
+    return sorted(zip(answers["bucket"].to_pylist(), answers["data"].to_pylist(), strict=True))
+
+
+def _runs(bucket: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each bucket of a sorted array with its place there."""
+    edges = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        if b > a:
+            yield int(bucket[a]), slice(a, b)
+
+
 def _cut_chunk(chunk: Chunk, answers: pa.Table, size: int) -> Iterator[tuple]:
-    s, known = chunk.segments, {}
+    s = chunk.segments
+    parts = answers["part"].to_numpy()
+    states = _by_bucket(answers.filter(pa.array(parts == 0)))
+    compared = dict(_by_bucket(answers.filter(pa.array(parts == 1))))
     whole = np.zeros(len(chunk.firsts), bool)
-    for part, b, data in sorted(zip(answers["part"].to_pylist(), answers["bucket"].to_pylist(),
-                                    answers["data"].to_pylist(), strict=True)):
-        raw = np.frombuffer(zstandard.decompress(data), np.uint8)
-        own = chunk.bucket(b)
-        if part == 0:
-            whole[own[raw == 1]] = True
-            known[b] = own[raw == 2]
-        else:
-            bits, at = np.unpackbits(raw).astype(bool), 0
-            for d in known.pop(b).tolist():
-                n = int(s.count[chunk.firsts[d]])
-                known[d, "windows"] = bits[at:at + n]
-                at += n
+    for b, data in states:
+        whole[chunk.bucket(b)[np.frombuffer(zstandard.decompress(data), np.uint8) == _COPY]] = True
+    # The windows of compared segments that are copies, as (segment, window) by segment.
+    hits = [(np.zeros(0, np.int64),) * 2]
+    bucket, distinct, first, count = chunk.shared(states, size)
+    for b, own in _runs(bucket):
+        n = count[own]
+        copied = np.flatnonzero(np.unpackbits(np.frombuffer(zstandard.decompress(compared[b]), np.uint8), count=int(n.sum())))
+        window = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[own], n)
+        hits.append((np.repeat(distinct[own], n)[copied], window[copied]))
+    hit, window = map(np.concatenate, zip(*hits, strict=True))
+    order = np.argsort(hit, kind="stable")
+    hit, window = hit[order], window[order]
+    edges = np.searchsorted(hit, np.arange(len(chunk.firsts) + 1))
+    partly = np.diff(edges) > 0
     # Within the chunk, every document after a segment's first one holds a copy.
     copied = whole[chunk.code] | (
         chunk.ids[s.row] > chunk.ids[s.row[chunk.firsts]][chunk.code])
-    partly = np.zeros(len(chunk.firsts), bool)
-    marked = [k[0] for k in known if isinstance(k, tuple)]
-    partly[marked] = True
     bounds = np.searchsorted(s.row, np.arange(len(chunk.texts) + 1))
     for i, text in enumerate(chunk.texts):
         own = np.arange(bounds[i], bounds[i + 1])
@@ -319,7 +390,8 @@ def _cut_chunk(chunk: Chunk, answers: pa.Table, size: int) -> Iterator[tuple]:
         np.add.at(steps, s.start[gone], 1)
         np.add.at(steps, s.start[gone] + s.count[gone] + size - 1, -1)
         for j in own[~copied[own] & partly[chunk.code[own]]].tolist():
-            at = s.start[j] + np.flatnonzero(known[int(chunk.code[j]), "windows"])
+            d = chunk.code[j]
+            at = s.start[j] + window[edges[d]:edges[d + 1]]
             np.add.at(steps, at, 1)
             np.add.at(steps, at + size, -1)
         removed = np.cumsum(steps[:-1]) > 0

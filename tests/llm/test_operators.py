@@ -52,12 +52,25 @@ def test_archives_round_trip(spark, scratch_dir):
         i: h or "" for i, h in pages if want[i][2] == "response"}
 
 
-def test_repeated_passages(documents, rows):
+@pytest.mark.parametrize("widest", [10_000, 1])
+def test_repeated_passages(documents, rows, widest):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest())
-           for r in repeats.remove_repeats(documents).collect()}
+           for r in repeats.remove_repeats(documents, widest=widest).collect()}
     assert got == brute.removed_bytes(dict(rows), 50)
 
 
+def test_longest_previous_factors():
+    draw = random.Random(3)
+    texts = ["".join(draw.choice("ab\0") for _ in range(draw.randint(6, 40))).encode() for _ in range(30)]
+    owners = np.array([draw.randint(0, 9) for _ in texts])
+    want = []
+    for text, owner in zip(texts, owners, strict=True):
+        earlier = {t[i:i + n] for t, o in zip(texts, owners, strict=True) if o < owner
+                   for i in range(len(t) - 5) for n in range(1, 7)}
+        want += [max((n for n in range(1, 7) if text[i:i + n] in earlier), default=0) for i in range(len(text) - 5)]
+    assert repeats.previous_factors(texts, owners, 6).tolist() == want
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
 def test_near_copies(documents, rows, width, percent):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.link_documents(documents, width, percent).collect()}
