@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelyze.llm import (context_mixing, jaccard, licenses, mixing, packing, pii, prefix_trie, quality, repeats,
                           spelling, topk, toxicity, warc)
-from panelyze.session import fresh_path
+from panelyze.session import fresh_path, materialize
 from panelyze.sources.tables import table_path
 
 
@@ -88,13 +88,22 @@ def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quality_ledger(spark: SparkSession, tables: str) -> DataFrame:
-    """Every quality rule's result per document, and the verdict of the current policy."""
-    entries = quality.ledger(read(spark, tables, "documents"))
-    judged = quality.apply_policy(entries, quality.POLICIES["v2"])
-    return judged.select(
+    """Every quality rule's result per document, the current policy's verdict, and what each rule costs.
+
+    ``sole_rule`` is the rule without which the policy would keep the document,
+    and ``sole_rule_documents`` the number of documents that this rule alone rejects.
+    The texts are read once; verdicts and costs come from the stored ledger.
+    """
+    policy = {"v2": quality.POLICIES["v2"]}
+    entries = materialize(quality.ledger(read(spark, tables, "documents")), "quality_ledger")
+    # One row per rule.
+    costs = F.broadcast(quality.ablation(entries, policy).select(
+        F.col("rule").alias("sole_rule"), F.col("rejected_alone").alias("sole_rule_documents")))
+    judged = quality.apply_policy(entries, policy["v2"]).withColumn("sole_rule", quality.sole_failure(policy["v2"]))
+    return judged.join(costs, "sole_rule", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (F.col("failures").bitwiseAND(quality.policy_mask(quality.POLICIES["v1"])) != 0).alias("base_failed"),
-        "kept", "failures")
+        "kept", "failures", "sole_rule", "sole_rule_documents")
 
 
 def conversation_prefixes(spark: SparkSession, tables: str) -> DataFrame:

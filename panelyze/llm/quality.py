@@ -98,6 +98,12 @@ def apply_policy(entries: DataFrame, rules: Iterable[str], column: str = "kept")
     return entries.withColumn(column, F.col("failures").bitwiseAND(F.lit(policy_mask(rules))) == 0)
 
 
+def sole_failure(rules: Iterable[str]) -> Column:
+    """The one rule of the policy that a document fails, or NULL if it fails none or several."""
+    hit = F.col("failures").bitwiseAND(F.lit(policy_mask(rules)))
+    return F.coalesce(*[F.when(hit == 1 << i, F.lit(rule)) for i, rule in enumerate(RULES)])
+
+
 def ablation(entries: DataFrame, policies: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
     """Per policy version and rule: documents the rule rejects, and those that
     no other rule of the policy rejects (what dropping the rule would keep)."""
