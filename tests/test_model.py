@@ -222,3 +222,16 @@ def test_county_model_counts_every_test_row(spark, scratch_dir, places):
     r = model.train_county_model(spark, scratch_dir, f"{scratch_dir}/panel").first()
     assert r["n_train"] + r["n_test"] == len(panel)
     assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["n_test"] and (places > 1) == (r["n_train"] > 0)
+
+
+def test_features_carry_no_names_and_point_at_their_category(spark, tables):
+    """Names in the vectors' metadata would be sent with every task of a fit."""
+    prep = model.prepared(spark, tables)
+    assert not prep.features.schema["features"].metadata
+    place = {c: i for i, c in enumerate(prep.categories)}
+    n = len(place)
+    rows = prep.features.collect()
+    assert rows and all(list(r["features"].indices) == [place[r["entity"]], n, n + 1, n + 2]
+                        and list(r["features"].values) == [1.0, r["population"], r["income"], r["age"]] for r in rows)
+    names = {r["feature_index"]: r["feature_name"] for r in modeling.coefficient_table(prep, modeling.fit(prep.train, maxIter=1)).collect()}
+    assert names == {-1: "intercept", n: "population", n + 1: "income", n + 2: "age", **{i: f"entity_{c}" for c, i in place.items()}}
