@@ -57,7 +57,9 @@ def near_words(words: DataFrame) -> DataFrame:
     def side(name: str, signatures: Column) -> DataFrame:
         return lettered.select(F.col("word").alias(name), F.col("n").alias(f"{name}_n"), F.explode(signatures).alias("signature"))
 
-    found = (side("a", F.concat(same, shorter)).join(side("b", F.concat(same, longer)), "signature")
+    # Each word becomes some twenty signatures, which Spark does not foresee: the join must not be
+    # taken for a small one, whose table would pass through the driver.
+    found = (side("a", F.concat(same, shorter)).join(side("b", F.concat(same, longer)).hint("merge"), "signature")
              .where((F.length("a") < F.length("b")) | (F.col("a") < F.col("b")))
              .where(F.levenshtein("a", "b", 1) == 1))
     pairs = materialize(found.select("a", "a_n", "b", "b_n").distinct(), "near_words")
@@ -78,7 +80,7 @@ def group_variants(occurrences: DataFrame, min_length: int = 6, min_count: int =
     best = near_words(words).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best"))
     frequent = -F.col("best.rank") >= factor * F.col("n")
-    forms = materialize(words.join(best, "word", "left").select(
+    forms = materialize(words.join(best.hint("merge"), "word", "left").select(
         "word", F.when(frequent, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(frequent, -F.col("best.rank")).alias("form_n")), "word_forms")
     # Counts grow by a factor with each step, so chains are short; every round doubles the steps taken.
@@ -88,4 +90,4 @@ def group_variants(occurrences: DataFrame, min_length: int = 6, min_count: int =
         if roots.join(further, "root", "left_semi").isEmpty():
             break
         roots = materialize(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root")), "word_roots")
-    return forms.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return forms.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

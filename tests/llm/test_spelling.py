@@ -50,3 +50,16 @@ def test_stored_tables(spark, scratch_dir):
 
 def test_no_words(spark):
     assert spelling.group_variants(spark.createDataFrame([], "word string")).count() == 0
+
+
+def test_signatures_never_pass_through_the_driver(spark, monkeypatch):
+    """A small table of words has many signatures, which a broadcast would gather on the driver."""
+    plans = []
+
+    def note(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(spelling, "materialize", note)
+    spelling.near_words(spark.range(9).selectExpr("concat('letter', id) AS word", "id AS n"))
+    assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
