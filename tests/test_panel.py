@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelyze.operators import panel as panel_ops
-from panelyze.operators.observations import PANEL_VARIABLES
+from panelyze.operators.observations import PANEL_VARIABLES, revised_observations
 from panelyze.sources.tables import CODES, OBSERVATIONS, PLACES, read_table
 
 VARS = {"persons_count": "population", "income_median": "income",
@@ -92,3 +92,12 @@ def test_few_and_many_places_resolve_alike(spark, data_dir):
     places = read_table(spark, f"{data_dir}/odd", "places").where("place_type = 'State'")
     one, two = (panel_ops.resolved_for(observations, places, list(PANEL_VARIABLES), few=few).collect() for few in (0, 10_000))
     assert one and Counter(map(tuple, one)) == Counter(map(tuple, two))
+
+
+def test_revisions_count_values_and_batches_without_copying_rows(spark):
+    rows = [("a", "persons_count", "2012", v, b, b) for v, b in [(1.0, 1), (1.0, 2), (2.0, 2), (2.0, 2), (3.0, 1), (None, 9)]]
+    found = revised_observations(_obs(spark, [*rows, *[("b", "persons_count", "2012", 5.0, b, b) for b in (1, 2)]]))
+    (r,) = found.collect()
+    assert (r["place_id"], r["n_values"], r["min_value"], r["max_value"], r["n_batches"]) == ("a", 3, 1.0, 3.0, 2)
+    assert (r["last_ingested_at"] - r["first_ingested_at"]).days == 1
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
