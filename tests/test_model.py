@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -235,3 +236,18 @@ def test_features_carry_no_names_and_point_at_their_category(spark, tables):
                         and list(r["features"].values) == [1.0, r["population"], r["income"], r["age"]] for r in rows)
     names = {r["feature_index"]: r["feature_name"] for r in modeling.coefficient_table(prep, modeling.fit(prep.train, maxIter=1)).collect()}
     assert names == {-1: "intercept", n: "population", n + 1: "income", n + 2: "age", **{i: f"entity_{c}" for c, i in place.items()}}
+
+
+def test_tuning_fits_in_few_parts(spark, tables, monkeypatch):
+    """Every partition sends a gradient per iteration."""
+    class Noted(Exception):
+        pass
+
+    def note(cv, train):
+        raise Noted(train.rdd.getNumPartitions())
+
+    monkeypatch.setattr(modeling.CrossValidator, "fit", note)
+    prep = model.prepared(spark, tables)
+    with pytest.raises(Noted) as noted:
+        modeling.grid_search(replace(prep, train=prep.train.repartition(40)))
+    assert noted.value.args == (spark.sparkContext.defaultParallelism,)
