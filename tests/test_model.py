@@ -238,16 +238,16 @@ def test_features_carry_no_names_and_point_at_their_category(spark, tables):
     assert names == {-1: "intercept", n: "population", n + 1: "income", n + 2: "age", **{i: f"entity_{c}" for c, i in place.items()}}
 
 
-def test_tuning_fits_in_few_parts(spark, tables, monkeypatch):
-    """Every partition sends a gradient per iteration."""
+def test_tuning_fits_each_problem_once_and_in_few_parts(spark, tables, monkeypatch):
+    """Without regularisation both penalties are the same problem; every partition sends a gradient per iteration."""
     class Noted(Exception):
         pass
 
     def note(cv, train):
-        raise Noted(train.rdd.getNumPartitions())
+        raise Noted(len(cv.getEstimatorParamMaps()), train.rdd.getNumPartitions())
 
     monkeypatch.setattr(modeling.CrossValidator, "fit", note)
     prep = model.prepared(spark, tables)
     with pytest.raises(Noted) as noted:
         modeling.grid_search(replace(prep, train=prep.train.repartition(40)))
-    assert noted.value.args == (spark.sparkContext.defaultParallelism,)
+    assert noted.value.args == (11, spark.sparkContext.defaultParallelism)
