@@ -10,6 +10,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from panelyze.operators import modeling
@@ -251,3 +252,22 @@ def test_tuning_fits_each_problem_once_and_in_few_parts(spark, tables, monkeypat
     with pytest.raises(Noted) as noted:
         modeling.grid_search(replace(prep, train=prep.train.repartition(40)))
     assert noted.value.args == (11, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize("penalty", [0.15, 5.0])
+def test_l1_fits_leave_out_rare_categories_only(spark, penalty):
+    """Category 0 has half of all rows and keeps its coefficient; 200 rare ones are never part of the fit."""
+    draw = np.random.default_rng(2)
+    rows = []
+    for i in range(1200):
+        place = 0 if i % 2 else 1 + i // 2 % 200
+        number = float(draw.normal(10, 2))
+        rows.append((Vectors.sparse(202, [place, 201], [1.0, number]), float(draw.random() < (0.9 if place == 0 else 0.2))))
+    train = spark.createDataFrame(rows, ["features", "label"])
+    estimator = modeling.grid()[1]
+    narrow = estimator.fit(train, {estimator.regParam: penalty, estimator.elasticNetParam: 1.0})
+    whole = modeling.logistic(regParam=penalty, elasticNetParam=1.0).fit(train)
+    assert np.allclose(narrow.coefficients.toArray(), whole.coefficients.toArray(), atol=1e-4)
+    assert narrow.intercept == pytest.approx(whole.intercept, abs=1e-4)
+    assert (narrow.coefficients[0] != 0) == (penalty < 1)
+    assert narrow.stages[-1].numFeatures <= 2
