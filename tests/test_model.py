@@ -271,3 +271,11 @@ def test_l1_fits_leave_out_rare_categories_only(spark, penalty):
     assert narrow.intercept == pytest.approx(whole.intercept, abs=1e-4)
     assert (narrow.coefficients[0] != 0) == (penalty < 1)
     assert narrow.stages[-1].numFeatures <= 2
+
+
+def test_chart_reports_build_the_features_once(spark, tables, monkeypatch):
+    """The default and the tuned model share the stored features."""
+    built, prepare = [], modeling.prepare
+    monkeypatch.setattr(modeling, "prepare", lambda *args: built.append(args) or prepare(*args))
+    model.chart_reports(spark, tables)
+    assert len(built) == 1
