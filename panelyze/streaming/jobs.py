@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from panelyze.operators import observations as obs_ops, panel as panel_ops, validation
 from panelyze.operators.rates import with_rate
-from panelyze.session import materialize
+from panelyze.session import materialize, shuffle_partitions
 from panelyze.sources.tables import OBSERVATIONS, PANEL, PANEL_UPLOADS
 
 
@@ -58,6 +58,18 @@ def _stored(spark: SparkSession, path: str, schema: str | T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
+_ROWS_PER_TASK = 1_000_000
+
+
+def _gathered(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` brought together by ``keys``, in more partitions the more ``rows`` there are.
+
+    With a fixed number of partitions, each task would sort a share that grows with the table.
+    """
+    few = min(shuffle_partitions(df.sparkSession), -(-20 * rows // _ROWS_PER_TASK))
+    return df.repartition(max(1, few, -(-rows // _ROWS_PER_TASK)), *keys)
+
+
 def _epoch_path(state: str, table: str, epoch: int) -> str:
     return f"{state}/{table}/epoch={epoch}"
 
@@ -84,22 +96,19 @@ def stream_latest_values(spark: SparkSession, landing: str, state: str,
                          files_per_trigger: int = 1) -> DataFrame:
     """Keep the current value of every (place, variable, year).
 
-    The keyed state lives in Spark's state store: per point and value, its last
-    arrival and its row count, so no state row grows with a point's revisions.
-    Each micro-batch emits the values it changed; they are stored under the
-    micro-batch id and the newest version of each wins.  After each run the
-    current values are written once as a snapshot tagged with the last
-    micro-batch id, so later reads merge that snapshot with the newer
-    micro-batches only, not with every version ever stored.
+    Each micro-batch stores what it brought: per point and value, the last
+    arrival and the number of rows, so no stored row grows with a point's
+    revisions.  After each run these rows are merged by key with the last
+    snapshot into a new one, tagged with the last micro-batch id.  A read merges
+    the newest snapshot with the micro-batches after it, if a run was stopped.
     """
-    values = (obs_ops.usable_annual_rows(delivery_stream(spark, landing, OBSERVATIONS, files_per_trigger))
-              .groupBy(*_VALUE_KEY)
-              .agg(F.max(F.struct("ingested_at", "batch_id")).alias("last"), F.count(F.lit(1)).alias("n_rows")))
-
     def handle(df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(_epoch_path(state, "values", epoch))
+        (_gathered(obs_ops.usable_annual_rows(df).select(*_VALUE_KEY, "ingested_at", "batch_id"), df.count(), *_VALUE_KEY)
+         .groupBy(*_VALUE_KEY)
+         .agg(F.max(F.struct("ingested_at", "batch_id")).alias("last"), F.count(F.lit(1)).alias("n_rows"))
+         .write.mode("overwrite").parquet(_epoch_path(state, "values", epoch)))
 
-    run(values, state, handle, output_mode="update")
+    run(delivery_stream(spark, landing, OBSERVATIONS, files_per_trigger), state, handle)
     last = _stored(spark, f"{state}/values", "epoch int").agg(F.max("epoch")).first()[0]
     if last is not None and last != _last_snapshot(spark, state):
         _current_values(spark, state).write.mode("overwrite").parquet(f"{state}/snapshots/upto={last}")
@@ -116,14 +125,17 @@ def _last_snapshot(spark: SparkSession, state: str) -> int | None:
 
 
 def _current_values(spark: SparkSession, state: str) -> DataFrame:
-    """Every value that a point has had: the newest snapshot merged with the micro-batches after it."""
-    versions = _stored(spark, f"{state}/values", f"{_VALUE_STATE}, epoch int")
+    """Every value that a point has had: the newest snapshot merged with the micro-batches after it.
+
+    All values of a point are in one partition.
+    """
+    parts = _stored(spark, f"{state}/values", f"{_VALUE_STATE}, epoch int")
     snapshot = _last_snapshot(spark, state)
     if snapshot is not None:
-        base = spark.read.parquet(f"{state}/snapshots/upto={snapshot}").withColumn("epoch", F.lit(snapshot))
-        versions = base.unionByName(versions.where(F.col("epoch") > snapshot))
-    newest = F.max_by(F.struct("last", "n_rows"), "epoch").alias("v")
-    return versions.groupBy(*_VALUE_KEY).agg(newest).select(*_VALUE_KEY, "v.last", "v.n_rows")
+        base = spark.read.parquet(f"{state}/snapshots/upto={snapshot}")
+        parts = base.unionByName(parts.where(F.col("epoch") > snapshot).drop("epoch"))
+    return (_gathered(parts, parts.count(), *obs_ops.POINT_KEY).groupBy(*_VALUE_KEY)
+            .agg(F.max("last").alias("last"), F.sum("n_rows").alias("n_rows")))
 
 
 def read_latest_values(spark: SparkSession, state: str) -> DataFrame:

@@ -62,6 +62,8 @@ def test_latest_values_survive_restart(spark, scratch_dir):
     again = jobs.stream_latest_values(spark, landing, state)
     assert _same(again, got)
     assert os.path.isdir(os.path.join(state, "snapshots"))
+    # What was stored for earlier deliveries is not read and saved again with each new one.
+    assert not os.path.exists(os.path.join(state, "_checkpoint", "state"))
 
 
 def test_batch_summary_and_validation_streams(spark, scratch_dir):
