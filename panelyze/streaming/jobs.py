@@ -39,10 +39,9 @@ def delivery_stream(spark: SparkSession, landing: str, schema: T.StructType,
             .parquet(landing))
 
 
-def run(stream: DataFrame, state: str, handle: Callable[[DataFrame, int], None],
-        output_mode: str = "append") -> None:
+def run(stream: DataFrame, state: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Process every available delivery with ``handle(micro_batch, batch_id)``."""
-    query = (stream.writeStream.outputMode(output_mode)
+    query = (stream.writeStream
              .foreachBatch(handle)
              .option("checkpointLocation", f"{state}/_checkpoint")
              .trigger(availableNow=True)
@@ -246,9 +245,10 @@ def upsert_panel(spark: SparkSession, landing: str, places: DataFrame, codes: Da
                  selected: DataFrame, state: str, files_per_trigger: int = 1, compact_every: int = 20) -> DataFrame:
     """Keep a stored panel of the ``selected`` places current as deliveries arrive.
 
-    The resolved value of every point is keyed state in the state store, and
-    each micro-batch stores the points it changed.  Only the places of these
-    points are judged again and have their panel rows written:
+    Each micro-batch stores the points it brought, each with the row that
+    arrived last; a point's value is that of its last row in any micro-batch.
+    Only the places of these points are judged again and have their panel rows
+    written:
 
     * Values are only ever added, so a complete place stays complete while the
       years seen for all places stay the same.
@@ -267,22 +267,21 @@ def upsert_panel(spark: SparkSession, landing: str, places: DataFrame, codes: Da
     """
     variables = dict(obs_ops.PANEL_VARIABLES)
     names = list(variables)
-    obs = delivery_stream(spark, landing, OBSERVATIONS, files_per_trigger)
-    points = (obs_ops.usable_annual_rows(obs, names)
-              .groupBy(*obs_ops.POINT_KEY)
-              .agg(F.max(F.struct("ingested_at", "batch_id", "value")).alias("best")))
 
     def handle(df: DataFrame, epoch: int) -> None:
+        best = F.struct("ingested_at", "batch_id", "value").alias("best")
+        points = (_gathered(obs_ops.usable_annual_rows(df, names).select(*obs_ops.POINT_KEY, best), df.count(), *obs_ops.POINT_KEY)
+                  .groupBy(*obs_ops.POINT_KEY).agg(F.max("best").alias("best")))
         # Places are selected after rows were combined to points, so a much-observed place is no burden.
-        (df.join(selected.select("place_id"), "place_id", "left_semi")
-         .select(*obs_ops.POINT_KEY, F.col("best.value").alias("value"))
+        (points.join(selected.select("place_id"), "place_id", "left_semi")
          .write.mode("overwrite").parquet(_epoch_path(state, "points", epoch)))
         changed = spark.read.schema(_POINT).parquet(_epoch_path(state, "points", epoch))
         _note_periods(spark, state, epoch, panel_ops.expected_periods(changed, names))
         expected = spark.read.parquet(_epoch_path(state, "expected", epoch)).drop("since")
 
         touched = changed.select("place_id", _bucket()).distinct()
-        resolved = materialize(_read_points(spark, state, epoch, touched), "stream_resolved_points")
+        resolved = materialize(_read_points(spark, state, epoch, touched).select(
+            *obs_ops.POINT_KEY, F.col("best.value").alias("value")), "stream_resolved_points")
         kept = panel_ops.complete_places(resolved, names, expected=expected)
         new = panel_ops.pivot_variables(
             resolved.where(F.col("period").isin(*panel_ops.DEFAULT_PERIODS)).join(kept, "place_id", "left_semi"),
@@ -295,11 +294,12 @@ def upsert_panel(spark: SparkSession, landing: str, places: DataFrame, codes: Da
              .parquet(f"{state}/point_snapshots/upto={epoch}"))
             _read_panel(spark, state, before=epoch).write.mode("overwrite").parquet(f"{state}/panel_snapshots/upto={epoch}")
 
-    run(points, state, handle, output_mode="update")
+    run(delivery_stream(spark, landing, OBSERVATIONS, files_per_trigger), state, handle)
     return _read_panel(spark, state)
 
 
-_POINT = "place_id string, variable string, period int, value double"
+_POINT = ("place_id string, variable string, period int, "
+          "best struct<ingested_at: timestamp, batch_id: bigint, value: double>")
 
 
 def _bucket() -> Column:
@@ -316,20 +316,22 @@ def _newest(spark: SparkSession, path: str, before: int | None = None) -> int:
 
 
 def _read_points(spark: SparkSession, state: str, epoch: int, touched: DataFrame | None = None) -> DataFrame:
-    """The value of every point after micro-batch ``epoch``, of all places or only of those in ``touched``."""
+    """The last row of every point after micro-batch ``epoch``, of all places or only of those in ``touched``."""
     snapshot = _newest(spark, f"{state}/point_snapshots", before=epoch)
     later = spark.read.schema(f"{_POINT}, epoch int").parquet(f"{state}/points").where(
-        (F.col("epoch") > snapshot) & (F.col("epoch") <= epoch))
+        (F.col("epoch") > snapshot) & (F.col("epoch") <= epoch)).drop("epoch")
+    rows = later.count()
     if touched is not None:
         later = later.join(touched, "place_id", "left_semi")
     if snapshot >= 0:
         base = spark.read.schema(f"{_POINT}, bucket int").parquet(f"{state}/point_snapshots/upto={snapshot}")
+        rows += base.count()
         if touched is not None:
             # At most one number per bucket; it prunes the folders that are read.
             buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
             base = base.where(F.col("bucket").isin(buckets)).join(touched.select("place_id"), "place_id", "left_semi")
-        later = later.unionByName(base.drop("bucket").withColumn("epoch", F.lit(snapshot)))
-    return later.groupBy(*obs_ops.POINT_KEY).agg(F.max_by("value", "epoch").alias("value"))
+        later = later.unionByName(base.drop("bucket"))
+    return _gathered(later, rows, *obs_ops.POINT_KEY).groupBy(*obs_ops.POINT_KEY).agg(F.max("best").alias("best"))
 
 
 def _note_periods(spark: SparkSession, state: str, epoch: int, seen: DataFrame) -> None:

@@ -111,6 +111,24 @@ def test_upsert_panel_removes_places_that_become_incomplete(spark, scratch_dir,
     assert {r["population"] for r in again if r["period"] == 2013} == {5, 7}
 
 
+def test_points_of_a_panel_are_sorted_in_tasks_of_bounded_size(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "_ROWS_PER_TASK", 1)
+    landing, state = os.path.join(scratch_dir, "land"), os.path.join(scratch_dir, "state")
+    places = _places(spark)
+    _land(_deliveries(spark)[:1], landing)
+    tasks, gathered = [], jobs._gathered
+
+    def noted(df, rows, *keys):
+        out = gathered(df, rows, *keys)
+        tasks.append((rows, out.rdd.getNumPartitions()))
+        return out
+
+    monkeypatch.setattr(jobs, "_gathered", noted)
+    codes = spark.createDataFrame([], CODES)
+    assert jobs.upsert_panel(spark, landing, places, codes, places.where("place_type = 'County'"), state).count() == 4
+    assert tasks and all(rows == n == 16 for rows, n in tasks)
+
+
 def test_labels_follow_the_yearly_average(spark, scratch_dir):
     # Invented upload files.
     rows = [(0, 2011, "A", 1000, "1", 1.0, 10, None, "f1.csv"), (1, 2011, "B", 1000, "1", 1.0, 30, None, "f1.csv"),
